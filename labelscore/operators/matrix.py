@@ -46,10 +46,13 @@ def confusion_counts(verdicts: DataFrame, vocab: DataFrame, by: Sequence[str] =
     else:
         groups = verdicts.sparkSession.range(1).select()
     grid = groups.select(*by, vocab_rows).select(*by, "v.ordinal", "v.condition")
-    keys = [*by, "ordinal"]
-    filled = grid.join(counts, keys, "left").select(
-        *by, "ordinal", "condition",
-        *[F.coalesce(F.col(o.lower()), F.lit(0)).cast("bigint").alias(o.lower()) for o in OUTCOMES],
+    g, c = grid.alias("g"), counts.alias("c")
+    cond = F.col("g.ordinal") == F.col("c.ordinal")
+    for k in by:
+        cond = cond & F.col(f"g.{k}").eqNullSafe(F.col(f"c.{k}"))
+    filled = g.join(c, cond, "left").select(
+        *[F.col(f"g.{k}").alias(k) for k in by], F.col("g.ordinal").alias("ordinal"), F.col("g.condition").alias("condition"),
+        *[F.coalesce(F.col(f"c.{o.lower()}"), F.lit(0)).cast("bigint").alias(o.lower()) for o in OUTCOMES],
     )
     tp, fn, tn, fp = (F.col(o.lower()) for o in OUTCOMES)
     return filled.withColumns(
