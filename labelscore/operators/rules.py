@@ -232,3 +232,11 @@ def cooccurrence(verdicts: DataFrame) -> DataFrame:
         F.col("x.a.ordinal").alias("ordinal_a"), F.col("x.a.condition").alias("condition_a"),
         F.col("x.b.ordinal").alias("ordinal_b"), F.col("x.b.condition").alias("condition_b"),
     ).agg(F.count(F.lit(1)).alias("cases"))
+
+
+def map_truth_labels(df: DataFrame, column: str, output: str = "truth") -> DataFrame:
+    """Add ``output``: 1 for ``Abnormal``, 0 for ``Normal``, null otherwise,
+    the draft rules' mapping of a per-case truth column."""
+    from labelscore.functions.metrics import map_truth_label
+
+    return df.withColumn(output, map_truth_label(F.col(column)))

@@ -73,3 +73,10 @@ def manual_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     vocab = _vocab(spark, folder)
     verdicts = manual.manual_verdicts(_label_lists(spark, folder, deduped_sheets(spark, folder)), vocab)
     return matrix.manual_layout(matrix.confusion_counts(verdicts, vocab))
+
+
+def group_unmatched_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched sheet tokens clustered by one-edit spelling links."""
+    from labelscore.operators.clusters import token_clusters
+
+    return token_clusters(unmatched_label_tokens(spark, folder).select("token"))
