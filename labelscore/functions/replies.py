@@ -35,19 +35,22 @@ def _wrapped_size(text: Column, suffix: str) -> Column:
     return F.size(F.try_variant_get(wrapped, "$", "array<variant>"))
 
 
-def single_json_value(text: Column) -> Column:
-    """The one JSON value in ``text``, or null when it holds anything else.
+def wrapped_values(text: Column) -> Column:
+    """``text`` parsed inside brackets as an array of JSON values, or null.
 
     The JSON reader stops after the first complete value, so the text is
-    parsed inside brackets: ``[text]`` must hold exactly one element.  A
-    closing bracket inside the text could end the wrapper early, so texts
-    with a ``]`` must also give two elements as ``[text,0]``."""
+    parsed as ``[text]``; a single JSON value gives one element."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    exact = (F.size(elements) == 1) & (
-        (F.instr(text, "]") == 0) | (_wrapped_size(text, ",0]") == 2)
-    )
-    return F.when(exact, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.try_variant_get(wrapped, "$", "array<variant>")
+
+
+def single_json_value(text: Column, elements: Column) -> Column:
+    """The one JSON value of ``text`` given its :func:`wrapped_values`, or
+    null when the text holds anything else.  A closing bracket inside the
+    text could end the wrapper early, so texts containing ``]`` must also
+    give two elements as ``[text,0]``."""
+    exact = (F.size(elements) == 1) & ((F.instr(text, "]") == 0) | (_wrapped_size(text, ",0]") == 2))
+    return F.when(exact, F.element_at(elements, 1))
 
 
 def is_object(v: Column) -> Column:

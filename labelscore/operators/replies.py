@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from labelscore.functions import replies as R
 from labelscore.operators.vocabulary import bounded, vocabulary_literal
+from labelscore.storage import evaluate_once, spread
 
 REPLY_COLUMNS = [
     "reply_id", "run_id", "case_id", "clinic_id", "model", "attempt",
@@ -28,10 +29,10 @@ def parse_replies(model_replies: DataFrame) -> DataFrame:
     absent or not usable)."""
     R.enable_duplicate_keys(model_replies.sparkSession)
     is_reply = F.col("error").isNull() & F.col("reply").isNotNull()
-    value = R.single_json_value(F.col("reply"))
-    parsed = model_replies.withColumns(
-        {"is_reply": is_reply, "_v": F.when(is_reply, value)}
-    )
+    rows = spread(model_replies).withColumn("is_reply", is_reply)
+    # the JSON parse is evaluated once per row, then only read from
+    rows = evaluate_once(rows, "_elements", F.when(F.col("is_reply"), R.wrapped_values(F.col("reply"))))
+    parsed = evaluate_once(rows, "_v", R.single_json_value(F.col("reply"), F.col("_elements"))).drop("_elements")
     raw_conditions = F.variant_get(F.col("_v"), "$.conditions", "variant")
     conditions_map = F.try_variant_get(F.col("_v"), "$.conditions", "map<string,variant>")
     reason = (

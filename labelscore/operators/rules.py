@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 from labelscore.functions import text as T
 from labelscore.functions.metrics import classify
 from labelscore.operators.vocabulary import bounded, vocabulary_literal
+from labelscore.storage import spread
 
 SIDES = (("truth", "truth_text"), ("ai", "predicted_text"))
 
@@ -62,8 +63,8 @@ def sides(pairs: DataFrame) -> DataFrame:
 
 def spans(side_texts: DataFrame) -> DataFrame:
     """Every 1-4-word span of every clause: ``pair_id, side, clause,
-    start_word, end_word, n_words, letters, phrase`` plus the clause's words
-    as ``w`` for later excerpts."""
+    start_word, end_word, n_words, letters`` plus the clause's words as
+    ``w``, from which matched spans later take their phrase and excerpt."""
     cl = side_texts.select("pair_id", "side", F.posexplode(T.clauses(F.col("text"))).alias("clause", "ctext"))
     wd = cl.select("pair_id", "side", "clause", T.words(F.col("ctext")).alias("w")).filter(F.size("w") > 0)
     starts = wd.select("pair_id", "side", "clause", "w", F.posexplode("w").alias("start_word", "_w"))
@@ -77,7 +78,6 @@ def spans(side_texts: DataFrame) -> DataFrame:
         (F.col("start_word") + F.col("n_words") - 1).alias("end_word"),
         "n_words",
         F.array_join(piece, "").alias("letters"),
-        F.array_join(piece, " ").alias("phrase"),
         "w",
     )
 
@@ -86,37 +86,66 @@ def _evidence(col_w, start):
     return F.array_join(F.slice(col_w, start + 1, 10), " ")
 
 
-def candidates(span_rows: DataFrame, lex: DataFrame) -> DataFrame:
-    """Spans matching a condition key, exactly or by near spelling.
+def probe_table(lex: DataFrame, cues: DataFrame) -> DataFrame:
+    """Everything a span can meet, keyed by a probe string:
 
-    Exact: equal joined letters, any word count.  Near: same word count,
-    key of at least 8 letters, Levenshtein distance at most 2; blocked on
-    (word count, letter count) so only keys of compatible length are
-    compared."""
-    lex_b = F.broadcast(lex)
-    keep = ["pair_id", "side", "clause", "start_word", "end_word", "phrase"]
-    exact = span_rows.join(lex_b.select("letters", "ordinal", "condition"), "letters").select(
-        *keep, "ordinal", "condition", F.lit(0).alias("distance"),
-        _evidence(F.col("w"), F.col("start_word")).alias("evidence"),
+    * ``L:<letters>`` - a condition key (exact letters) or a cue (checked
+      word for word after the join);
+    * ``N:<words>:<letters count>`` - a condition key of at least 8 letters
+      whose letter count is within 2 of the span's, for near spellings."""
+    exact = lex.select(
+        F.concat(F.lit("L:"), "letters").alias("probe"), F.lit("exact").alias("kind"),
+        "ordinal", "condition", F.col("letters").alias("key_letters"), F.lit(None).cast("string").alias("cue"),
+        F.lit(None).cast("string").alias("cue_phrase"),
     )
-    long_keys = lex.filter(F.length("letters") >= T.MIN_TYPO_LETTERS).select(
-        "ordinal", "condition", "n_words", F.col("letters").alias("key_letters"),
+    cue_rows = cues.select(
+        F.concat(F.lit("L:"), F.array_join(T.words(F.col("phrase")), "")).alias("probe"), F.lit("cue").alias("kind"),
+        F.lit(None).cast("int").alias("ordinal"), F.lit(None).cast("string").alias("condition"),
+        F.lit(None).cast("string").alias("key_letters"), "cue", F.col("phrase").alias("cue_phrase"),
+    )
+    near = lex.filter(F.length("letters") >= T.MIN_TYPO_LETTERS).select(
+        "n_words", "ordinal", "condition", "letters",
         F.explode(F.sequence(F.length("letters") - T.MAX_TYPO_DISTANCE, F.length("letters") + T.MAX_TYPO_DISTANCE)).alias("n_letters"),
+    ).select(
+        F.concat_ws(":", F.lit("N"), F.col("n_words").cast("string"), F.col("n_letters").cast("string")).alias("probe"),
+        F.lit("near").alias("kind"), "ordinal", "condition", F.col("letters").alias("key_letters"),
+        F.lit(None).cast("string").alias("cue"), F.lit(None).cast("string").alias("cue_phrase"),
     )
-    near = (
-        span_rows.withColumn("n_letters", F.length("letters"))
-        .join(F.broadcast(long_keys), ["n_words", "n_letters"])
-        .withColumn("distance", F.levenshtein("letters", "key_letters", T.MAX_TYPO_DISTANCE))
-        .filter(F.col("distance") > 0)
-        .select(*keep, "ordinal", "condition", "distance", _evidence(F.col("w"), F.col("start_word")).alias("evidence"))
+    return bounded(exact.unionByName(cue_rows).unionByName(near), "probe table")
+
+
+def matches(span_rows: DataFrame, probes: DataFrame) -> DataFrame:
+    """Condition candidates and cue hits of every span in one broadcast
+    hash join.  Each span probes with its letters and with its (word count,
+    letter count) block; near-spelling candidates are then checked with a
+    bounded Levenshtein distance."""
+    n_letters = F.length("letters")
+    span_probes = F.array(
+        F.concat(F.lit("L:"), "letters"),
+        F.when(
+            n_letters >= T.MIN_TYPO_LETTERS - T.MAX_TYPO_DISTANCE,
+            F.concat_ws(":", F.lit("N"), F.col("n_words").cast("string"), n_letters.cast("string")),
+        ),
     )
-    return exact.unionByName(near)
-
-
-def cue_hits(span_rows: DataFrame, cues: DataFrame) -> DataFrame:
-    """Spans equal to a cue phrase, word for word."""
-    return span_rows.join(F.broadcast(cues), "phrase").select(
-        "pair_id", "side", "clause", "start_word", "end_word", "cue"
+    probed = span_rows.select("*", F.explode(span_probes).alias("probe")).filter(F.col("probe").isNotNull())
+    joined = probed.join(F.broadcast(probes), "probe").withColumn(
+        "phrase", F.array_join(F.slice("w", F.col("start_word") + 1, F.col("n_words")), " ")
+    )
+    distance = (
+        F.when(F.col("kind") == "exact", F.lit(0))
+        .when(F.col("kind") == "near", F.levenshtein("letters", "key_letters", T.MAX_TYPO_DISTANCE))
+    )
+    keep = (
+        ((F.col("kind") == "cue") & (F.col("phrase") == F.col("cue_phrase")))
+        | (F.col("kind") == "exact")
+        | ((F.col("kind") == "near") & (F.col("distance") > 0))
+    )
+    return joined.withColumn("distance", distance).filter(keep).select(
+        "pair_id", "side", "clause", "start_word", "end_word",
+        F.when(F.col("kind") != "cue", F.col("phrase")).alias("phrase"),
+        "ordinal", "condition", F.when(F.col("kind") != "cue", F.col("distance")).alias("distance"),
+        F.when(F.col("kind") != "cue", _evidence(F.col("w"), F.col("start_word"))).alias("evidence"),
+        "cue",
     )
 
 
@@ -125,16 +154,9 @@ def analyse(pairs: DataFrame, vocab: DataFrame, aliases: DataFrame, partitions:
     end_word, ordinal, condition, distance, phrase, evidence, polarity``.
 
     ``pairs`` needs ``pair_id``, ``truth_text`` and ``predicted_text``."""
-    span_rows = spans(sides(pairs))
-    lex = lexicon(vocab, aliases)
-    cands = candidates(span_rows, lex).withColumn("cue", F.lit(None).cast("string"))
-    cues = cue_hits(span_rows, cue_table(pairs.sparkSession)).select(
-        "pair_id", "side", "clause", "start_word", "end_word",
-        F.lit(None).cast("string").alias("phrase"),
-        F.lit(None).cast("int").alias("ordinal"), F.lit(None).cast("string").alias("condition"),
-        F.lit(None).cast("int").alias("distance"), F.lit(None).cast("string").alias("evidence"), "cue",
-    )
-    events = cands.unionByName(cues)
+    span_rows = spans(sides(spread(pairs)))
+    probes = probe_table(lexicon(vocab, aliases), cue_table(pairs.sparkSession))
+    events = matches(span_rows, probes)
     events = events.repartition(partitions, "pair_id") if partitions else events.repartition("pair_id")
 
     clause_w = Window.partitionBy("pair_id", "side", "clause")

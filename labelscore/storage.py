@@ -75,3 +75,25 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(local)
     sc._labelscore_shipped = True
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a batch input that arrives in fewer partitions than the
+    cluster's default parallelism (a single large row group, say), so heavy
+    per-row work is not left to one task.  Large inputs pass unchanged."""
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def evaluate_once(df: DataFrame, name: str, expr) -> DataFrame:
+    """Add column ``name`` = ``expr`` computed exactly once per row.
+
+    Catalyst may copy a projected expression into each consumer, for
+    instance when it pushes a filter below the projection.  For an
+    expensive expression such as a JSON parse, producing it from a
+    one-element generator turns it into a plain attribute downstream."""
+    from pyspark.sql import functions as F
+
+    return df.select("*", F.explode(F.array(expr)).alias(name))
