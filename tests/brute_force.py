@@ -403,6 +403,46 @@ def manual_model_agreement(t: Tables):
 
 # ---- rule labeller --------------------------------------------------------
 
+def _mentions(t: Tables):
+    if "_mentions" not in t._cache:
+        lex = build_lexicon(t.vocab, t.aliases)
+        t._cache["_mentions"] = [
+            (r["pair_id"], side, m)
+            for r in t.get("report_pairs")
+            for side, text in (("truth", r["radiologist_report"]), ("ai", r["ai_report"]))
+            for m in mentions(text, lex)
+        ]
+    return t._cache["_mentions"]
+
+
+def find_mentions(t: Tables):
+    return {(p, side, ci, s, e, o, c, d) for p, side, (ci, s, e, o, c, d, *_) in _mentions(t)}
+
+
+def mention_polarity(t: Tables):
+    return {(p, side, ci, s, e, c, pol) for p, side, (ci, s, e, o, c, d, pol, *_) in _mentions(t)}
+
+
+def misspelling_candidates(t: Tables):
+    acc = Counter()
+    for _, _, (ci, s, e, o, c, d, pol, ev, phrase) in _mentions(t):
+        if d > 0:
+            acc[(phrase, o, c, d)] += 1
+    return {(phrase, o, c, d, n) for (phrase, o, c, d), n in acc.items()}
+
+
+def extract_evidence(t: Tables):
+    first = {}
+    for p, side, (ci, s, e, o, c, d, pol, ev, _) in sorted(_mentions(t), key=lambda m: (m[0], m[2][0], m[2][1])):
+        if side == "ai":
+            kind = "FN" if pol == "negated" else "FP"
+            first.setdefault((p, o, kind), ev)
+    return {
+        (v[0], v[2], v[3], v[6], first.get((v[0], v[2], v[6]), ""))
+        for v in rule_verdicts(t) if v[6] in ("FP", "FN")
+    }
+
+
 def rule_verdicts(t: Tables):
     if "_rule" in t._cache:
         return t._cache["_rule"]
@@ -485,6 +525,10 @@ STATEMENTS = {
     "reply_matrix_by_month": (reply_matrix_by_month, ["month", "ordinal", "condition", "tp", "fn", "tn", "fp", "sensitivity", "specificity"]),
     "manual_vs_model_disagreements": (manual_vs_model_disagreements, ["run_id", "case_id", "ordinal", "condition", "manual_outcome", "model_outcome"]),
     "manual_model_agreement": (manual_model_agreement, ["run_id", "ordinal", "condition", "pairs", "agree", "kappa"]),
+    "find_mentions": (find_mentions, ["pair_id", "side", "clause", "start_word", "end_word", "ordinal", "condition", "distance"]),
+    "mention_polarity": (mention_polarity, ["pair_id", "side", "clause", "start_word", "end_word", "condition", "polarity"]),
+    "misspelling_candidates": (misspelling_candidates, ["phrase", "ordinal", "condition", "distance", "occurrences"]),
+    "extract_evidence": (extract_evidence, ["pair_id", "ordinal", "condition", "outcome", "evidence"]),
     "rule_verdicts": (rule_verdicts, ["pair_id", "case_id", "ordinal", "condition", "truth", "prediction", "outcome"]),
     "condition_prevalence": (condition_prevalence, ["ordinal", "condition", "cases", "positives", "prevalence"]),
     "condition_cooccurrence": (condition_cooccurrence, ["ordinal_a", "condition_a", "ordinal_b", "condition_b", "cases"]),
