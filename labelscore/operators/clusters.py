@@ -1,11 +1,20 @@
 """Clusters of near-identical tokens: connected components of the graph
 linking tokens within Levenshtein distance 1.
 
-Candidate links come from shared one-deletion variants (two strings within
-one edit share the string itself or a one-character deletion), so only
-near neighbours meet in a join; each candidate is then checked exactly.
-Components are found by min-label propagation with pointer jumping,
-iterated as DataFrame joins with lineage cut at every round.
+The links are never listed pair by pair.  Two distinct tokens are one edit
+apart exactly when either
+
+* they have the same length and, deleting the character at one position
+  from each, give the same string: every token sharing a ``(variant,
+  position)`` key differs from every other by one substitution, so each is
+  linked to the smallest of them (a star instead of all pairs); or
+* one is a one-character deletion of the other: each deletion variant is
+  joined to the token table.
+
+That gives a spanning set of links, linear in the total token length even
+when one key is shared by a great many tokens, with the same components as
+the full link graph.  Components are found by min-label propagation with
+pointer jumping, iterated as DataFrame joins with lineage cut at every round.
 """
 
 from __future__ import annotations
@@ -16,29 +25,39 @@ from pyspark.sql import functions as F
 from labelscore.storage import cut_lineage
 
 
-def deletion_keys(tokens: DataFrame) -> DataFrame:
-    """``(token, key)``: the hash of the token and of each one-character
-    deletion of it."""
+def deletion_variants(tokens: DataFrame) -> DataFrame:
+    """``(token, position, variant)``: the token with the character at
+    ``position`` (0-based, in code points) removed, for every position."""
     n = F.length("token")
     variants = F.transform(
-        F.sequence(F.lit(0), n),
-        lambda i: F.when(i == n, F.col("token")).otherwise(F.concat(F.substring("token", 1, i), F.substring("token", i + 2, 1 << 30))),
+        F.sequence(F.lit(0), n - 1),
+        lambda i: F.struct(
+            i.alias("position"),
+            F.concat(F.substring("token", 1, i), F.substring("token", i + 2, 1 << 30)).alias("variant"),
+        ),
     )
-    return tokens.select("token", F.explode(F.array_distinct(variants)).alias("v")).select(
-        "token", F.xxhash64("v", F.length("v")).alias("key")
+    return tokens.filter(n > 0).select("token", F.explode(variants).alias("d")).select(
+        "token", "d.position", "d.variant"
     )
 
 
-def near_links(tokens: DataFrame, max_distance: int = 1) -> DataFrame:
-    """Distinct pairs ``(a, b)``, ``a < b``, within ``max_distance`` edits
-    (``max_distance`` 1, the reach of one-deletion keys)."""
-    keys = deletion_keys(tokens)
-    a, b = keys.alias("a"), keys.alias("b")
-    pairs = a.join(b, F.col("a.key") == F.col("b.key")).where(F.col("a.token") < F.col("b.token")).select(
-        F.col("a.token").alias("a"), F.col("b.token").alias("b")
-    ).distinct()
-    d = F.levenshtein("a", "b", max_distance)
-    return pairs.where((d >= 0) & (d <= max_distance))
+def spanning_links(tokens: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between distinct tokens one edit apart that connect
+    the same components as all such pairs; ``tokens`` must be distinct."""
+    variants = deletion_variants(tokens)
+    # one substitution: tokens sharing a (position, variant) key form a clique
+    roots = variants.groupBy("position", "variant").agg(
+        F.min("token").alias("root"), F.count(F.lit(1)).alias("members")
+    ).filter(F.col("members") > 1)
+    substituted = variants.join(roots, ["position", "variant"]).where(F.col("token") != F.col("root")).select(
+        F.col("root").alias("a"), F.col("token").alias("b")
+    )
+    # one insertion or deletion: a token equal to a deletion variant of another
+    shorter = tokens.select(F.col("token").alias("variant"))
+    inserted = variants.select("token", "variant").distinct().join(shorter, "variant").select(
+        F.col("variant").alias("a"), F.col("token").alias("b")
+    )
+    return substituted.unionByName(inserted)
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -72,6 +91,6 @@ def token_clusters(tokens: DataFrame) -> DataFrame:
     """``(token, cluster, size)`` for distinct ``tokens``: cluster is the
     smallest token of its component, size the component's token count."""
     nodes = tokens.select("token").distinct()
-    labels = connected_components(nodes, near_links(nodes))
+    labels = connected_components(nodes, spanning_links(nodes))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("token"), F.col("label").alias("cluster"), "size")
