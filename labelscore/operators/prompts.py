@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelscore.operators.vocabulary import bounded
+from labelscore.operators.vocabulary import bounded_rows
 
 PLACEHOLDER = r"\{(radiologist_report|ai_report|num_conditions|case_id)\}"
 
@@ -61,7 +61,7 @@ def fill_template(template: Column, values: dict[str, Column]) -> Column:
 
 
 def _prompt_literal(prompts: DataFrame) -> Column:
-    rows = bounded(scan_prompt_table(prompts), "prompt_configs").collect()
+    rows = bounded_rows(scan_prompt_table(prompts), "prompt_configs")
     return F.array(*[
         F.struct(
             F.lit(r["prompt_id"]).cast("bigint").alias("prompt_id"),
@@ -104,7 +104,7 @@ def build_requests(cases: DataFrame, scoring_runs: DataFrame, prompts: DataFrame
     roles, texts`` plus ``truth_text``, ``predicted_text`` for scorers that
     read the reports directly."""
     configs = scan_prompt_table(prompts).select("prompt_id", "system_prompt", F.col("user_prompt_template").alias("template"))
-    run_rows = bounded(scoring_runs.join(configs, "prompt_id", "left"), "scoring_runs").collect()
+    run_rows = bounded_rows(scoring_runs.join(configs, "prompt_id", "left"), "scoring_runs")
     literal = F.array(*[
         F.struct(
             F.lit(r["run_id"]).alias("run_id"), F.lit(r["backend"]).alias("backend"),

@@ -46,16 +46,27 @@ def alias_table(finding_aliases: DataFrame, finding_vocab: DataFrame) -> DataFra
     )
 
 
+def bounded_rows(df: DataFrame, name: str, limit: int = MAX_INLINE_ROWS) -> list:
+    """The rows of a small table, collected with one job that also checks
+    it holds at most ``limit`` rows.  They are kept on the DataFrame, so
+    checking and inlining the same table again launches no further job."""
+    cache = df.__dict__.setdefault("_labelscore_rows", {})
+    if limit not in cache:
+        rows = df.limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise DimensionTooLarge(f"{name} has more than {limit} rows; it cannot be broadcast")
+        cache[limit] = rows
+    return cache[limit]
+
+
 def bounded(df: DataFrame, name: str, limit: int = MAX_INLINE_ROWS) -> DataFrame:
     """Return ``df`` after checking it holds at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise DimensionTooLarge(f"{name} has more than {limit} rows; it cannot be broadcast")
+    bounded_rows(df, name, limit)
     return df
 
 
 def vocabulary_size(vocab: DataFrame) -> int:
-    return bounded(vocab, "vocabulary").count()
+    return len(bounded_rows(vocab, "vocabulary"))
 
 
 def alias_map(finding_aliases: DataFrame, limit: int = MAX_INLINE_ROWS) -> Column | None:
@@ -78,7 +89,7 @@ def vocabulary_literal(vocab: DataFrame, limit: int = MAX_INLINE_ROWS) -> Column
     """The vocabulary as an array literal of ``struct(ordinal, condition, key)``.
 
     Exploding it gives every row one copy per condition without a join."""
-    rows = bounded(vocab, "vocabulary", limit).orderBy("ordinal").collect()
+    rows = sorted(bounded_rows(vocab, "vocabulary", limit), key=lambda r: r["ordinal"])
     return F.array(
         *[
             F.struct(
