@@ -10,5 +10,20 @@ HERE = Path(__file__).parent
 
 
 def statements() -> dict[str, str]:
-    """Job name -> SQL text, one ``<job>.sql`` file per job."""
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    """Job name -> SQL text, one ``<job>.sql`` file per job.
+
+    A statement may use another job's result as ``{{name}}``, which is
+    replaced by that job's statement as a parenthesised subquery."""
+    raw = {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+
+    def expand(name: str, seen: tuple[str, ...] = ()) -> str:
+        text = raw[name]
+        for other in raw:
+            token = "{{" + other + "}}"
+            if token in text:
+                if other in seen:
+                    raise ValueError(f"statements refer to each other: {seen + (other,)}")
+                text = text.replace(token, "(" + expand(other, seen + (other,)) + ")")
+        return text
+
+    return {name: expand(name, (name,)) for name in raw}

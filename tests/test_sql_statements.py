@@ -1,5 +1,7 @@
 """Jobs against their plain SQL statements, run by DuckDB at sf0.01."""
 
+import os
+
 import pytest
 
 from labelscore.plans import current, manual, prompts, quality, replies
@@ -10,6 +12,10 @@ JOBS = {
     "vocabulary_table": manual.vocabulary_table,
     "alias_table": manual.alias_table,
     "unpivot_outcomes": manual.unpivot_outcomes,
+    "clean_label_lists": manual.clean_label_lists,
+    "manual_verdicts": manual.manual_verdicts,
+    "unmatched_label_tokens": manual.unmatched_label_tokens,
+    "top_unmatched_tokens": manual.top_unmatched_tokens,
     "dedupe_scoring_sheets": manual.dedupe_scoring_sheets,
     "duplicate_replies": replies.duplicate_replies,
     "late_replies": replies.late_replies,
@@ -31,3 +37,14 @@ def test_every_statement_has_a_job():
 def test_job_matches_statement(spark, sf01, name):
     got, expected = same_rows(JOBS[name](spark, sf01), sf01, statements()[name])
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["clean_label_lists", "manual_verdicts", "unmatched_label_tokens", "top_unmatched_tokens"])
+def test_label_jobs_match_statement_on_odd_rows(spark, data_dir, name):
+    folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables")
+    got, expected = same_rows(JOBS[name](spark, folder), folder, statements()[name])
+    assert got == expected
