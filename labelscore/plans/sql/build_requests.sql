@@ -1,0 +1,33 @@
+-- One request per scoring run and current case (latest received_at, then
+-- pair_id).  The parts backend gets the reply-shape description appended.
+WITH cur AS (
+    SELECT * FROM report_pairs
+    QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY received_at DESC, pair_id DESC) = 1
+),
+nv AS (SELECT CAST(count(*) AS VARCHAR) AS n FROM finding_vocab),
+filled AS (
+    SELECT r.run_id, c.case_id, r.backend, r.model, r.temperature,
+           coalesce(p.system_prompt, '') AS system_text,
+           list_reduce(
+               list_zip(
+                   string_split_regex(p.user_prompt_template, '\{(?:radiologist_report|ai_report|num_conditions|case_id)\}'),
+                   list_prepend('', regexp_extract_all(p.user_prompt_template, '\{(radiologist_report|ai_report|num_conditions|case_id)\}', 1))
+               ).list_transform(lambda x: CASE x[2]
+                       WHEN 'radiologist_report' THEN coalesce(c.radiologist_report, '')
+                       WHEN 'ai_report' THEN coalesce(c.ai_report, '')
+                       WHEN 'num_conditions' THEN nv.n
+                       WHEN 'case_id' THEN c.case_id
+                       ELSE '' END || x[1]),
+               lambda a, b: a || b
+           ) AS user_text
+    FROM scoring_runs r LEFT JOIN prompt_configs p ON p.prompt_id = r.prompt_id, cur c, nv
+)
+SELECT run_id, case_id, backend, model, temperature, true AS json_mode,
+       ['system', 'user'] AS roles,
+       [system_text, CASE WHEN backend = 'parts'
+                          THEN user_text || chr(10) || chr(10) || 'Answer with a single JSON object and nothing else, shaped as '
+                               || '{"case_id": "<case id>", "conditions": {"<condition name>": '
+                               || '{"classification": "TP" | "FN" | "TN" | "FP"}}}, '
+                               || 'with one entry for every condition.'
+                          ELSE user_text END] AS texts
+FROM filled
