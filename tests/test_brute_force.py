@@ -86,3 +86,56 @@ def test_job_matches_python_reading(spark, tables, name, folder_name):
     missing = expected - set(got)
     extra = set(got) - expected
     assert not missing and not extra, (sorted(missing, key=repr)[:5], sorted(extra, key=repr)[:5])
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_latency_percentiles_within_one_percent_of_rank(spark, tables, folder_name):
+    folder, t = tables(folder_name)
+    by_model = {}
+    for r in t.get("model_replies"):
+        if r["latency_ms"] is not None:
+            by_model.setdefault(r["model"], []).append(int(r["latency_ms"]))
+    got = {r["model"]: r for r in quality.latency_percentiles_by_model(spark, folder).collect()}
+    assert set(got) == set(by_model)
+    for model, values in by_model.items():
+        values.sort()
+        n = len(values)
+        assert got[model]["replies"] == n
+        for col, p in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
+            v = got[model][col]
+            exact_rank = max(1, math.ceil(p * n))
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks, (model, col, v)
+            assert min(abs(i - exact_rank) for i in ranks) <= 0.01 * n, (model, col)
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_approx_cases_within_five_percent(spark, tables, folder_name):
+    folder, t = tables(folder_name)
+    cases, requests = {}, {}
+    for r in t.get("model_replies"):
+        requests[r["clinic_id"]] = requests.get(r["clinic_id"], 0) + 1
+        cases.setdefault(r["clinic_id"], set()).add(r["case_id"])
+    got = {r["clinic_id"]: r for r in quality.approx_cases_by_clinic(spark, folder).collect()}
+    assert set(got) == set(requests)
+    for clinic, n in requests.items():
+        assert got[clinic]["requests"] == n
+        assert abs(got[clinic]["approx_cases"] - len(cases[clinic])) <= 0.05 * len(cases[clinic])
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_review_sample_takes_five_per_condition_and_repeats(spark, tables, folder_name):
+    folder, t = tables(folder_name)
+    cols = ["run_id", "case_id", "ordinal", "condition", "manual_outcome", "model_outcome"]
+    all_rows = brute_force.manual_vs_model_disagreements(t)
+    per_condition = {}
+    for r in all_rows:
+        per_condition[r[2]] = per_condition.get(r[2], 0) + 1
+    first = [tuple(r) for r in compare.review_sample_disagreements(spark, folder, seed=7).select(*cols).collect()]
+    again = [tuple(r) for r in compare.review_sample_disagreements(spark, folder, seed=7).select(*cols).collect()]
+    assert sorted(first) == sorted(again)
+    assert len(set(first)) == len(first) and set(first) <= all_rows
+    taken = {}
+    for r in first:
+        taken[r[2]] = taken.get(r[2], 0) + 1
+    assert taken == {o: min(5, n) for o, n in per_condition.items()}
