@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labelscore.operators import matrix, replies, vocabulary
 from labelscore.sources.tables import read_table
+from labelscore.storage import scratch_path
 
 
 def _vocab(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,9 +23,14 @@ def reply_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return replies.reply_verdicts(parsed_replies(spark, folder), _vocab(spark, folder))
 
 
-def reply_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected replies and entries with the reason."""
-    return replies.reply_rejects(parsed_replies(spark, folder), _vocab(spark, folder))
+def reply_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write rejected replies and entries, with the reason, to their own
+    quarantine table and return it as read back.
+
+    ``output`` defaults to a fresh folder under the shared checkpoint folder."""
+    path = output or scratch_path(spark, "reply_rejects")
+    replies.reply_rejects(parsed_replies(spark, folder), _vocab(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def reply_counts(spark: SparkSession, folder: str) -> DataFrame:
