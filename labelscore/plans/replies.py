@@ -43,6 +43,24 @@ def reply_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.model_layout(reply_counts(spark, folder))
 
 
+def preview_matrix(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:
+    """The first ``rows`` rows of the reply matrix in vocabulary order, as a
+    scorer shows before saving."""
+    return reply_confusion_matrix(spark, folder).orderBy("ordinal").limit(rows)
+
+
+def write_matrix(spark: SparkSession, folder: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Save the reply matrix as values at ``output`` (by default a fresh
+    folder under the shared checkpoint folder), replacing the target, and
+    return it as read back."""
+    from labelscore.sources.sinks import read_matrix
+    from labelscore.sources.sinks import write_matrix as save
+
+    path = output or scratch_path(spark, "reply_matrix")
+    save(reply_confusion_matrix(spark, folder), path, fmt)
+    return read_matrix(spark, path, fmt)
+
+
 def micro_macro_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled and averaged totals of the reply matrix."""
     return matrix.micro_macro_totals(reply_counts(spark, folder))

@@ -90,3 +90,21 @@ def test_missing_outcome_columns_are_backfilled_with_a_warning(spark):
         out = manual_ops.dedupe_scoring_sheets(sheets)
     row = out.collect()[0]
     assert row["False_Neg"] == "" and row["False_Pos"] is None and row["loads"] == 1
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
+def test_matrix_round_trips_as_values_and_replaces_the_target(spark, sf01, tmp_path, fmt):
+    from labelscore.sources.sinks import read_matrix, write_matrix
+
+    matrix = replies.reply_confusion_matrix(spark, sf01)
+    out = str(tmp_path / "matrix")
+    write_matrix(matrix.limit(3), out, fmt)
+    write_matrix(matrix, out, fmt)
+    back = read_matrix(spark, out, fmt)
+    cols = ["ordinal", "condition", "tp_Positive", "fn_Positive", "tn_Positive", "fp_Positive", "Sensitivity", "Radiologist Agreement"]
+    assert [tuple(r) for r in back.select(*cols).collect()] == [tuple(r) for r in matrix.select(*cols).collect()]
+
+
+def test_preview_is_the_first_five_rows(spark, sf01):
+    matrix = [tuple(r) for r in replies.reply_confusion_matrix(spark, sf01).collect()]
+    assert [tuple(r) for r in replies.preview_matrix(spark, sf01).collect()] == matrix[:5]
