@@ -304,6 +304,35 @@ def micro_macro_totals(t: Tables):
     return {micro, macro}
 
 
+def _matrix_counts(t: Tables, verdicts):
+    per = {o: [] for o, _ in t.vocab}
+    for o, out in verdicts:
+        per[o].append(out)
+    return [(o, c, *_counts(per[o])) for o, c in t.vocab]
+
+
+def reply_confusion_matrix(t: Tables):
+    out = set()
+    for o, c, tp, fn, tn, fp in _matrix_counts(t, [(v[4], v[5]) for v in reply_verdicts(t)]):
+        total = tp + fn + tn + fp
+        agree = (tp + tn) / total if total else 0
+        out.add((
+            o, c, tp, fn, tn, fp,
+            round(_frac(tp, tp + fn) * 100, 2), round(_frac(tn, tn + fp) * 100, 2),
+            total, tp + fn, tn + fp, total, f"{round(agree * 100, 0)}%",
+        ))
+    return out
+
+
+def manual_confusion_matrix(t: Tables):
+    verdicts = _manual_rows(t, deduped_sheets(t))
+    return {
+        (o, c, tp, fn, tn, fp, _frac(tp, tp + fn), _frac(tn, tn + fp), tp + fn + tn + fp, tp + fn, tn + fp,
+         tp + fn + tn + fp, _frac(tp + tn, tp + fn + tn + fp))
+        for o, c, tp, fn, tn, fp in _matrix_counts(t, [(v[2], v[4]) for v in verdicts])
+    }
+
+
 def case_history(t: Tables):
     acc = defaultdict(lambda: [0, 0, 0, 0, set(), None])
 
@@ -519,6 +548,8 @@ STATEMENTS = {
     "count_run_totals": (count_run_totals, ["run_id", "model", "status", "requests", "cases", "errors", "answered", "used", "scored_cases"]),
     "upsert_verdicts": (upsert_verdicts, ["run_id", "case_id", "condition", "ordinal", "outcome", "reply_id"]),
     "per_case_matrix": (per_case_matrix, ["Case_ID", "ordinal", "condition", "tp", "fn", "tn", "fp", "total"]),
+    "reply_confusion_matrix": (reply_confusion_matrix, ["ordinal", "condition", "tp_Positive", "fn_Positive", "tn_Positive", "fp_Positive", "Sensitivity", "Specificity", "Check", "Positive Ground Truth", "Negative Ground Truth", "Ground Truth Check", "Radiologist Agreement"]),
+    "manual_confusion_matrix": (manual_confusion_matrix, ["ordinal", "Condition", "tp_Positive", "fn_Positive", "tn_Positive", "fp_Positive", "Sensitivity", "Specificity", "Check", "Positive Ground Truth", "Negative Ground Truth", "Ground Truth Check", "Radiologist Agreement Rate"]),
     "micro_macro_totals": (micro_macro_totals, ["total_kind", "tp", "fn", "tn", "fp", "sensitivity", "specificity", "agreement"]),
     "case_history": (case_history, ["case_id", "submissions", "sheet_rows", "requests", "used_replies", "runs", "last_received_at"]),
     "model_comparison": (model_comparison, ["model", "runs", "cases", "tp", "fn", "tn", "fp", "sensitivity", "specificity", "agreement"]),
