@@ -90,7 +90,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 6
 def token_clusters(tokens: DataFrame) -> DataFrame:
     """``(token, cluster, size)`` for distinct ``tokens``: cluster is the
     smallest token of its component, size the component's token count."""
-    nodes = tokens.select("token").distinct()
+    # the distinct tokens are materialised once; links and labels read them
+    nodes = cut_lineage(tokens.select("token").distinct())
     labels = connected_components(nodes, spanning_links(nodes))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("token"), F.col("label").alias("cluster"), "size")
