@@ -60,30 +60,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make ``labelscore`` importable in Python workers on every executor.
 
-    Jobs that run Python on executors (scoring, workbook decoding) call this;
-    it zips the installed package into the shared checkpoint folder once per
-    application and adds it with ``addPyFile``."""
+    Jobs that run Python on executors (scoring, workbook decoding) call this.
+    The package is zipped in memory and written once per application into
+    the shared checkpoint folder through Hadoop's file system API, so it
+    works for any scheme the cluster uses, then added with ``addPyFile``."""
+    import io
     import os
     import zipfile
 
     import labelscore
 
     sc = spark.sparkContext
-    if sc.getLocalProperty("labelscore.shipped") == "1" or getattr(sc, "_labelscore_shipped", False):
+    if getattr(sc, "_labelscore_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(labelscore.__file__))
-    target = scratch_path(spark, "pyfiles") + "/labelscore.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship_package writes the archive through the local file API; add labelscore to the executors' Python path instead")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(root, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(local)
+    target = scratch_path(spark, "pyfiles") + "/labelscore.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(str(fs.makeQualified(path).toString()))
     sc._labelscore_shipped = True
 
 
