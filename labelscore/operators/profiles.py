@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelscore.functions.labels import strip_text
+from labelscore.operators.vocabulary import small_side
 
 LONG_TEXT_CHARS = 4000
 
@@ -40,9 +41,15 @@ def sheet_case_coverage(scoring_sheets: DataFrame, report_pairs: DataFrame) -> D
     cases = reported.join(sheeted_ids.withColumn("_s", F.lit(True)), "case_id", "left").groupBy("clinic_id").agg(
         F.count(F.lit(1)).alias("cases"), F.count_if(F.col("_s").isNotNull()).alias("sheeted_cases")
     )
-    orphans = scoring_sheets.select("clinic_id", "case_id").join(
+    # rows without a case id are orphans outright; keeping them out of the
+    # join stops them all hashing to the one partition of the null key
+    with_id = scoring_sheets.filter(F.col("case_id").isNotNull()).select("clinic_id", "case_id").join(
         known_ids.withColumn("_k", F.lit(True)), "case_id", "left"
-    ).groupBy("clinic_id").agg(F.count_if(F.col("_k").isNull()).alias("orphan_sheet_rows"))
+    ).select("clinic_id", F.col("_k").isNull().alias("orphan"))
+    without_id = scoring_sheets.filter(F.col("case_id").isNull()).select("clinic_id", F.lit(True).alias("orphan"))
+    orphans = with_id.unionByName(without_id).groupBy("clinic_id").agg(
+        F.count_if("orphan").alias("orphan_sheet_rows")
+    )
     return cases.join(orphans, "clinic_id", "full").select(
         "clinic_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("cases", "sheeted_cases", "orphan_sheet_rows")],
@@ -94,7 +101,8 @@ def resume_scoring_run(model_replies: DataFrame, scoring_runs: DataFrame) -> Dat
     """Cases of unfinished runs that were requested but never answered:
     attempts so far, the latest error and the next attempt number."""
     open_runs = scoring_runs.filter(F.col("status") != "finished").select("run_id")
-    rows = model_replies.join(open_runs, "run_id", "left_semi")
+    # one run may hold a large share of all replies: broadcast the runs
+    rows = model_replies.join(small_side(open_runs), "run_id", "left_semi")
     answered = F.col("error").isNull() & F.col("reply").isNotNull()
     per_case = rows.groupBy("run_id", "case_id").agg(
         F.count(F.lit(1)).alias("attempts"),

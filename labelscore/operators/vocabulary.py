@@ -65,6 +65,14 @@ def bounded(df: DataFrame, name: str, limit: int = MAX_INLINE_ROWS) -> DataFrame
     return df
 
 
+def small_side(df: DataFrame, limit: int = MAX_INLINE_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``limit`` rows.
+
+    A larger table is returned unmarked and meets the other side in a
+    shuffle join, where adaptive execution splits skewed keys."""
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
 def vocabulary_size(vocab: DataFrame) -> int:
     return len(bounded_rows(vocab, "vocabulary"))
 

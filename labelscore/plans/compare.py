@@ -54,7 +54,8 @@ def reply_matrix_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled metrics per model over its runs' current verdicts."""
     runs = read_table(spark, folder, "scoring_runs", "run_id", "model")
-    sets = _verdict_sets(spark, folder).filter(F.size("verdicts") > 0).join(runs, "run_id")
+    # one run may hold a large share of all verdicts: broadcast the runs
+    sets = _verdict_sets(spark, folder).filter(F.size("verdicts") > 0).join(vocabulary.small_side(runs), "run_id")
 
     def count(code):
         return F.size(F.filter("verdicts", lambda v: v["outcome"] == code))
