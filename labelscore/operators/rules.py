@@ -22,24 +22,34 @@ from pyspark.sql.window import Window
 
 from labelscore.functions import text as T
 from labelscore.functions.metrics import classify
-from labelscore.operators.vocabulary import bounded, vocabulary_literal
+from labelscore.operators.vocabulary import bounded, bounded_rows, vocabulary_literal
 from labelscore.storage import spread
 
 SIDES = (("truth", "truth_text"), ("ai", "predicted_text"))
 
 
-def lexicon(vocab: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Condition keys: every name and alias with its ordinal, word count and
-    joined letters.  An alias whose condition is not in the vocabulary is
-    left out."""
-    names = vocab.select("ordinal", "condition", F.col("condition").alias("phrase"))
+PROBE_SCHEMA = (
+    "probe string, kind string, ordinal int, condition string, key_letters string, cue string, cue_phrase string"
+)
+
+
+def key_rows(vocab: DataFrame, aliases: DataFrame) -> list:
+    """Every phrase a span can match, split into words by the same
+    expressions as report text, in one bounded collect: condition names and
+    aliases (``kind`` 'condition', with the condition's ordinal) and cue
+    phrases (``kind`` 'negated' or 'hedged').  An alias whose condition is
+    not in the vocabulary is left out."""
+    spark = vocab.sparkSession
+    names = vocab.select(F.lit("condition").alias("kind"), "ordinal", "condition", F.col("condition").alias("phrase"))
     alias_rows = aliases.alias("a").join(F.broadcast(vocab).alias("v"), F.col("a.condition") == F.col("v.condition")).select(
-        F.col("v.ordinal"), F.col("v.condition"), F.col("a.alias").alias("phrase")
+        F.lit("condition").alias("kind"), F.col("v.ordinal"), F.col("v.condition"), F.col("a.alias").alias("phrase")
     )
-    keys = names.unionByName(alias_rows).withColumn("w", T.words(F.lower("phrase")))
-    return bounded(
+    cue_rows = [(kind, None, None, c) for kind, cues in (("negated", T.NEGATION_CUES), ("hedged", T.HEDGE_CUES)) for c in cues]
+    cues = spark.createDataFrame(cue_rows, "kind string, ordinal int, condition string, phrase string")
+    keys = names.unionByName(alias_rows).unionByName(cues).withColumn("w", T.words(F.lower("phrase")))
+    return bounded_rows(
         keys.select(
-            "ordinal", "condition",
+            "kind", "ordinal", "condition", "phrase",
             F.size("w").alias("n_words"),
             F.array_join("w", "").alias("letters"),
         ).filter(F.length("letters") > 0).distinct(),
@@ -47,9 +57,26 @@ def lexicon(vocab: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def cue_table(spark) -> DataFrame:
-    rows = [(c, "negated") for c in T.NEGATION_CUES] + [(c, "hedged") for c in T.HEDGE_CUES]
-    return spark.createDataFrame(rows, "phrase string, cue string")
+def probe_table(spark, keys: list) -> DataFrame:
+    """Everything a span can meet, keyed by a probe string:
+
+    * ``L:<letters>`` - a condition key (exact letters) or a cue (checked
+      word for word after the join);
+    * ``N:<words>:<letters count>`` - a condition key of at least 8 letters
+      whose letter count is within 2 of the span's, for near spellings.
+
+    Built on the driver from the bounded key rows, as a local relation."""
+    rows = []
+    for k in keys:
+        letters = k["letters"]
+        if k["kind"] != "condition":
+            rows.append(("L:" + letters, "cue", None, None, None, k["kind"], k["phrase"]))
+            continue
+        rows.append(("L:" + letters, "exact", k["ordinal"], k["condition"], letters, None, None))
+        if len(letters) >= T.MIN_TYPO_LETTERS:
+            for n in range(len(letters) - T.MAX_TYPO_DISTANCE, len(letters) + T.MAX_TYPO_DISTANCE + 1):
+                rows.append((f"N:{k['n_words']}:{n}", "near", k["ordinal"], k["condition"], letters, None, None))
+    return spark.createDataFrame(sorted(set(rows), key=repr), PROBE_SCHEMA)
 
 
 def sides(pairs: DataFrame) -> DataFrame:
@@ -86,34 +113,6 @@ def _evidence(col_w, start):
     return F.array_join(F.slice(col_w, start + 1, 10), " ")
 
 
-def probe_table(lex: DataFrame, cues: DataFrame) -> DataFrame:
-    """Everything a span can meet, keyed by a probe string:
-
-    * ``L:<letters>`` - a condition key (exact letters) or a cue (checked
-      word for word after the join);
-    * ``N:<words>:<letters count>`` - a condition key of at least 8 letters
-      whose letter count is within 2 of the span's, for near spellings."""
-    exact = lex.select(
-        F.concat(F.lit("L:"), "letters").alias("probe"), F.lit("exact").alias("kind"),
-        "ordinal", "condition", F.col("letters").alias("key_letters"), F.lit(None).cast("string").alias("cue"),
-        F.lit(None).cast("string").alias("cue_phrase"),
-    )
-    cue_rows = cues.select(
-        F.concat(F.lit("L:"), F.array_join(T.words(F.col("phrase")), "")).alias("probe"), F.lit("cue").alias("kind"),
-        F.lit(None).cast("int").alias("ordinal"), F.lit(None).cast("string").alias("condition"),
-        F.lit(None).cast("string").alias("key_letters"), "cue", F.col("phrase").alias("cue_phrase"),
-    )
-    near = lex.filter(F.length("letters") >= T.MIN_TYPO_LETTERS).select(
-        "n_words", "ordinal", "condition", "letters",
-        F.explode(F.sequence(F.length("letters") - T.MAX_TYPO_DISTANCE, F.length("letters") + T.MAX_TYPO_DISTANCE)).alias("n_letters"),
-    ).select(
-        F.concat_ws(":", F.lit("N"), F.col("n_words").cast("string"), F.col("n_letters").cast("string")).alias("probe"),
-        F.lit("near").alias("kind"), "ordinal", "condition", F.col("letters").alias("key_letters"),
-        F.lit(None).cast("string").alias("cue"), F.lit(None).cast("string").alias("cue_phrase"),
-    )
-    return bounded(exact.unionByName(cue_rows).unionByName(near), "probe table")
-
-
 def matches(span_rows: DataFrame, probes: DataFrame) -> DataFrame:
     """Condition candidates and cue hits of every span in one broadcast
     hash join.  Each span probes with its letters and with its (word count,
@@ -155,7 +154,7 @@ def analyse(pairs: DataFrame, vocab: DataFrame, aliases: DataFrame, partitions:
 
     ``pairs`` needs ``pair_id``, ``truth_text`` and ``predicted_text``."""
     span_rows = spans(sides(spread(pairs)))
-    probes = probe_table(lexicon(vocab, aliases), cue_table(pairs.sparkSession))
+    probes = probe_table(pairs.sparkSession, key_rows(vocab, aliases))
     events = matches(span_rows, probes)
     events = events.repartition(partitions, "pair_id") if partitions else events.repartition("pair_id")
 
