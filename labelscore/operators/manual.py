@@ -59,22 +59,28 @@ def unpivot_outcomes(sheets: DataFrame) -> DataFrame:
     return renamed.unpivot(["sheet_row_id", "case_id"], list(OUTCOME_COLUMNS), "outcome", "cell")
 
 
-def clean_label_lists(sheets: DataFrame, finding_aliases: DataFrame) -> DataFrame:
+def clean_label_lists(sheets: DataFrame, finding_aliases: DataFrame, compat: bool = False) -> DataFrame:
     """Each outcome cell as an ordered, duplicate-free token list with aliases
     resolved: ``(sheet_row_id, case_id, outcome, tokens)``.
 
+    An alias becomes its condition in lower case, so it matches the
+    condition's key.  ``compat=True`` keeps the condition as spelled, the
+    original scripts' behaviour, under which an alias of a condition with
+    capitals never matches.
+
     A dictionary within the inline bound becomes a map literal evaluated in
     place; a larger one is joined on the exploded tokens instead."""
     cells = unpivot_outcomes(sheets)
-    amap = alias_map(finding_aliases)
+    amap = alias_map(finding_aliases, lower_targets=not compat)
     if amap is not None:
         return cells.select("sheet_row_id", "case_id", "outcome", clean_label_cell(F.col("cell"), amap).alias("tokens"))
-    return _clean_with_alias_join(cells, finding_aliases)
+    return _clean_with_alias_join(cells, finding_aliases, compat)
 
 
-def _clean_with_alias_join(cells: DataFrame, finding_aliases: DataFrame) -> DataFrame:
+def _clean_with_alias_join(cells: DataFrame, finding_aliases: DataFrame, compat: bool = False) -> DataFrame:
     """Alias resolution for dictionaries too large to inline."""
-    aliases = finding_aliases.select(F.col("alias").alias("token"), F.lower("condition").alias("target"))
+    target = F.col("condition") if compat else F.lower("condition")
+    aliases = finding_aliases.select(F.col("alias").alias("token"), target.alias("target"))
     exploded = cells.select(
         "sheet_row_id", "case_id", "outcome",
         F.posexplode_outer(split_label_cell(F.col("cell"))).alias("pos", "token"),

@@ -64,8 +64,9 @@ def confusion_counts(verdicts: DataFrame, vocab: DataFrame, by: Sequence[str] =
     )
 
 
-def manual_layout(counts: DataFrame) -> DataFrame:
-    """The manual-scoring matrix: fractions 0-1, agreement as a fraction."""
+def manual_layout(counts: DataFrame, compat: bool = False) -> DataFrame:
+    """The manual-scoring matrix: fractions 0-1, agreement as a fraction
+    (always 0 with ``compat=True``, as the original manual script wrote it)."""
     tp, fn, tn, fp = (F.col(o.lower()) for o in OUTCOMES)
     return counts.select(
         "ordinal",
@@ -77,7 +78,7 @@ def manual_layout(counts: DataFrame) -> DataFrame:
         (tp + fn).alias("Positive Ground Truth"),
         (tn + fp).alias("Negative Ground Truth"),
         ((tp + fn) + (tn + fp)).alias("Ground Truth Check"),
-        F.col("agreement").alias("Radiologist Agreement Rate"),
+        (F.lit(0.0) if compat else F.col("agreement")).alias("Radiologist Agreement Rate"),
     ).orderBy("ordinal")
 
 

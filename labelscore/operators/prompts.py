@@ -72,23 +72,27 @@ def _prompt_literal(prompts: DataFrame) -> Column:
     ]).cast("array<struct<prompt_id:bigint,system_prompt:string,template:string>>")
 
 
-def _user_prompt(template: Column, truth: Column, predicted: Column, case_id: Column, n_conditions: int) -> Column:
+def _user_prompt(template: Column, truth: Column, predicted: Column, case_id: Column, n_conditions: int,
+                 compat: bool = False) -> Column:
+    # a missing report reads as empty text; the original scripts sent "nan"
+    missing = F.lit("nan" if compat else "")
     return fill_template(template, {
-        "radiologist_report": F.coalesce(truth, F.lit("")),
-        "ai_report": F.coalesce(predicted, F.lit("")),
+        "radiologist_report": F.coalesce(truth, missing),
+        "ai_report": F.coalesce(predicted, missing),
         "num_conditions": F.lit(str(n_conditions)),
         "case_id": F.coalesce(case_id.cast("string"), F.lit("")),
     })
 
 
-def render_prompts(pairs: DataFrame, prompts: DataFrame, n_conditions: int, schema_suffix: bool = False) -> DataFrame:
+def render_prompts(pairs: DataFrame, prompts: DataFrame, n_conditions: int, schema_suffix: bool = False,
+                   compat: bool = False) -> DataFrame:
     """One prompt per report pair and prompt configuration:
     ``(pair_id, prompt_id, system_prompt, user_prompt)``.
 
     The configurations are a checked-size dimension inlined as a literal,
     so each pair is expanded in place without a join."""
     p = pairs.select("pair_id", "case_id", "truth_text", "predicted_text", F.explode(_prompt_literal(prompts)).alias("p"))
-    user = _user_prompt(F.col("p.template"), F.col("truth_text"), F.col("predicted_text"), F.col("case_id"), n_conditions)
+    user = _user_prompt(F.col("p.template"), F.col("truth_text"), F.col("predicted_text"), F.col("case_id"), n_conditions, compat)
     if schema_suffix:
         user = F.concat(user, F.lit(REPLY_SHAPE_SUFFIX))
     return p.select("pair_id", F.col("p.prompt_id").alias("prompt_id"), F.col("p.system_prompt").alias("system_prompt"), user.alias("user_prompt"))

@@ -61,10 +61,30 @@ def _known_entries(parsed: DataFrame, vocab: DataFrame) -> DataFrame:
     return entries.join(v, "condition").withColumn("status", R.entry_status(F.col("entry")))
 
 
-def reply_verdicts(parsed: DataFrame, vocab: DataFrame, *extra: str) -> DataFrame:
+# Rejections that end a strict run: unparseable text is skipped even then.
+STRICT_FAILURES = (R.NOT_OBJECT, R.CONDITIONS_NOT_OBJECT, R.ENTRY_NOT_OBJECT, R.BAD_CLASSIFICATION)
+
+
+class UncountableReply(ValueError):
+    """A strict run met a reply or entry that cannot be counted."""
+
+
+def reply_verdicts(parsed: DataFrame, vocab: DataFrame, *extra: str, strict: bool = False) -> DataFrame:
     """One verdict per accepted entry: ``(reply_id, run_id, case_id,
     condition, ordinal, outcome, *extra)``; ``case_id`` is the row's, never
-    the reply text's."""
+    the reply text's.
+
+    With ``strict=True``, as in the original scorer, a reply that is not an
+    object, a ``conditions`` that is not an object, or a vocabulary entry
+    that cannot be counted raises :class:`UncountableReply` (one bounded
+    action finds the first) instead of being quarantined; text that is not
+    JSON is still skipped."""
+    if strict:
+        first = reply_rejects(parsed, vocab).filter(F.col("reason").isin(*STRICT_FAILURES)).limit(1).collect()
+        if first:
+            r = first[0]
+            where = f" entry {r['condition']!r}" if r["condition"] is not None else ""
+            raise UncountableReply(f"reply {r['reply_id']}{where} cannot be counted: {r['reason']}")
     known = _known_entries(parsed, vocab)
     return known.filter(~R.is_rejected(F.col("status"))).select(
         "reply_id", "run_id", "case_id", "condition", "ordinal",

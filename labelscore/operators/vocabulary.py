@@ -77,12 +77,14 @@ def vocabulary_size(vocab: DataFrame) -> int:
     return len(bounded_rows(vocab, "vocabulary"))
 
 
-def alias_map(finding_aliases: DataFrame, limit: int = MAX_INLINE_ROWS) -> Column | None:
-    """The alias dictionary as a ``map<alias, lower(condition)>`` literal.
+def alias_map(finding_aliases: DataFrame, limit: int = MAX_INLINE_ROWS, lower_targets: bool = True) -> Column | None:
+    """The alias dictionary as a ``map<alias, lower(condition)>`` literal
+    (``map<alias, condition>`` with ``lower_targets=False``).
 
     Returns ``None`` when the dictionary exceeds ``limit`` rows; callers then
     resolve aliases with a join instead."""
-    rows = finding_aliases.select("alias", F.lower("condition").alias("target")).limit(limit + 1).collect()
+    target = F.lower("condition") if lower_targets else F.col("condition")
+    rows = finding_aliases.select("alias", target.alias("target")).limit(limit + 1).collect()
     if len(rows) > limit:
         return None
     if not rows:

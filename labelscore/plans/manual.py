@@ -68,11 +68,16 @@ def dedupe_scoring_sheets(spark: SparkSession, folder: str, output: str | None =
     return spark.read.parquet(path)
 
 
-def manual_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The manual-scoring confusion matrix over each workbook row once."""
+def manual_confusion_matrix(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
+    """The manual-scoring confusion matrix over each workbook row once.
+
+    ``compat=True`` reproduces the original manual script: aliases resolve
+    to conditions as spelled and the agreement column is 0."""
     vocab = _vocab(spark, folder)
-    verdicts = manual.manual_verdicts(_label_lists(spark, folder, deduped_sheets(spark, folder)), vocab)
-    return matrix.manual_layout(matrix.confusion_counts(verdicts, vocab))
+    sheets = deduped_sheets(spark, folder)
+    lists = manual.clean_label_lists(sheets, read_table(spark, folder, "finding_aliases"), compat)
+    verdicts = manual.manual_verdicts(lists, vocab)
+    return matrix.manual_layout(matrix.confusion_counts(verdicts, vocab), compat)
 
 
 def group_unmatched_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,9 +40,13 @@ def _n_conditions(spark, folder) -> int:
     return vocabulary.vocabulary_size(read_table(spark, folder, "finding_vocab"))
 
 
-def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
-    """Prompts for every report pair and prompt configuration."""
-    return prompts.render_prompts(project_report_pairs(spark, folder), read_table(spark, folder, "prompt_configs"), _n_conditions(spark, folder))
+def render_prompts(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
+    """Prompts for every report pair and prompt configuration; a missing
+    report reads as empty text (``nan`` with ``compat=True``)."""
+    return prompts.render_prompts(
+        project_report_pairs(spark, folder), read_table(spark, folder, "prompt_configs"), _n_conditions(spark, folder),
+        compat=compat,
+    )
 
 
 def render_schema_prompts(spark: SparkSession, folder: str) -> DataFrame:

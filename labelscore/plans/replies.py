@@ -33,14 +33,17 @@ def reply_rejects(spark: SparkSession, folder: str, output: str | None = None) -
     return spark.read.parquet(path)
 
 
-def reply_counts(spark: SparkSession, folder: str) -> DataFrame:
+def reply_counts(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     vocab = _vocab(spark, folder)
-    return matrix.confusion_counts(replies.reply_verdicts(parsed_replies(spark, folder), vocab), vocab)
+    return matrix.confusion_counts(replies.reply_verdicts(parsed_replies(spark, folder), vocab, strict=strict), vocab)
 
 
-def reply_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The model-scoring confusion matrix over every accepted entry."""
-    return matrix.model_layout(reply_counts(spark, folder))
+def reply_confusion_matrix(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
+    """The model-scoring confusion matrix over every accepted entry.
+
+    ``compat=True`` fails the job on a reply or entry that cannot be
+    counted, as the original scorer did, instead of quarantining it."""
+    return matrix.model_layout(reply_counts(spark, folder, strict=compat))
 
 
 def preview_matrix(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:

@@ -108,3 +108,46 @@ def test_matrix_round_trips_as_values_and_replaces_the_target(spark, sf01, tmp_p
 def test_preview_is_the_first_five_rows(spark, sf01):
     matrix = [tuple(r) for r in replies.reply_confusion_matrix(spark, sf01).collect()]
     assert [tuple(r) for r in replies.preview_matrix(spark, sf01).collect()] == matrix[:5]
+
+
+def test_compat_mode_reproduces_the_original_scripts(spark, tmp_path):
+    from labelscore.operators import matrix
+    from labelscore.operators import prompts as prompt_ops
+    from labelscore.operators import replies as reply_ops
+
+    # made-up dimension rows and a sheet row naming a condition by its alias
+    vocab = vocabulary.vocabulary_table(spark.createDataFrame(
+        [(0, "Lx_Alveolar", "lung"), (1, "rtm", "lung")], "ordinal int, condition string, body_system string"))
+    aliases = spark.createDataFrame([("alveolar pattern", "Lx_Alveolar")], "alias string, condition string")
+    sheets = spark.createDataFrame(
+        [(1, "C1", "Alveolar pattern, rtm", None, None, None)],
+        "sheet_row_id long, case_id string, True_Pos string, True_Neg string, False_Pos string, False_Neg string")
+
+    def tp(compat):
+        verdicts = manual_ops.manual_verdicts(manual_ops.clean_label_lists(sheets, aliases, compat), vocab)
+        counts = matrix.confusion_counts(verdicts, vocab)
+        return {r["Condition"]: (r["tp_Positive"], r["Radiologist Agreement Rate"])
+                for r in matrix.manual_layout(counts, compat).collect()}
+
+    assert tp(False) == {"Lx_Alveolar": (1, 1.0), "rtm": (1, 1.0)}
+    assert tp(True) == {"Lx_Alveolar": (0, 0.0), "rtm": (1, 0.0)}
+
+    # a lower-case code is quarantined normally and ends a strict run
+    raw = spark.createDataFrame(
+        [(1, "r", "C1", '{"conditions": {"rtm": {"classification": "tp"}}}', None), (2, "r", "C2", "not json", None)],
+        "reply_id long, run_id string, case_id string, reply string, error string")
+    parsed = reply_ops.parse_replies(raw)
+    assert reply_ops.reply_verdicts(parsed, vocab).count() == 0
+    assert matrix.confusion_counts(reply_ops.reply_verdicts(parsed, vocab), vocab).count() == 2
+    with pytest.raises(Exception, match="cannot be counted"):
+        matrix.confusion_counts(reply_ops.reply_verdicts(parsed, vocab, strict=True), vocab).collect()
+    skipped = reply_ops.parse_replies(raw.filter("reply_id = 2"))
+    assert matrix.confusion_counts(reply_ops.reply_verdicts(skipped, vocab, strict=True), vocab).count() == 2
+
+    # a missing report is sent as empty text, or as nan in compat mode
+    pairs = spark.createDataFrame([(1, "C1", None, "x")], "pair_id long, case_id string, truth_text string, predicted_text string")
+    configs = spark.createDataFrame([(1, None, "[{radiologist_report}|{ai_report}]")],
+                                    "prompt_id long, system_prompt string, user_prompt_template string") \
+        .withColumn("model_config", F.lit(None).cast("struct<model:string,temperature:double,response_format:string>"))
+    assert prompt_ops.render_prompts(pairs, configs, 2).first()["user_prompt"] == "[|x]"
+    assert prompt_ops.render_prompts(pairs, configs, 2, compat=True).first()["user_prompt"] == "[nan|x]"
