@@ -64,25 +64,30 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 6
     """``(node, label)``: label is the smallest node of the node's component.
 
     Each round takes the smallest label among a node and its neighbours,
-    then jumps every node to its label's label.  It stops when no label
-    changes."""
+    then jumps every node to its label's label.  Each node's previous label
+    rides along, so the round's checkpoint alone tells whether any label
+    changed; it stops when none did."""
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
     edges = cut_lineage(edges)
     labels = cut_lineage(nodes.select(F.col("token").alias("node"), F.col("token").alias("label")))
     for _ in range(max_rounds):
+        own = labels.select("node", "label", F.col("label").alias("previous"))
         from_neighbours = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("previous")
+        )
+        spread = own.unionByName(from_neighbours).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("previous").alias("previous")
         )
-        spread = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
         hop = spread.alias("s").join(spread.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
+            F.col("s.node").alias("node"),
+            F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
+            F.col("s.previous").alias("previous"),
         )
         hop = cut_lineage(hop)
-        changed = hop.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = hop
-        if changed == 0:
+        labels = hop.select("node", "label")
+        if hop.filter(F.col("label") != F.col("previous")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
