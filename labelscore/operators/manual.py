@@ -65,7 +65,7 @@ def clean_label_lists(sheets: DataFrame, finding_aliases: DataFrame, compat: boo
 
     An alias becomes its condition in lower case, so it matches the
     condition's key.  ``compat=True`` keeps the condition as spelled, the
-    original scripts' behaviour, under which an alias of a condition with
+    legacy workflow's behaviour, under which an alias of a condition with
     capitals never matches.
 
     A dictionary within the inline bound becomes a map literal evaluated in

@@ -66,7 +66,7 @@ def confusion_counts(verdicts: DataFrame, vocab: DataFrame, by: Sequence[str] =
 
 def manual_layout(counts: DataFrame, compat: bool = False) -> DataFrame:
     """The manual-scoring matrix: fractions 0-1, agreement as a fraction
-    (always 0 with ``compat=True``, as the original manual script wrote it)."""
+    (always 0 with ``compat=True``, as the legacy spreadsheet workflow wrote it)."""
     tp, fn, tn, fp = (F.col(o.lower()) for o in OUTCOMES)
     return counts.select(
         "ordinal",

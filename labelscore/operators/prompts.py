@@ -74,7 +74,7 @@ def _prompt_literal(prompts: DataFrame) -> Column:
 
 def _user_prompt(template: Column, truth: Column, predicted: Column, case_id: Column, n_conditions: int,
                  compat: bool = False) -> Column:
-    # a missing report reads as empty text; the original scripts sent "nan"
+    # a missing report reads as empty text; the legacy workflow sent "nan"
     missing = F.lit("nan" if compat else "")
     return fill_template(template, {
         "radiologist_report": F.coalesce(truth, missing),

@@ -74,7 +74,7 @@ def reply_verdicts(parsed: DataFrame, vocab: DataFrame, *extra: str, strict: boo
     condition, ordinal, outcome, *extra)``; ``case_id`` is the row's, never
     the reply text's.
 
-    With ``strict=True``, as in the original scorer, a reply that is not an
+    With ``strict=True``, as in the legacy scorer, a reply that is not an
     object, a ``conditions`` that is not an object, or a vocabulary entry
     that cannot be counted raises :class:`UncountableReply` (one bounded
     action finds the first) instead of being quarantined; text that is not

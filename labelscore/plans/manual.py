@@ -71,7 +71,7 @@ def dedupe_scoring_sheets(spark: SparkSession, folder: str, output: str | None =
 def manual_confusion_matrix(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
     """The manual-scoring confusion matrix over each workbook row once.
 
-    ``compat=True`` reproduces the original manual script: aliases resolve
+    ``compat=True`` reproduces the legacy spreadsheet workflow: aliases resolve
     to conditions as spelled and the agreement column is 0."""
     vocab = _vocab(spark, folder)
     sheets = deduped_sheets(spark, folder)

@@ -42,7 +42,7 @@ def reply_confusion_matrix(spark: SparkSession, folder: str, compat: bool = Fals
     """The model-scoring confusion matrix over every accepted entry.
 
     ``compat=True`` fails the job on a reply or entry that cannot be
-    counted, as the original scorer did, instead of quarantining it."""
+    counted, as the legacy scorer did, instead of quarantining it."""
     return matrix.model_layout(reply_counts(spark, folder, strict=compat))
 
 

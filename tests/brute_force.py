@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 
-from tests.rule_reference import build_lexicon, mentions
+from tests.rule_reading import build_lexicon, mentions
 
 CODES = ("TP", "FN", "TN", "FP")
 CELL_OUTCOME = (("True_Pos", "TP"), ("True_Neg", "TN"), ("False_Pos", "FP"), ("False_Neg", "FN"))

@@ -2,7 +2,7 @@
 
 from labelscore.operators.clusters import spanning_links, token_clusters
 from labelscore.plans.manual import unmatched_label_tokens
-from tests.rule_reference import lev
+from tests.rule_reading import lev
 
 
 def brute(tokens):

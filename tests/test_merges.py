@@ -110,7 +110,7 @@ def test_preview_is_the_first_five_rows(spark, sf01):
     assert [tuple(r) for r in replies.preview_matrix(spark, sf01).collect()] == matrix[:5]
 
 
-def test_compat_mode_reproduces_the_original_scripts(spark, tmp_path):
+def test_compat_mode_reproduces_the_legacy_workflow(spark, tmp_path):
     from labelscore.operators import matrix
     from labelscore.operators import prompts as prompt_ops
     from labelscore.operators import replies as reply_ops

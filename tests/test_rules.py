@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labelscore.operators import rules, vocabulary
 from labelscore.sources.tables import read_table
-from tests.rule_reference import build_lexicon, mentions
+from tests.rule_reading import build_lexicon, mentions
 
 VOCAB = [
     (0, "pulmonary_nodules"), (1, "esophagitis"), (2, "pneumonia"), (3, "bronchitis"),
