@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from labelscore.functions.labels import clean_label_cell, split_label_cell
 
+# Sheet cells made up for the test.
 SPLIT_CASES = [
     (None, []),
     ("", []),

@@ -92,6 +92,7 @@ def test_matches_python_reading_on_report_text(spark, data_dir):
 
 def test_verdicts_cover_every_pair_and_condition(spark, small):
     vocab, aliases = small
+    # report pairs made up for the test
     pairs = spark.createDataFrame(
         [(1, "A", "Pneumonia. Possible rtm.", "Possible pneumonia. No rtm. Possible bronchitis."), (2, "B", None, "nan")],
         "pair_id long, case_id string, truth_text string, predicted_text string",

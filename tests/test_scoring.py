@@ -27,6 +27,7 @@ def echo_factory():
 
 @pytest.fixture
 def requests(spark):
+    # scorer requests made up for the test
     rows = [
         ("run-1", "A", "messages", "m1", 0.1, True, ["system", "user"], ["sys", "user A"]),
         ("run-1", "Bx", "messages", "m1", 0.1, True, ["system", "user"], ["sys", "user B"]),
