@@ -38,21 +38,20 @@ def confusion_counts(verdicts: DataFrame, vocab: DataFrame, by: Sequence[str] =
     Without ``by`` every vocabulary condition gets a row, zeros included.
     With ``by``, each group that has verdicts gets a row for every condition.
     Columns: ``*by, ordinal, condition, tp, fn, tn, fp, sensitivity,
-    specificity, agreement``."""
+    specificity, agreement``.
+
+    The counts of a group (at most one entry per condition) are gathered
+    into a map, and the vocabulary literal is exploded against it, so the
+    verdicts are read by one aggregation and no join fills the zeros."""
     counts = outcome_counts(verdicts, by)
-    vocab_rows = F.explode(vocabulary_literal(vocab)).alias("v")
-    if by:
-        groups = counts.select(*by).distinct()
-    else:
-        groups = verdicts.sparkSession.range(1).select()
-    grid = groups.select(*by, vocab_rows).select(*by, "v.ordinal", "v.condition")
-    g, c = grid.alias("g"), counts.alias("c")
-    cond = F.col("g.ordinal") == F.col("c.ordinal")
-    for k in by:
-        cond = cond & F.col(f"g.{k}").eqNullSafe(F.col(f"c.{k}"))
-    filled = g.join(c, cond, "left").select(
-        *[F.col(f"g.{k}").alias(k) for k in by], F.col("g.ordinal").alias("ordinal"), F.col("g.condition").alias("condition"),
-        *[F.coalesce(F.col(f"c.{o.lower()}"), F.lit(0)).cast("bigint").alias(o.lower()) for o in OUTCOMES],
+    per_group = counts.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("ordinal", F.struct(*[o.lower() for o in OUTCOMES])))).alias("m")
+    )
+    rows = per_group.select(*by, "m", F.explode(vocabulary_literal(vocab)).alias("v"))
+    found = F.element_at(F.col("m"), F.col("v.ordinal"))
+    filled = rows.select(
+        *by, F.col("v.ordinal").alias("ordinal"), F.col("v.condition").alias("condition"),
+        *[F.coalesce(found[o.lower()], F.lit(0)).cast("bigint").alias(o.lower()) for o in OUTCOMES],
     )
     tp, fn, tn, fp = (F.col(o.lower()) for o in OUTCOMES)
     return filled.withColumns(
@@ -113,16 +112,21 @@ def micro_macro_totals(counts: DataFrame) -> DataFrame:
         F.avg(agreement(F.col("tp"), F.col("fn"), F.col("tn"), F.col("fp"))).alias("macro_agreement"),
     )
     c = {o: F.col(o.lower()) for o in OUTCOMES}
-    micro = pooled.select(
-        F.lit("micro").alias("total_kind"), "tp", "fn", "tn", "fp",
-        sensitivity(c["TP"], c["FN"]).alias("sensitivity"),
-        specificity(c["TN"], c["FP"]).alias("specificity"),
-        agreement(c["TP"], c["FN"], c["TN"], c["FP"]).alias("agreement"),
+    # both rows come from the one pooled row, so the counts are read once
+    kinds = F.array(
+        F.struct(
+            F.lit("micro").alias("total_kind"),
+            sensitivity(c["TP"], c["FN"]).alias("sensitivity"),
+            specificity(c["TN"], c["FP"]).alias("specificity"),
+            agreement(c["TP"], c["FN"], c["TN"], c["FP"]).alias("agreement"),
+        ),
+        F.struct(
+            F.lit("macro").alias("total_kind"),
+            F.coalesce("macro_sensitivity", F.lit(0.0)).alias("sensitivity"),
+            F.coalesce("macro_specificity", F.lit(0.0)).alias("specificity"),
+            F.coalesce("macro_agreement", F.lit(0.0)).alias("agreement"),
+        ),
     )
-    macro = pooled.select(
-        F.lit("macro").alias("total_kind"), "tp", "fn", "tn", "fp",
-        F.coalesce("macro_sensitivity", F.lit(0.0)).alias("sensitivity"),
-        F.coalesce("macro_specificity", F.lit(0.0)).alias("specificity"),
-        F.coalesce("macro_agreement", F.lit(0.0)).alias("agreement"),
+    return pooled.select("tp", "fn", "tn", "fp", F.explode(kinds).alias("k")).select(
+        "k.total_kind", "tp", "fn", "tn", "fp", "k.sensitivity", "k.specificity", "k.agreement"
     )
-    return micro.unionByName(macro)

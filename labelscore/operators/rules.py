@@ -186,20 +186,35 @@ def analyse(pairs: DataFrame, vocab: DataFrame, aliases: DataFrame, partitions:
     )
 
 
-def pair_flags(mentions: DataFrame) -> DataFrame:
+def pair_flags(mentions: DataFrame, with_evidence: bool = False) -> DataFrame:
     """Per pair: ``flags`` map of ordinal to (truth, prediction) bits, from
-    mentions.  A positive mention wins over negated ones."""
-    per_condition = mentions.groupBy("pair_id", "ordinal").agg(
+    mentions.  A positive mention wins over negated ones.
+
+    ``with_evidence`` adds the excerpts that would decide a wrong
+    prediction: the first affirmed or hedged ai-side mention (``pos_ev``)
+    and the first negated one (``neg_ev``)."""
+    ai = F.col("side") == "ai"
+    first = F.struct("clause", "start_word")
+    aggs = [
         F.max(((F.col("side") == "truth") & (F.col("polarity") == "affirmed")).cast("int")).alias("truth"),
-        F.max(((F.col("side") == "ai") & F.col("polarity").isin("affirmed", "hedged")).cast("int")).alias("prediction"),
-    )
+        F.max((ai & F.col("polarity").isin("affirmed", "hedged")).cast("int")).alias("prediction"),
+    ]
+    fields = ["truth", "prediction"]
+    if with_evidence:
+        aggs += [
+            F.min_by("evidence", F.when(ai & F.col("polarity").isin("affirmed", "hedged"), first)).alias("pos_ev"),
+            F.min_by("evidence", F.when(ai & (F.col("polarity") == "negated"), first)).alias("neg_ev"),
+        ]
+        fields += ["pos_ev", "neg_ev"]
+    per_condition = mentions.groupBy("pair_id", "ordinal").agg(*aggs)
     return per_condition.groupBy("pair_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("ordinal", F.struct("truth", "prediction")))).alias("flags")
+        F.map_from_entries(F.collect_list(F.struct("ordinal", F.struct(*fields)))).alias("flags")
     )
 
 
-def rule_verdicts(pair_keys: DataFrame, flags: DataFrame, vocab: DataFrame) -> DataFrame:
-    """One row per pair and vocabulary condition: truth, prediction, outcome.
+def rule_verdicts(pair_keys: DataFrame, flags: DataFrame, vocab: DataFrame, with_evidence: bool = False) -> DataFrame:
+    """One row per pair and vocabulary condition: truth, prediction, outcome
+    (and, with ``with_evidence``, the ``pos_ev`` and ``neg_ev`` excerpts).
 
     ``pair_keys`` holds ``pair_id`` and any columns to carry (``case_id``
     ...); conditions never mentioned are 0/0."""
@@ -209,26 +224,21 @@ def rule_verdicts(pair_keys: DataFrame, flags: DataFrame, vocab: DataFrame) -> D
     f = F.element_at(F.col("flags"), F.col("v.ordinal"))
     truth = F.coalesce(f["truth"], F.lit(0))
     pred = F.coalesce(f["prediction"], F.lit(0))
+    evidence = [f["pos_ev"].alias("pos_ev"), f["neg_ev"].alias("neg_ev")] if with_evidence else []
     return rows.select(
         "pair_id", *carried, F.col("v.ordinal").alias("ordinal"), F.col("v.condition").alias("condition"),
-        truth.alias("truth"), pred.alias("prediction"), classify(truth, pred).alias("outcome"),
+        truth.alias("truth"), pred.alias("prediction"), classify(truth, pred).alias("outcome"), *evidence,
     )
 
 
-def extract_evidence(verdicts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """For FP and FN verdicts, up to ten words of the generated report from
-    the deciding mention: the first affirmed or hedged ai mention for FP,
-    the first negated one for FN; empty when there is none."""
-    ai = mentions.filter(F.col("side") == "ai")
-    first = ai.groupBy("pair_id", "ordinal").agg(
-        F.min_by("evidence", F.when(F.col("polarity").isin("affirmed", "hedged"), F.struct("clause", "start_word"))).alias("pos_ev"),
-        F.min_by("evidence", F.when(F.col("polarity") == "negated", F.struct("clause", "start_word"))).alias("neg_ev"),
-    )
-    wrong = verdicts.filter(F.col("outcome").isin("FP", "FN")).select("pair_id", "ordinal", "condition", "outcome")
+def extract_evidence(verdicts: DataFrame) -> DataFrame:
+    """For FP and FN verdicts (from :func:`rule_verdicts` with evidence), up
+    to ten words of the generated report from the deciding mention: the
+    first affirmed or hedged ai mention for FP, the first negated one for
+    FN; empty when there is none."""
+    wrong = verdicts.filter(F.col("outcome").isin("FP", "FN"))
     ev = F.when(F.col("outcome") == "FP", F.col("pos_ev")).otherwise(F.col("neg_ev"))
-    return wrong.join(first, ["pair_id", "ordinal"], "left").select(
-        "pair_id", "ordinal", "condition", "outcome", F.coalesce(ev, F.lit("")).alias("evidence")
-    )
+    return wrong.select("pair_id", "ordinal", "condition", "outcome", F.coalesce(ev, F.lit("")).alias("evidence"))
 
 
 def misspelling_candidates(mentions: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def review_sample_disagreements(spark: SparkSession, folder: str, seed: int = 0)
 
 def reply_matrix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts per study month of the case's current submission."""
-    current = upserts.current_cases(read_table(spark, folder, "report_pairs", "case_id", "pair_id", "clinic_id", "species", "study_ts", "received_at", "radiologist_report", "ai_report"))
+    # the current submission's study date, chosen on narrow columns only
+    subs = read_table(spark, folder, "report_pairs", "case_id", "pair_id", "study_ts", "received_at")
+    current = subs.groupBy("case_id").agg(F.max_by("study_ts", F.struct("received_at", "pair_id")).alias("study_ts"))
     months = current.select("case_id", F.trunc(F.col("study_ts").cast("date"), "month").alias("month"))
     dated = _verdict_sets(spark, folder).join(months, "case_id")
     verdicts = dated.select("month", F.explode("verdicts").alias("v")).select("month", "v.ordinal", "v.outcome")
@@ -61,14 +63,14 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("verdicts", lambda v: v["outcome"] == code))
 
     per_set = sets.select("model", "run_id", "case_id", *[count(c).alias(c.lower()) for c in ("TP", "FN", "TN", "FP")])
-    per_case = per_set.groupBy("model", "case_id").agg(*[F.sum(c).alias(c) for c in ("tp", "fn", "tn", "fp")])
-    totals = per_case.groupBy("model").agg(
-        F.count(F.lit(1)).alias("cases"), *[F.sum(c).cast("bigint").alias(c) for c in ("tp", "fn", "tn", "fp")]
+    # one aggregation: exact distinct cases and runs are counted together
+    totals = per_set.groupBy("model").agg(
+        F.count_distinct("run_id").alias("runs"), F.count_distinct("case_id").alias("cases"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("tp", "fn", "tn", "fp")],
     )
-    run_counts = per_set.select("model", "run_id").distinct().groupBy("model").agg(F.count(F.lit(1)).alias("runs"))
     tp, fn, tn, fp = (F.col(c) for c in ("tp", "fn", "tn", "fp"))
     from labelscore.functions.metrics import agreement, sensitivity, specificity
-    return totals.join(run_counts, "model").select(
+    return totals.select(
         "model", "runs", "cases", "tp", "fn", "tn", "fp",
         sensitivity(tp, fn).alias("sensitivity"), specificity(tn, fp).alias("specificity"),
         agreement(tp, fn, tn, fp).alias("agreement"),

@@ -39,7 +39,7 @@ def mention_polarity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _verdicts(spark: SparkSession, folder: str, current_only: bool, *carry: str):
+def _verdicts(spark: SparkSession, folder: str, current_only: bool, *carry: str, with_evidence: bool = False):
     vocab, aliases, pairs = _inputs(spark, folder)
     found = rules.analyse(pairs, vocab, aliases)
     keys = pairs.select("pair_id", "case_id", *carry)
@@ -49,7 +49,7 @@ def _verdicts(spark: SparkSession, folder: str, current_only: bool, *carry: str)
             F.max_by("pair_id", F.struct("received_at", "pair_id")).alias("pair_id")
         )
         keys = keys.join(current.select("pair_id"), "pair_id", "left_semi")
-    return rules.rule_verdicts(keys, rules.pair_flags(found), vocab), found, vocab
+    return rules.rule_verdicts(keys, rules.pair_flags(found, with_evidence), vocab, with_evidence), found, vocab
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +60,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Up to ten words of the generated report behind each FP and FN."""
-    verdicts, found, _ = _verdicts(spark, folder, False)
-    return rules.extract_evidence(verdicts, found)
+    verdicts, _, _ = _verdicts(spark, folder, False, with_evidence=True)
+    return rules.extract_evidence(verdicts)
 
 
 def misspelling_candidates(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,12 +98,12 @@ def test_verdicts_cover_every_pair_and_condition(spark, small):
         "pair_id long, case_id string, truth_text string, predicted_text string",
     )
     found = rules.analyse(pairs, vocab, aliases)
-    verdicts = rules.rule_verdicts(pairs.select("pair_id", "case_id"), rules.pair_flags(found), vocab)
+    verdicts = rules.rule_verdicts(pairs.select("pair_id", "case_id"), rules.pair_flags(found, with_evidence=True), vocab, with_evidence=True)
     rows = {(r["pair_id"], r["condition"]): r["outcome"] for r in verdicts.collect()}
     assert len(rows) == 2 * len(VOCAB)
     assert rows[(1, "pneumonia")] == "TP"
     assert rows[(1, "rtm")] == "TN"
     assert rows[(1, "bronchitis")] == "FP"
     assert all(v == "TN" for (p, _), v in rows.items() if p == 2)
-    ev = {(r["pair_id"], r["condition"]): r["evidence"] for r in rules.extract_evidence(verdicts, found).collect()}
+    ev = {(r["pair_id"], r["condition"]): r["evidence"] for r in rules.extract_evidence(verdicts).collect()}
     assert ev == {(1, "bronchitis"): "bronchitis"}
