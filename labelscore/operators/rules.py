@@ -41,7 +41,7 @@ def key_rows(vocab: DataFrame, aliases: DataFrame) -> list:
     not in the vocabulary is left out."""
     spark = vocab.sparkSession
     names = vocab.select(F.lit("condition").alias("kind"), "ordinal", "condition", F.col("condition").alias("phrase"))
-    alias_rows = aliases.alias("a").join(F.broadcast(vocab).alias("v"), F.col("a.condition") == F.col("v.condition")).select(
+    alias_rows = aliases.alias("a").join(F.broadcast(bounded(vocab, "vocabulary")).alias("v"), F.col("a.condition") == F.col("v.condition")).select(
         F.lit("condition").alias("kind"), F.col("v.ordinal"), F.col("v.condition"), F.col("a.alias").alias("phrase")
     )
     cue_rows = [(kind, None, None, c) for kind, cues in (("negated", T.NEGATION_CUES), ("hedged", T.HEDGE_CUES)) for c in cues]
