@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscore.operators import matrix, rules, upserts, vocabulary
+from labelscore.operators import matrix, rules, vocabulary
 from labelscore.plans.current import current_verdicts
 from labelscore.sources.tables import read_table
 
@@ -100,5 +100,3 @@ def rule_vs_model_disagreements(spark: SparkSession, folder: str) -> DataFrame:
         F.col("rule_outcome") != F.col("outcome")
     ).select("run_id", "case_id", "condition", "ordinal", "rule_outcome", F.col("outcome").alias("model_outcome"))
 
-
-__all__ = ["upserts"]
