@@ -51,6 +51,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "condition_cooccurrence": rules.condition_cooccurrence,
     "rule_matrix_by_species": rules.rule_matrix_by_species,
     "rule_vs_model_disagreements": rules.rule_vs_model_disagreements,
+    "rule_confusion_matrix": rules.rule_confusion_matrix,
+    "run_confusion_matrix": compare.run_confusion_matrix,
     "report_text_profile": quality.report_text_profile,
     "sheet_case_coverage": quality.sheet_case_coverage,
     "case_history": quality.case_history,

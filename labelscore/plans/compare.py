@@ -53,6 +53,20 @@ def reply_matrix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("month", "ordinal", "condition", "tp", "fn", "tn", "fp", "sensitivity", "specificity")
 
 
+def run_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts per scoring run and condition over each run's
+    current verdicts, so runs with other prompts or models can be compared
+    condition by condition.  Every run with verdicts gets a row for every
+    condition; fractions are 0 when undefined."""
+    verdicts = _verdict_sets(spark, folder).select("run_id", F.explode("verdicts").alias("v")).select(
+        "run_id", "v.ordinal", "v.outcome"
+    )
+    counts = matrix.confusion_counts(verdicts, _vocab(spark, folder), by=["run_id"])
+    return counts.select(
+        "run_id", "ordinal", "condition", "tp", "fn", "tn", "fp", "sensitivity", "specificity", "agreement"
+    )
+
+
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled metrics per model over its runs' current verdicts."""
     runs = read_table(spark, folder, "scoring_runs", "run_id", "model")

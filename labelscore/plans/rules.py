@@ -90,6 +90,13 @@ def rule_matrix_by_species(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("species", "ordinal", "condition", "tp", "fn", "tn", "fp", "sensitivity", "specificity")
 
 
+def rule_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule labeller's matrix over each case's current submission, in
+    the model-scoring layout, to read beside a model run's matrix."""
+    verdicts, _, vocab = _verdicts(spark, folder, True)
+    return matrix.model_layout(matrix.confusion_counts(verdicts, vocab))
+
+
 def rule_vs_model_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Case-condition pairs where the rule labeller and a run's current
     reply disagree."""

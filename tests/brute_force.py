@@ -311,9 +311,9 @@ def _matrix_counts(t: Tables, verdicts):
     return [(o, c, *_counts(per[o])) for o, c in t.vocab]
 
 
-def reply_confusion_matrix(t: Tables):
+def _model_layout(t: Tables, verdicts):
     out = set()
-    for o, c, tp, fn, tn, fp in _matrix_counts(t, [(v[4], v[5]) for v in reply_verdicts(t)]):
+    for o, c, tp, fn, tn, fp in _matrix_counts(t, verdicts):
         total = tp + fn + tn + fp
         agree = (tp + tn) / total if total else 0
         out.add((
@@ -324,6 +324,24 @@ def reply_confusion_matrix(t: Tables):
     return out
 
 
+def reply_confusion_matrix(t: Tables):
+    return _model_layout(t, [(v[4], v[5]) for v in reply_verdicts(t)])
+
+
+def run_confusion_matrix(t: Tables):
+    per_run = defaultdict(list)
+    for run, _, _, o, out, _ in upsert_verdicts(t):
+        per_run[run].append((o, out))
+    return {
+        (run, o, c, tp, fn, tn, fp, _frac(tp, tp + fn), _frac(tn, tn + fp), _frac(tp + tn, tp + fn + tn + fp))
+        for run, vs in per_run.items() for o, c, tp, fn, tn, fp in _matrix_counts(t, vs)
+    }
+
+
+def rule_confusion_matrix(t: Tables):
+    return _model_layout(t, [(v[2], v[6]) for v, _ in _current_rule_verdicts(t)])
+
+
 def manual_confusion_matrix(t: Tables):
     verdicts = _manual_rows(t, deduped_sheets(t))
     return {
@@ -549,6 +567,8 @@ STATEMENTS = {
     "upsert_verdicts": (upsert_verdicts, ["run_id", "case_id", "condition", "ordinal", "outcome", "reply_id"]),
     "per_case_matrix": (per_case_matrix, ["Case_ID", "ordinal", "condition", "tp", "fn", "tn", "fp", "total"]),
     "reply_confusion_matrix": (reply_confusion_matrix, ["ordinal", "condition", "tp_Positive", "fn_Positive", "tn_Positive", "fp_Positive", "Sensitivity", "Specificity", "Check", "Positive Ground Truth", "Negative Ground Truth", "Ground Truth Check", "Radiologist Agreement"]),
+    "run_confusion_matrix": (run_confusion_matrix, ["run_id", "ordinal", "condition", "tp", "fn", "tn", "fp", "sensitivity", "specificity", "agreement"]),
+    "rule_confusion_matrix": (rule_confusion_matrix, ["ordinal", "condition", "tp_Positive", "fn_Positive", "tn_Positive", "fp_Positive", "Sensitivity", "Specificity", "Check", "Positive Ground Truth", "Negative Ground Truth", "Ground Truth Check", "Radiologist Agreement"]),
     "manual_confusion_matrix": (manual_confusion_matrix, ["ordinal", "Condition", "tp_Positive", "fn_Positive", "tn_Positive", "fp_Positive", "Sensitivity", "Specificity", "Check", "Positive Ground Truth", "Negative Ground Truth", "Ground Truth Check", "Radiologist Agreement Rate"]),
     "micro_macro_totals": (micro_macro_totals, ["total_kind", "tp", "fn", "tn", "fp", "sensitivity", "specificity", "agreement"]),
     "case_history": (case_history, ["case_id", "submissions", "sheet_rows", "requests", "used_replies", "runs", "last_received_at"]),

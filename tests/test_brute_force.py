@@ -25,6 +25,8 @@ JOBS = {
     "per_case_matrix": replies.per_case_matrix,
     "reply_confusion_matrix": replies.reply_confusion_matrix,
     "manual_confusion_matrix": manual.manual_confusion_matrix,
+    "run_confusion_matrix": compare.run_confusion_matrix,
+    "rule_confusion_matrix": rules.rule_confusion_matrix,
     "micro_macro_totals": replies.micro_macro_totals,
     "case_history": quality.case_history,
     "model_comparison": compare.model_comparison,
