@@ -16,11 +16,21 @@ def _rows(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.select(*cols).collect()), key=repr)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    """The tables at sf0.01, and the small tables with nulls and repeats."""
+    for base in (data_dir, os.path.dirname(data_dir.rstrip("/"))):
+        path = os.path.join(base, request.param)
+        if os.path.isdir(path):
+            return path
+    pytest.skip(f"no {request.param} tables")
+
+
 @pytest.fixture(scope="module")
-def reply_files(spark, sf01, tmp_path_factory):
+def reply_files(spark, folder, tmp_path_factory):
     """The reply table split into several Parquet files."""
     parts = str(tmp_path_factory.mktemp("reply-files") / "parts")
-    read_table(spark, sf01, "model_replies").repartition(5, "reply_id").write.parquet(parts)
+    read_table(spark, folder, "model_replies").repartition(5, "reply_id").write.parquet(parts)
     return [os.path.join(parts, f) for f in sorted(os.listdir(parts)) if f.endswith(".parquet")]
 
 
@@ -53,42 +63,42 @@ def _paths(tmp_path, name):
     return S.StreamPaths(str(tmp_path / name / "out"), str(tmp_path / name / "chk"))
 
 
-def test_bronze_holds_each_reply_once(spark, sf01, reply_files, tmp_path):
+def test_bronze_holds_each_reply_once(spark, folder, reply_files, tmp_path):
     paths = _paths(tmp_path, "bronze")
     _drain_in_two_deliveries(spark, reply_files, tmp_path, lambda st: S.ingest_replies(st, paths))
     bronze = spark.read.parquet(paths.output)
-    table = read_table(spark, sf01, "model_replies")
+    table = read_table(spark, folder, "model_replies")
     expected = replies.parse_replies(table).select(*replies.REPLY_COLUMNS, F.col("used").alias("parsed_ok"))
     assert _rows(bronze, expected.columns) == _rows(expected, expected.columns)
 
 
-def test_quarantine_equals_batch_rejects(spark, sf01, reply_files, tmp_path):
-    vocab = vocabulary.vocabulary_table(read_table(spark, sf01, "finding_vocab"))
+def test_quarantine_equals_batch_rejects(spark, folder, reply_files, tmp_path):
+    vocab = vocabulary.vocabulary_table(read_table(spark, folder, "finding_vocab"))
     paths = _paths(tmp_path, "quarantine")
     _drain_in_two_deliveries(spark, reply_files, tmp_path, lambda st: S.quarantine_rejects(st, vocab, paths))
     cols = ["reply_id", "run_id", "case_id", "condition", "reason", "reply"]
-    expected = replies.reply_rejects(replies.parse_replies(read_table(spark, sf01, "model_replies")), vocab)
+    expected = replies.reply_rejects(replies.parse_replies(read_table(spark, folder, "model_replies")), vocab)
     assert _rows(spark.read.parquet(paths.output), cols) == _rows(expected, cols)
 
 
-def test_run_progress_equals_run_totals(spark, sf01, reply_files, tmp_path):
+def test_run_progress_equals_run_totals(spark, folder, reply_files, tmp_path):
     paths = _paths(tmp_path, "progress")
     _drain_in_two_deliveries(spark, reply_files, tmp_path, lambda st: S.track_run_progress(st, paths))
-    runs = read_table(spark, sf01, "scoring_runs")
+    runs = read_table(spark, folder, "scoring_runs")
     got = S.run_progress(spark, paths.output, runs)
-    table = read_table(spark, sf01, "model_replies")
+    table = read_table(spark, folder, "model_replies")
     expected = replies.count_run_totals(replies.run_case_totals(replies.parse_replies(table)), runs).join(
         table.select("run_id").distinct(), "run_id", "left_semi"
     )
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
 
 
-def test_daily_outcomes_equal_batch_counts(spark, sf01, reply_files, tmp_path):
-    vocab = vocabulary.vocabulary_table(read_table(spark, sf01, "finding_vocab"))
+def test_daily_outcomes_equal_batch_counts(spark, folder, reply_files, tmp_path):
+    vocab = vocabulary.vocabulary_table(read_table(spark, folder, "finding_vocab"))
     paths = _paths(tmp_path, "daily")
     _drain_in_two_deliveries(spark, reply_files, tmp_path, lambda st: S.track_daily_outcomes(st, vocab, paths))
     got = S.daily_outcomes(spark, paths.output)
-    v = replies.reply_verdicts(replies.parse_replies(read_table(spark, sf01, "model_replies")), vocab, "received_at")
+    v = replies.reply_verdicts(replies.parse_replies(read_table(spark, folder, "model_replies")), vocab, "received_at")
     expected = v.groupBy(F.to_date("received_at").alias("day"), "ordinal", "condition").agg(
         *[F.count_if(F.col("outcome") == o).alias(o.lower()) for o in ("TP", "FN", "TN", "FP")]
     )
