@@ -42,11 +42,11 @@ def test_job_matches_statement(spark, sf01, name):
     assert got == expected
 
 
-@pytest.mark.parametrize("name", ["clean_label_lists", "manual_verdicts", "unmatched_label_tokens", "top_unmatched_tokens"])
-def test_label_jobs_match_statement_on_odd_rows(spark, data_dir, name):
-    folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_statement_on_odd_rows(spark, data_dir, name):
+    folder = os.path.join(data_dir, "odd")
     if not os.path.isdir(folder):
-        folder = os.path.join(data_dir, "odd")
+        folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd-row tables")
     got, expected = same_rows(JOBS[name](spark, folder), folder, statements()[name])
