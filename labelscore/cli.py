@@ -33,6 +33,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "preview_matrix": replies.preview_matrix,
     "write_matrix": replies.write_matrix,
     "micro_macro_totals": replies.micro_macro_totals,
+    "body_system_matrix": replies.body_system_matrix,
     "per_case_matrix": replies.per_case_matrix,
     "reply_coverage": replies.reply_coverage,
     "reply_parse_quality": replies.reply_parse_quality,

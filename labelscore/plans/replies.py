@@ -64,6 +64,26 @@ def write_matrix(spark: SparkSession, folder: str, output: str | None = None, fm
     return read_matrix(spark, path, fmt)
 
 
+def body_system_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Reply-matrix counts pooled per body system of the vocabulary, with
+    sensitivity, specificity and agreement as fractions (0 when undefined),
+    to see which organ systems a model judges best.  The per-condition
+    counts (one row per condition) meet the size-checked vocabulary."""
+    from labelscore.functions.metrics import agreement, sensitivity, specificity
+
+    systems = vocabulary.bounded(read_table(spark, folder, "finding_vocab", "ordinal", "body_system"), "finding_vocab")
+    counts = reply_counts(spark, folder).join(F.broadcast(systems), "ordinal")
+    pooled = counts.groupBy("body_system").agg(
+        F.count(F.lit(1)).alias("conditions"), *[F.sum(c).cast("bigint").alias(c) for c in ("tp", "fn", "tn", "fp")]
+    )
+    tp, fn, tn, fp = (F.col(c) for c in ("tp", "fn", "tn", "fp"))
+    return pooled.select(
+        "body_system", "conditions", "tp", "fn", "tn", "fp",
+        sensitivity(tp, fn).alias("sensitivity"), specificity(tn, fp).alias("specificity"),
+        agreement(tp, fn, tn, fp).alias("agreement"),
+    )
+
+
 def micro_macro_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled and averaged totals of the reply matrix."""
     return matrix.micro_macro_totals(reply_counts(spark, folder))

@@ -351,6 +351,19 @@ def manual_confusion_matrix(t: Tables):
     }
 
 
+def body_system_matrix(t: Tables):
+    system = {r["ordinal"]: r["body_system"] for r in t.get("finding_vocab")}
+    acc = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for o, c, tp, fn, tn, fp in _matrix_counts(t, [(v[4], v[5]) for v in reply_verdicts(t)]):
+        a = acc[system[o]]
+        for i, n in enumerate((1, tp, fn, tn, fp)):
+            a[i] += n
+    return {
+        (s, n, tp, fn, tn, fp, _frac(tp, tp + fn), _frac(tn, tn + fp), _frac(tp + tn, tp + fn + tn + fp))
+        for s, (n, tp, fn, tn, fp) in acc.items()
+    }
+
+
 def case_history(t: Tables):
     acc = defaultdict(lambda: [0, 0, 0, 0, set(), None])
 
@@ -570,6 +583,7 @@ STATEMENTS = {
     "run_confusion_matrix": (run_confusion_matrix, ["run_id", "ordinal", "condition", "tp", "fn", "tn", "fp", "sensitivity", "specificity", "agreement"]),
     "rule_confusion_matrix": (rule_confusion_matrix, ["ordinal", "condition", "tp_Positive", "fn_Positive", "tn_Positive", "fp_Positive", "Sensitivity", "Specificity", "Check", "Positive Ground Truth", "Negative Ground Truth", "Ground Truth Check", "Radiologist Agreement"]),
     "manual_confusion_matrix": (manual_confusion_matrix, ["ordinal", "Condition", "tp_Positive", "fn_Positive", "tn_Positive", "fp_Positive", "Sensitivity", "Specificity", "Check", "Positive Ground Truth", "Negative Ground Truth", "Ground Truth Check", "Radiologist Agreement Rate"]),
+    "body_system_matrix": (body_system_matrix, ["body_system", "conditions", "tp", "fn", "tn", "fp", "sensitivity", "specificity", "agreement"]),
     "micro_macro_totals": (micro_macro_totals, ["total_kind", "tp", "fn", "tn", "fp", "sensitivity", "specificity", "agreement"]),
     "case_history": (case_history, ["case_id", "submissions", "sheet_rows", "requests", "used_replies", "runs", "last_received_at"]),
     "model_comparison": (model_comparison, ["model", "runs", "cases", "tp", "fn", "tn", "fp", "sensitivity", "specificity", "agreement"]),

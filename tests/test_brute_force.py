@@ -28,6 +28,7 @@ JOBS = {
     "run_confusion_matrix": compare.run_confusion_matrix,
     "rule_confusion_matrix": rules.rule_confusion_matrix,
     "micro_macro_totals": replies.micro_macro_totals,
+    "body_system_matrix": replies.body_system_matrix,
     "case_history": quality.case_history,
     "model_comparison": compare.model_comparison,
     "reply_matrix_by_month": compare.reply_matrix_by_month,
