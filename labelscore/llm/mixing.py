@@ -7,8 +7,8 @@ and the lowest ranks are taken until the source's words are reached.
 
 Ranks are never sorted as a whole.  A histogram of words by rank finds the
 narrow band where a source's sample ends, and only that band is looked at row
-by row, so a source with a third of all documents costs no single task.  One more
-document, the one whose size fits best, closes the gap that remains.
+by row, so a source with a third of all documents costs no single task.  After the
+first document that no longer fits, the next ``FILLERS`` ranks are tried in turn.
 Draws come from a hash of the row, so a rerun takes the same documents.
 """
 
@@ -23,6 +23,7 @@ from labelscore.llm.rows import stored, text_or_empty
 
 WORDS = r"[^\x20\x09-\x0D]+"
 BANDS = 4096
+FILLERS = 64
 
 
 def word_count(column: str = "text") -> Column:
@@ -66,7 +67,7 @@ def rank(share: Column) -> Column:
 def sample_limits(sized: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
     """Per source: ``source_size``, ``target``, certain ``whole`` copies, the
     inclusion ``share`` of one more, the highest ``last`` rank that gets it, and
-    the rank of one ``closing`` document that gets it as well.
+    the ``closing`` ranks that get it as well.
 
     ``sized`` has ``source``, ``size`` and ``draw``."""
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -86,18 +87,26 @@ def sample_limits(sized: DataFrame, weights: Sequence[float], most: float) -> Da
     last = ends.join(fitting, ends.of.eqNullSafe(fitting.source), "left").select(
         "of", F.coalesce("rank", F.col("end") / BANDS - 1e-12).alias("last"), (F.col("missing") - F.coalesce("taken", F.lit(0))).alias("gap"))
     last = stored(last, "mix-last")
-    # and the one document that closes what is left best, if it brings the words nearer
+    # the next ranks fill what is left, passing over documents that no longer fit
     rest = ranked.join(last, F.col("source").eqNullSafe(F.col("of"))).filter("rank > last")
-    off = F.abs(F.col("gap") - F.col("size"))
-    closing = rest.filter(off < F.col("gap")).groupBy("source").agg(F.min_by("rank", F.struct(off, "rank")).alias("closing"))
-    limits = targets.join(last, targets.source.eqNullSafe(last.of), "left").join(closing.withColumnRenamed("source", "closed"), F.col("source").eqNullSafe(F.col("closed")), "left")
-    return limits.select("source", "source_size", "target", "whole", "share", F.coalesce("last", F.lit(-1.0)).alias("last"), F.coalesce("closing", F.lit(-1.0)).alias("closing"))
+    order = F.row_number().over(Window.partitionBy("source").orderBy("rank", "size"))
+    after = rest.withColumn("nth", order).filter(F.col("nth") <= FILLERS).groupBy("source").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("next"), F.first("gap").alias("gap"))
+
+    def fill(state, row):
+        taken = F.struct((state.gap - row["size"]).alias("gap"), F.array_append(state.ranks, row["rank"]).alias("ranks"))
+        return F.when(row["size"] <= state.gap, taken).otherwise(state)
+
+    start = F.struct(F.col("gap"), F.array().cast("array<double>").alias("ranks"))
+    closing = after.select(F.col("source").alias("closed"), F.aggregate("next", start, fill)["ranks"].alias("closing"))
+    limits = targets.join(last, targets.source.eqNullSafe(last.of), "left").join(closing, F.col("source").eqNullSafe(F.col("closed")), "left")
+    return limits.select("source", "source_size", "target", "whole", "share", F.coalesce("last", F.lit(-1.0)).alias("last"), F.coalesce("closing", F.array().cast("array<double>")).alias("closing"))
 
 
 def copies() -> Column:
     """How often the mix takes a row joined to its source's limits."""
     own = rank(F.col("share"))
-    return (F.col("whole") + ((own <= F.col("last")) | (own == F.col("closing"))).cast("long")).cast("long")
+    return (F.col("whole") + ((own <= F.col("last")) | F.array_contains("closing", own)).cast("long")).cast("long")
 
 
 def measured(docs: DataFrame, seed: int = 17) -> DataFrame:
