@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscore.llm import fingerprints, mixing, packing, token_files, url_rules
+from labelscore.llm import fingerprints, language, mixing, packing, quality, token_files, url_rules
 from labelscore.sources.tables import read_table
 from labelscore.storage import scratch_path
 
@@ -61,3 +61,31 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host, path, rule and verdict."""
     return url_rules.judge_pages(read_table(spark, folder, "pages", "page_id", "url", "html"), SITE_RULES)
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from the two thirds of documents that
+    are not held out."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang").withColumn("held_out", held_out())
+    pieces = language.vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    model = language.train(docs.filter(~F.col("held_out")), pieces)
+    found = language.identify(docs, pieces, model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def held_out() -> Column:
+    """A third of all documents, by their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def trusted_documents(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that people labelled as good and not toxic."""
+    labels = read_table(spark, folder, "labels", "doc_id", "quality", "toxic")
+    return docs.join(labels.filter("quality = 1 and toxic = 0").select("doc_id"), "doc_id", "left_semi")
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity, its language's limit and whether it is kept."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
+    judged = quality.judge(docs, trusted_documents(spark, folder, docs))
+    return judged.select("row.doc_id", "row.lang", "perplexity", "limit", "kept")
