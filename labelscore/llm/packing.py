@@ -57,7 +57,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
     spark = docs.sparkSession
     ids = stored(tokenized(spread(docs), tokenizer_path, end_id), "tokenized")
     begin = F.col("base") + F.col("before")
-    placed = ids.join(partition_starts(spark, ids, "part", "n_tokens"), "part").withColumn("begin", begin)
+    placed = ids.join(F.broadcast(partition_starts(spark, ids, "part", "n_tokens")), "part").withColumn("begin", begin)
     last = F.col("begin") + F.col("n_tokens") - 1
     size = F.lit(window).cast("long")
 

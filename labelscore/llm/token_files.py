@@ -84,4 +84,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema(SEGMENTS).parquet(path)
     docs = files.mapInArrow(decode, DOCUMENTS)
     starts = partition_starts(spark, files, "part", "n_ids")
-    return docs.join(starts, "part").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "token_ids")
+    return docs.join(F.broadcast(starts), "part").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "token_ids")
