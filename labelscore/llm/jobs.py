@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscore.llm import fingerprints, language, mixing, packing, quality, token_files, url_rules
+from labelscore.llm import fingerprints, language, mixing, packing, quality, token_files, url_rules, vectors
 from labelscore.sources.tables import read_table
 from labelscore.storage import scratch_path
 
@@ -89,3 +89,8 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
     judged = quality.judge(docs, trusted_documents(spark, folder, docs))
     return judged.select("row.doc_id", "row.lang", "perplexity", "limit", "kept")
+
+
+def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95 or more, and its component."""
+    return vectors.near_duplicates(read_table(spark, folder, "embeddings", "vec_id", "embedding"))
