@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscore.llm import fingerprints, language, mixing, packing, quality, token_files, url_rules, vectors
+from labelscore.llm import fingerprints, jaccard, language, mixing, packing, quality, token_files, url_rules, vectors
 from labelscore.sources.tables import read_table
 from labelscore.storage import scratch_path
 
@@ -94,3 +94,8 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links at a cosine of 0.95 or more, and its component."""
     return vectors.near_duplicates(read_table(spark, folder, "embeddings", "vec_id", "embedding"))
+
+
+def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates: five-word shingles, 80 of 100 in common."""
+    return jaccard.near_duplicate_classes(read_table(spark, folder, "documents", "doc_id", "text"), percent=80)
