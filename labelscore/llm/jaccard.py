@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelscore.llm.components import connected_components
@@ -210,3 +210,15 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     labelled = stored(measured.join(classes, "node", "left").select("doc_id", "n_shingles", label.alias("label")), "document-classes")
     least = stored(labelled.filter("label is not null").groupBy("label").agg(F.min("doc_id").alias("least")), "class-ids")
     return labelled.join(least, "label", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` without near duplicates: of each class, the smallest ``doc_id``
+    stays.  Of rows that share an id, the one with the smallest text stays; rows
+    with a null id all stay."""
+    classes = near_duplicate_classes(docs, percent)
+    gone = stored(classes.filter("doc_id <> component_id").select(F.col("doc_id").alias("of")).distinct(), "near-duplicates")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.col("text").alias("body"))
+    left = rows.join(gone, F.col("id") == F.col("of"), "left_anti")
+    nth = F.row_number().over(Window.partitionBy("id").orderBy("body"))
+    return left.withColumn("nth", nth).filter("nth = 1 or id is null").select("row.*")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscore.llm import fingerprints, jaccard, language, mixing, packing, quality, token_files, url_rules, vectors
+from labelscore.llm import fingerprints, jaccard, language, mixing, packing, quality, repeats, token_files, url_rules, vectors
 from labelscore.sources.tables import read_table
 from labelscore.storage import scratch_path
 
@@ -99,3 +99,9 @@ def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates: five-word shingles, 80 of 100 in common."""
     return jaccard.near_duplicate_classes(read_table(spark, folder, "documents", "doc_id", "text"), percent=80)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that smaller ids have."""
+    cleaned = repeats.remove_repeats(read_table(spark, folder, "documents", "doc_id", "text"))
+    return cleaned.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
