@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,9 @@ LENGTH, K = 50, 20
 #: Bytes of fragments that are sorted as one shard.
 SHARD = 1 << 21
 BYTES = mixed(np.arange(1, 257).astype(np.uint64))
-POSTING = np.dtype([("anchor", "<u4"), ("row", "<i8"), ("known", "?")])
+POSTING = np.dtype([("anchor", "<u4"), ("row", "<i8")])
 FRAGMENT = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("row", "<i8"), ("start", "<u4"), ("strings", "<u2")])
-SPAN = np.dtype([("start", "<u4"), ("strings", "<u2")])
+SPAN = np.dtype([("row", "<i8"), ("start", "<u4"), ("strings", "<u2")])
 
 
 def _runs(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,20 +40,28 @@ def _runs(values: np.ndarray, width: int) -> np.ndarray:
     while width:
         if width & 1:
             part = powers[done:]
-            out = part if out is None else mixed(out[: len(part)] * ODD + part)
+            out = part if out is None else _joined(out[: len(part)], part)
             done += have
         width >>= 1
         if width:
-            powers = mixed(powers[: len(powers) - have] * ODD + powers[have:])
+            powers = _joined(powers[: len(powers) - have], powers[have:])
             have *= 2
     return out
 
 
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    out = a * ODD
+    out += b
+    out ^= out >> np.uint64(29)
+    return out
+
+
 def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fragments of a text's bytes: anchor, first string's start, number of strings."""
     if len(raw) < LENGTH:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    least = _runs(BYTES[raw], K)
+    least = _runs(BYTES[raw], K) * ODD
+    least ^= least >> np.uint64(32)
     width, have = LENGTH - K + 1, 1
     n = len(least) - width + 1
     while 2 * have <= width:
@@ -68,6 +77,33 @@ def _split(rows: np.ndarray, part: np.ndarray, parts: int) -> list[np.ndarray]:
     return np.split(rows[order], np.cumsum(np.bincount(part, minlength=parts))[:-1])
 
 
+def _by_row(records: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Records on their way to the task that gathers their rows."""
+    pieces = _split(records, (records["row"].astype(np.uint64) % np.uint64(parts)).astype(np.int64), parts)
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), pa.array([p.tobytes() for p in pieces], pa.binary())], ["part", "records"])
+
+
+def gathered(dealt: DataFrame, kind: np.dtype, parts: int, name: str) -> DataFrame:
+    """One line per ``row`` with all its records, less the row's number."""
+    fields = [f for f in kind.names if f != "row"]
+    rest = np.dtype([(f, kind[f]) for f in fields])
+
+    def gather(batches):
+        held = [np.frombuffer(x.as_buffer(), kind) for rows in batches for x in rows.column("records")]
+        found = np.concatenate(held) if held else np.zeros(0, kind)
+        found = found[np.argsort(found["row"], kind="stable")]
+        nodes, first = np.unique(found["row"], return_index=True)
+        out = np.empty(len(found), rest)
+        for f in fields:
+            out[f] = found[f]
+        ends = np.append(first, len(found)).tolist()
+        for at in range(0, len(nodes), 10_000):
+            some = range(at, min(at + 10_000, len(nodes)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[at : at + 10_000]), pa.array([out[ends[i] : ends[i + 1]].tobytes() for i in some], pa.binary())], ["row", name])
+
+    return dealt.repartitionById(parts, F.col("part")).mapInArrow(gather, f"row long, {name} binary")
+
+
 def shared_anchors(docs: DataFrame, parts: int) -> DataFrame:
     """``(row, anchors)``: those of each row's anchors that other rows have too."""
 
@@ -81,31 +117,23 @@ def shared_anchors(docs: DataFrame, parts: int) -> DataFrame:
                 out["anchor"], out["row"] = full >> np.uint64(32), np.repeat(some.column("row").to_numpy(), list(map(len, found)))
                 # what several rows of this task have needs no answer, and only one posting
                 _, first, group, times = np.unique(full, return_index=True, return_inverse=True, return_counts=True)
-                known = out[times[group] > 1]
-                known["known"] = True
-                part = np.concatenate([full[first] % np.uint64(parts), known["row"].astype(np.uint64) % np.uint64(parts)]).astype(np.int64)
-                pieces = _split(np.concatenate([out[first], known]), part, parts)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), pa.array([p.tobytes() for p in pieces], pa.binary())], ["part", "postings"])
+                asked = _split(out[first], (full[first] % np.uint64(parts)).astype(np.int64), parts)
+                known = _by_row(out[times[group] > 1], parts)
+                yield pa.RecordBatch.from_arrays([known.column("part"), pa.array([p.tobytes() for p in asked], pa.binary()), known.column("records")], ["part", "postings", "records"])
 
     def answer(batches):
-        held = [np.frombuffer(x.as_buffer(), POSTING) for rows in batches for x in rows.column("postings")]
-        if not held:
-            return
-        rows = np.concatenate(held)
-        asked = rows[~rows["known"]]
-        asked = asked[np.argsort(asked["anchor"], kind="stable")]
-        same = asked["anchor"][1:] == asked["anchor"][:-1]
-        several = np.append(same, False) | np.append(False, same)
-        found = np.concatenate([rows[rows["known"]], asked[several[: len(asked)]]])
-        found = found[np.argsort(found["row"], kind="stable")]
-        nodes, first = np.unique(found["row"], return_index=True)
-        for some in np.array_split(np.arange(len(nodes)), max(1, len(nodes) // 10_000)):
-            if len(some):
-                ends = np.append(first, len(found))[some[0] : some[-1] + 2]
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array([found["anchor"][a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["row", "anchors"])
+        held = []
+        for rows in batches:
+            held += [np.frombuffer(x.as_buffer(), POSTING) for x in rows.column("postings")]
+            yield rows.select(["part", "records"])
+        if held:
+            asked = np.concatenate(held)
+            asked = asked[np.argsort(asked["anchor"], kind="stable")]
+            same = asked["anchor"][1:] == asked["anchor"][:-1]
+            yield _by_row(asked[np.append(same, False) | np.append(False, same)], parts)
 
-    dealt = docs.select("row", "text").mapInArrow(deal, "part int, postings binary").repartitionById(parts, F.col("part"))
-    return dealt.mapInArrow(answer, "row long, anchors binary")
+    dealt = docs.select("row", "text").mapInArrow(deal, "part int, postings binary, records binary").repartitionById(parts, F.col("part"))
+    return gathered(dealt.mapInArrow(answer, "part int, records binary"), POSTING, parts, "anchors")
 
 
 def _fragments(texts, rows, docs, wanted):
@@ -114,7 +142,7 @@ def _fragments(texts, rows, docs, wanted):
     for text, row, doc, raw_anchors in zip(texts, rows, docs, wanted):
         raw = np.frombuffer(text.encode(), np.uint8)
         anchor, start, strings = anchors(raw)
-        asked = np.unique(np.concatenate([np.frombuffer(a, "<u4") for a in raw_anchors]))
+        asked = np.unique(np.frombuffer(raw_anchors, "<u4"))
         some = np.isin((anchor >> np.uint64(32)).astype(np.uint32), asked)
         head = np.zeros(int(some.sum()), FRAGMENT)
         head["anchor"], head["start"], head["strings"], head["doc"], head["row"] = anchor[some], start[some], strings[some], doc, row
@@ -160,11 +188,12 @@ def smallest_documents(heads: np.ndarray, body: np.ndarray, at: np.ndarray) -> n
     classes = merged_classes([Transform(t, LENGTH) for t in texts], LENGTH)
     own = np.concatenate([c[o] for c, o in zip(classes, owners)])
     least = np.full(int(own.max(initial=0)) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, own, np.repeat(heads["doc"], heads["strings"]))
-    return least[own]
+    docs = np.repeat(heads["doc"], heads["strings"])
+    np.minimum.at(least, own, docs)
+    return np.where(own > 0, least[own], docs)
 
 
-def repeated_spans(docs: DataFrame, wanted: DataFrame, parts: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, parts: int) -> DataFrame:
     """``(row, spans)``: starts and lengths of runs of strings that a document
     with a smaller id has."""
 
@@ -172,7 +201,9 @@ def repeated_spans(docs: DataFrame, wanted: DataFrame, parts: int) -> DataFrame:
         for rows in batches:
             for at in range(0, len(rows), 500):
                 some = rows.slice(at, 500)
-                heads, body = _fragments(*(some.column(c).to_pylist() for c in ("text", "row", "doc_id", "anchors")))
+                texts = [t or "" for t in pc.struct_field(some.column("whole"), "text").to_pylist()]
+                ids = pc.struct_field(some.column("whole"), "doc_id").to_pylist()
+                heads, body = _fragments(texts, some.column("row").to_pylist(), ids, some.column("anchors").to_pylist())
                 if not len(heads):
                     continue
                 least, group, begin = _distinct(heads, body)
@@ -182,43 +213,32 @@ def repeated_spans(docs: DataFrame, wanted: DataFrame, parts: int) -> DataFrame:
                 keep = keep[np.argsort(heads["anchor"][keep], kind="stable")]
                 part = (heads["anchor"][keep] % np.uint64(parts)).astype(np.int64)
                 ids = _split(keep, part, parts)
-                done = _split(later, (later["row"].astype(np.uint64) % np.uint64(parts)).astype(np.int64), parts)
+                done = _by_row(_spans(later), parts)
                 packed = [body[_places(begin[i], heads["strings"][i] + LENGTH - 1)].tobytes() for i in ids]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(parts, dtype=np.int32)), pa.array([heads[i].tobytes() for i in ids], pa.binary()),
                     pa.array([pa.compress(p, "zstd", asbytes=True) for p in packed], pa.binary()), pa.array(list(map(len, packed)), pa.int64()),
-                    pa.array([d.tobytes() for d in done], pa.binary())], ["part", "heads", "body", "size", "done"])
+                    done.column("records")], ["part", "heads", "body", "size", "records"])
 
     def meet(batches):
-        heads, bodies, done = [], [], []
+        heads, bodies = [], []
         for rows in batches:
-            for head, body, size, later in zip(*(rows.column(c) for c in ("heads", "body", "size", "done"))):
+            for head, body, size in zip(*(rows.column(c) for c in ("heads", "body", "size"))):
                 heads.append(np.frombuffer(head.as_buffer(), FRAGMENT))
                 bodies.append(np.frombuffer(pa.decompress(body.as_buffer(), size.as_py(), "zstd"), np.uint8))
-                done.append(np.frombuffer(later.as_buffer(), FRAGMENT))
-        if not heads:
-            return
-        heads, body, done = map(np.concatenate, (heads, bodies, done))
-        out = [done[["row", "start", "strings"]]]
-        if len(heads):
-            out.append(_looked_up(heads, body))
-        found = np.concatenate(out)
-        found = found[np.argsort(found["row"], kind="stable")]
-        nodes, first = np.unique(found["row"], return_index=True)
-        ends = np.append(first, len(found))
-        for some in np.array_split(np.arange(len(nodes)), max(1, len(nodes) // 5000)):
-            if len(some):
-                spans = [found[ends[i] : ends[i + 1]] for i in some]
-                packed = []
-                for s in spans:
-                    span = np.empty(len(s), SPAN)
-                    span["start"], span["strings"] = s["start"], s["strings"]
-                    packed.append(span.tobytes())
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array(packed, pa.binary())], ["row", "spans"])
-
-    joined = docs.join(wanted, "row").select("row", "doc_id", "text", "anchors")
-    dealt = joined.mapInArrow(deal, "part int, heads binary, body binary, size long, done binary").repartitionById(parts, F.col("part"))
-    return dealt.mapInArrow(meet, "row long, spans binary")
+            yield rows.select(["part", "records"])
+        if sum(map(len, heads)):
+            yield _by_row(_looked_up(np.concatenate(heads), np.concatenate(bodies)), parts)
+
+    dealt = docs.mapInArrow(deal, "part int, heads binary, body binary, size long, records binary").repartitionById(parts, F.col("part"))
+    return gathered(dealt.mapInArrow(meet, "part int, records binary"), SPAN, parts, "spans")
+
+
+def _spans(heads: np.ndarray) -> np.ndarray:
+    out = np.empty(len(heads), SPAN)
+    for field in SPAN.names:
+        out[field] = heads[field]
+    return out
 
 
 def _looked_up(heads: np.ndarray, body: np.ndarray) -> np.ndarray:
@@ -239,7 +259,7 @@ def _looked_up(heads: np.ndarray, body: np.ndarray) -> np.ndarray:
     offset = _places(np.zeros(len(heads), np.int64), heads["strings"])
     edge = np.flatnonzero(hit & ~(np.append(False, hit[:-1]) & np.append(False, owner[1:] == owner[:-1])))
     close = np.flatnonzero(hit & ~(np.append(hit[1:], False) & np.append(owner[1:] == owner[:-1], False)))
-    out = np.zeros(len(edge), [("row", "<i8"), ("start", "<u4"), ("strings", "<u2")])
+    out = np.empty(len(edge), SPAN)
     out["row"], out["start"], out["strings"] = heads["row"][owner[edge]], heads["start"][owner[edge]] + offset[edge], close - edge + 1
     return out
 
@@ -258,19 +278,23 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     spark = docs.sparkSession
     ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = spread(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
-    rows = rows.filter("doc_id is not null").withColumn("row", F.xxhash64("doc_id", "text"))
-    wanted = stored(shared_anchors(rows, parts).groupBy("row").agg(F.collect_list("anchors").alias("anchors")), "shared-anchors")
-    spans = repeated_spans(rows, wanted, parts).groupBy("row").agg(F.collect_list("spans").alias("spans")).withColumnRenamed("row", "of")
+    key = F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
+    rows = spread(docs.select("doc_id", text_or_empty().alias("text"), key.alias("row")).filter("doc_id is not null"))
+    wanted = stored(shared_anchors(rows, parts), "shared-anchors").withColumnRenamed("row", "of")
+    # both joins read one shuffle of the documents
+    whole = docs.select(F.struct("*").alias("whole"), key.alias("row"))
+    spans = repeated_spans(whole.join(wanted, F.col("row") == F.col("of")).select("whole", "row", "anchors"), 3 * parts).withColumnRenamed("row", "of")
+
+    rest = np.dtype([(f, SPAN[f]) for f in ("start", "strings")])
 
     def cut(batches):
         for rows in batches:
             out = []
-            for text, spans in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist()):
-                raw = np.frombuffer(text.encode(), np.uint8)
+            for text, spans in zip(pc.struct_field(rows.column("whole"), "text").to_pylist(), rows.column("spans").to_pylist()):
+                raw = np.frombuffer((text or "").encode(), np.uint8)
                 change = np.zeros(len(raw) + 1, np.int64)
-                for s in spans or ():
-                    span = np.frombuffer(s, SPAN)
+                if spans:
+                    span = np.frombuffer(spans, rest)
                     np.add.at(change, span["start"].astype(np.int64), 1)
                     np.add.at(change, span["start"].astype(np.int64) + span["strings"] + LENGTH - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
@@ -280,6 +304,5 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
             columns = list(zip(*out)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([rows.column("whole"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    whole = docs.select(F.struct("*").alias("whole"), text_or_empty().alias("text"), F.xxhash64(F.col("doc_id").cast("long"), text_or_empty()).alias("key"))
-    joined = whole.join(spans, F.col("key") == F.col("of"), "left").select("whole", "text", F.when(F.col("whole.doc_id").isNotNull(), F.col("spans")).alias("spans"))
+    joined = whole.join(spans, F.col("row") == F.col("of"), "left").select("whole", "spans")
     return joined.mapInArrow(cut, f"row {whole.schema['whole'].dataType.simpleString()}, {CLEANED}")
