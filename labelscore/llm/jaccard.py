@@ -2,8 +2,8 @@
 
 The distance (one less the Jaccard index) is a metric.  First, documents are
 dealt into regions: each goes to the regions of its rarest shingles, as many
-as it takes for any two documents within the limit to meet.  In a region, one
-document is the pivot, and all others are measured against it.  Those within
+as it takes for any two documents within the limit to meet.  In a region, the
+most central document is the pivot, and all others are measured against it.  Those within
 the limit are in the pivot's class.  Of the rest, two documents can only be
 within the limit if their distances to the pivot differ by no more than that
 (triangle inequality), so each is measured only against such documents of
@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from labelscore.llm.components import connected_components
 from labelscore.llm.rows import stored
-from labelscore.llm.shingles import mixed, set_id, shingles
+from labelscore.llm.shingles import set_id, shingles
 from labelscore.storage import ship_package, spread
 
 CELLS = 1 << 20
+#: Two documents within the limit have as many of their rarest shingles in common.
+SHARED = 3
 #: Most documents that one task measures against a pivot at a stretch.
 GROUP = 256
 
@@ -57,40 +59,42 @@ def summed_counts(measured: DataFrame) -> np.ndarray:
         for rows in batches:
             for row in rows.column("counts"):
                 total += np.frombuffer(row.as_buffer(), np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["counts"])
 
-    tasks = measured.filter("counts is not null").select("counts").repartition(8)
-    return sum(np.frombuffer(r[0], np.uint64) for r in tasks.mapInArrow(add, "counts binary").collect())
+    tasks = measured.filter("counts is not null").select("counts").repartition(2)
+    return sum(np.frombuffer(r[0], np.float32) for r in tasks.mapInArrow(add, "counts binary").toLocalIterator())
 
 
 def regions(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """``(region, pivot, node, size_class)`` of all regions with two sets or more.
+    """``(pivot, node)``: the sets of all regions with two or more, by their pivot.
 
-    Regions with the same members are one.  Size classes of two sets within the
-    limit differ by one at most."""
+    Where two sets are alone in their regions, they must meet in ``SHARED`` of them."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(counts)
-    posting = np.dtype([("key", "<u4"), ("node", "<i8"), ("size", "u1")])
+    posting = np.dtype([("key", "<u4"), ("node", "<i8"), ("rare", "<u2")])
 
     def deal(batches):
         for rows in batches:
             for at in range(0, len(rows), 2000):
-                keys, nodes, sizes = [], [], []
+                keys, nodes, rare = [], [], []
                 for text in rows.column("text").slice(at, 2000).to_pylist():
                     found = shingles(text)
-                    if len(found):
-                        first = len(found) + -percent * len(found) // 100 + 1
-                        rarest = np.lexsort((found, shared.value[found % CELLS]))[:first]
+                    least = -(-percent * len(found) // 100)
+                    if least >= SHARED:  # smaller sets are only within the limit of equal ones
+                        first = len(found) - least + SHARED
+                        times = shared.value[found % CELLS]
+                        rarest = np.lexsort((found, times))[:first]
+                        # a document whose rarest shingles are common is the centre of its copies
+                        rare.append(int(60_000 / (1 + np.log1p(times[rarest]).mean())))
                         keys.append(found[rarest])
                         nodes.append(set_id(found))
-                        sizes.append(int(np.log(len(found)) / np.log(100 / percent)))
                 if not keys:
                     continue
                 lengths = list(map(len, keys))
                 key = np.concatenate(keys)
                 out = np.empty(len(key), posting)
-                out["key"], out["node"], out["size"] = key >> np.uint64(32), np.repeat(nodes, lengths), np.repeat(sizes, lengths)
+                out["key"], out["node"], out["rare"] = key >> np.uint64(32), np.repeat(nodes, lengths), np.repeat(rare, lengths)
                 part = (key % np.uint64(parts)).astype(np.int32)
                 order = np.argsort(part, kind="stable")
                 ends = np.cumsum(np.bincount(part, minlength=parts))
@@ -103,85 +107,73 @@ def regions(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
             return
         rows = np.concatenate(held)
         del held
-        rows = rows[np.lexsort((rows["node"], rows["key"]))]
+        rows = rows[np.lexsort((rows["node"], rows["rare"], rows["key"]))]
         new = np.append(True, (rows["key"][1:] != rows["key"][:-1]) | (rows["node"][1:] != rows["node"][:-1]))
         rows = rows[new]
         first = np.flatnonzero(np.append(True, rows["key"][1:] != rows["key"][:-1]))
         size = np.diff(np.append(first, len(rows)))
-        sign = mixed(np.add.reduceat(mixed(rows["node"].astype(np.uint64)), first))
-        several = np.flatnonzero(size > 1)
-        _, one = np.unique(sign[several], return_index=True)
-        chosen = several[one]
-        for some in np.array_split(chosen, max(1, int(size[chosen].sum()) // 100_000)):
-            n = size[some]
-            at = np.repeat(first[some] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(sign[some].astype(np.int64), n)), pa.array(np.repeat(rows["node"][first[some]], n)), pa.array(rows["node"][at]), pa.array(rows["size"][at].astype(np.int32))],
-                ["region", "pivot", "node", "size_class"])
+        pivot, size = np.repeat(rows["node"][first], size), np.repeat(size, size)
+        pairs = pd.DataFrame({"pivot": pivot, "node": rows["node"], "times": np.where(size == 2, 1, SHARED)})
+        yield pa.RecordBatch.from_pandas(pairs[pivot != rows["node"]].groupby(["pivot", "node"], as_index=False).sum(), preserve_index=False)
 
     dealt = docs.select("text").mapInArrow(deal, "part int, postings binary").repartitionById(parts, F.col("part"))
-    return dealt.mapInArrow(meet, "region long, pivot long, node long, size_class int").distinct()
+    met = dealt.mapInArrow(meet, "pivot long, node long, times long")
+    return met.groupBy("pivot", "node").agg(F.sum("times").alias("times")).filter(F.col("times") >= SHARED).drop("times")
 
 
-def shingle_sets(docs: DataFrame, measured: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(node, shingles)`` for the given nodes, each from one of its documents."""
-
-    def build(batches):
-        for rows in batches:
-            for at in range(0, len(rows), 500):
-                some = rows.slice(at, 500)
-                sets = [shingles(t) for t in some.column("text").to_pylist()]
-                fits = pa.array([len(s) > 0 and set_id(s) == n for s, n in zip(sets, some.column("node").to_pylist())])
-                yield pa.RecordBatch.from_arrays([some.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"]).filter(fits)
-
+def region_texts(docs: DataFrame, measured: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node, text)``: for each of the given nodes, one of its documents."""
     one = measured.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    return docs.join(one, "doc_id").select("node", "text").mapInArrow(build, "node long, shingles binary").dropDuplicates(["node"])
+    return docs.join(one, "doc_id").select("node", "text")
 
 
-def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(node, pivot, distance)`` of each pair.  A pivot with many partners is
-    sent to several tasks."""
+def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(node, pivot)`` of each pair, with the sizes of their sets' intersection
+    (``both``) and union (``either``) and that of the node's set (``size``).  A pivot with many partners is sent to
+    several tasks."""
 
     def compare(batches):
         key, pivot = None, None
         for rows in batches:
             out = []
-            for group, part, node, raw in zip(*(rows.column(c).to_pylist() for c in ("pivot", "part", "node", "shingles"))):
-                found = np.frombuffer(raw, np.uint64)
-                if key != (group, part):
+            for group, part, node, text in zip(*(rows.column(c).to_pylist() for c in ("pivot", "part", "node", "text"))):
+                found = shingles(text)
+                if not len(found) or set_id(found) != node:
+                    continue  # another text under the same id
+                if node == group:
                     key, pivot = (group, part), found
+                if node == group or key != (group, part):
                     continue
                 both = np.intersect1d(found, pivot, assume_unique=True).size
-                out.append((node, group, both, len(found) + len(pivot) - both))
+                out.append((node, group, both, len(found) + len(pivot) - both, len(found)))
             if out:
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=["node", "pivot", "both", "either"]), preserve_index=False)
+                yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=["node", "pivot", "both", "either", "size"]), preserve_index=False)
 
     numbered = pairs.join(stored(pairs.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP).alias("parts")), "pivots"), "pivot")
     numbered = stored(numbered.withColumn("part", F.pmod(F.xxhash64("node"), "parts")), "measured-pairs")
     asks = numbered.select("pivot", "part", "node", F.lit(1).alias("place")).union(
         numbered.select("pivot", "part", F.col("pivot").alias("node"), F.lit(0).alias("place")).distinct())
-    sent = asks.join(sets, "node").repartition("pivot", "part").sortWithinPartitions("pivot", "part", "place")
-    return sent.mapInArrow(compare, "node long, pivot long, both long, either long")
+    sent = asks.join(texts, "node").repartition("pivot", "part").sortWithinPartitions("pivot", "part", "place")
+    return sent.mapInArrow(compare, "node long, pivot long, both long, either long, size long")
 
 
-def boundary_pairs(members: DataFrame, measured: DataFrame, classes: DataFrame, reach: float) -> DataFrame:
-    """Pairs of one region in different classes that may still be within ``reach``.
+def boundary_pairs(measured: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs around one pivot, in different classes, that may still be linked.
 
     One of two such documents is outside the pivot's class.  The other is looked
-    for in the neighbouring rings around the pivot only."""
+    for in the neighbouring rings around the pivot only, and only where what both
+    share with the pivot, and what they have besides, leaves room for a link."""
     apart = (F.col("either") - F.col("both")) / F.col("either")
-    known = members.join(measured, ["node", "pivot"], "left").join(classes, "node", "left").select(
-        "region", "node", "size_class", F.coalesce("root", "node").alias("root"), F.coalesce(apart, F.lit(0.0)).alias("distance"))
-    known = stored(known, "region-members")
-    several = known.groupBy("region").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.min_by("root", "node").alias("pivot_root"))
-    several = stored(several.filter("least <> most").select("region", "pivot_root"), "open-regions")
-    rest = stored(known.join(several, "region").withColumn("ring", F.floor(F.col("distance") / reach)), "open-members")
-    rings = F.explode(F.array(*(F.col("ring") + i for i in (-1, 0, 1))))
-    a = rest.filter("root <> pivot_root and distance > 0").withColumn("ring", rings).alias("a")
-    b = rest.filter("distance > 0").alias("b")
-    same = (F.col("a.region") == F.col("b.region")) & (F.col("a.ring") == F.col("b.ring")) & (F.col("a.root") != F.col("b.root"))
-    near = (F.abs(F.col("a.distance") - F.col("b.distance")) <= reach + 1e-9) & (F.abs(F.col("a.size_class") - F.col("b.size_class")) <= 1)
-    return a.join(b, same & near).select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("pivot")).distinct()
+    ring = F.floor(apart / (1 - percent / 100)).alias("ring")
+    centres = classes.select(F.col("node").alias("pivot"), F.col("root").alias("centre"))
+    known = stored(measured.join(classes, "node", "left").join(centres, "pivot", "left").select(
+        "pivot", "node", "both", "size", ring, F.coalesce("root", "node").alias("root"), F.coalesce("centre", "pivot").alias("centre")), "ring-members")
+    a = known.filter("root <> centre").withColumn("ring", F.explode(F.array(*(F.col("ring") + i for i in (-1, 0, 1))))).alias("a")
+    b = known.alias("b")
+    same = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.ring") == F.col("b.ring")) & (F.col("a.root") != F.col("b.root"))
+    shared = F.least("a.both", "b.both") + F.least(F.col("a.size") - F.col("a.both"), F.col("b.size") - F.col("b.both"))
+    room = shared * 100 >= (F.col("a.size") + F.col("b.size") - shared) * percent
+    return a.join(b, same & room).select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("pivot")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -192,17 +184,19 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     their union or more.  ``docs`` needs ``doc_id`` and ``text``; null or blank
     text has no shingles and links with nothing.  Rows that share an id count
     as one document where links are followed."""
+    if percent < 67:
+        raise ValueError("sets of two shingles would need comparing below 67 percent")
     ship_package(docs.sparkSession)
     rows = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     measured = stored(profile(rows), "shingle-profile")
     members = stored(regions(rows, summed_counts(measured), percent), "regions")
     measured = measured.filter("counts is null").select("doc_id", "n_shingles", "node")
-    sets = stored(shingle_sets(rows, measured, members.select("node").distinct()), "shingle-sets")
+    texts = stored(region_texts(rows, measured, members.select("node").union(members.select("pivot")).distinct()), "region-texts")
     linked = F.col("both") * 100 >= F.col("either") * percent
-    first = stored(distances(members.filter("node <> pivot").select("node", "pivot").distinct(), sets), "distances")
+    first = stored(distances(members, texts), "distances")
     links = first.filter(linked).select("node", "pivot")
     classes = connected_components(links)
-    second = distances(boundary_pairs(members, first, classes, 1 - percent / 100), sets)
+    second = distances(boundary_pairs(first, classes, percent), texts)
     more = stored(second.filter(linked).select("node", "pivot"), "boundary-links")
     if not more.isEmpty():
         classes = connected_components(classes.select("node", F.col("root").alias("pivot")).union(more))
