@@ -171,8 +171,8 @@ def identify(docs: DataFrame, pieces: list[str], model: tuple[list[str], np.ndar
         pieces, weight = shared.value
         table = Pieces(pieces)
         for frame in frames:
-            for at in range(0, len(frame), 1000):
-                part = frame.iloc[at : at + 1000]
+            for at in range(0, len(frame), 2500):
+                part = frame.iloc[at : at + 2500]
                 found = [words(t) if t else [] for t in part["text"]]
                 counts = np.fromiter(map(len, found), np.int64, len(found))
                 codes, distinct = pd.factorize(np.array([w for ws in found for w in ws], object))
