@@ -88,20 +88,23 @@ def _score_partitions(factory: ScorerFactory, context: list[str]):
     return run
 
 
-def score_requests(requests: DataFrame, factory: ScorerFactory, partitions: int = 8, attempt: int | DataFrame = 1) -> DataFrame:
+def score_requests(requests: DataFrame, factory: ScorerFactory, partitions: int | None = None, attempt: int = 1) -> DataFrame:
     """Call the scorer once per request: one row per request with the reply
     or the error, timings, and a ``reply_id`` derived from run, case and
     attempt.
 
     ``requests`` needs ``run_id, case_id, backend, model, temperature,
     json_mode, roles, texts``; other columns reach the scorer as context.
-    Only the columns the scorer sees cross into Python."""
+    Only the columns the scorer sees cross into Python.  ``partitions`` is the
+    number of tasks (the session's shuffle partitions by default); how many
+    run at once, and so how many calls, is up to the cluster's cores."""
     ship_package(requests.sparkSession)
     req = with_wire(requests)
     if "attempt" not in req.columns:
         req = req.withColumn("attempt", F.lit(attempt).cast("int"))
     context = [c for c in req.columns if c not in ("roles", "texts")]
-    sent = req.select(*context, "roles", "texts").repartition(partitions, "run_id", "case_id")
+    tasks = partitions or int(req.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = req.select(*context, "roles", "texts").repartition(tasks, "run_id", "case_id")
     out_schema = "run_id string, case_id string, model string, attempt int, requested_at timestamp_ntz, received_at timestamp_ntz, reply string, error string, latency_ms int"
     scored = sent.mapInPandas(_score_partitions(factory, context), out_schema)
     return scored.select(
@@ -111,21 +114,24 @@ def score_requests(requests: DataFrame, factory: ScorerFactory, partitions: int
 
 
 def pending_requests(requests: DataFrame, saved_replies: DataFrame | None) -> DataFrame:
-    """Requests whose (run, case) has no answered reply saved yet."""
+    """Requests whose (run, case) has no answered reply saved yet, each with
+    the attempt that follows its last one."""
     if saved_replies is None:
-        return requests
-    answered = saved_replies.filter(F.col("error").isNull() & F.col("reply").isNotNull()).select("run_id", "case_id")
-    return requests.join(answered, ["run_id", "case_id"], "left_anti")
+        return requests.withColumn("attempt", F.lit(1))
+    answered = F.count_if(F.col("error").isNull() & F.col("reply").isNotNull())
+    tried = saved_replies.groupBy("run_id", "case_id").agg(F.max("attempt").alias("_last"), answered.alias("_answered"))
+    rest = requests.join(tried, ["run_id", "case_id"], "left").filter(F.coalesce("_answered", F.lit(0)) == 0)
+    return rest.withColumn("attempt", (F.coalesce("_last", F.lit(0)) + 1).cast("int")).drop("_last", "_answered")
 
 
-def score_and_save(requests: DataFrame, factory: ScorerFactory, output: str, partitions: int = 8, attempt: int = 1) -> DataFrame:
+def score_and_save(requests: DataFrame, factory: ScorerFactory, output: str, partitions: int | None = None) -> DataFrame:
     """Score the pending requests, append their replies to ``output`` and
     return everything saved there.  Re-running it calls the scorer only for
     requests still unanswered."""
     spark = requests.sparkSession
     saved = _read_if_exists(spark, output)
     todo = pending_requests(requests, saved)
-    score_requests(todo, factory, partitions, attempt).write.mode("append").parquet(output)
+    score_requests(todo, factory, partitions).write.mode("append").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -144,7 +150,7 @@ def failed_cases(parsed_replies: DataFrame) -> DataFrame:
     ).filter(F.col("_used") == 0).drop("_used")
 
 
-def rescore_failed(requests: DataFrame, parsed_replies: DataFrame, factory: ScorerFactory, output: str, partitions: int = 8) -> DataFrame:
+def rescore_failed(requests: DataFrame, parsed_replies: DataFrame, factory: ScorerFactory, output: str, partitions: int | None = None) -> DataFrame:
     """Re-send the requests of failed or rejected cases as their next attempt
     and append the new replies to ``output``."""
     retry = requests.join(failed_cases(parsed_replies), ["run_id", "case_id"])

@@ -71,10 +71,9 @@ def misspelling_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def condition_prevalence(spark: SparkSession, folder: str) -> DataFrame:
     """Share of current cases in which each condition is truly present."""
-    verdicts, _, _ = _verdicts(spark, folder, True)
-    return verdicts.groupBy("ordinal", "condition").agg(
-        F.count(F.lit(1)).alias("cases"), F.count_if(F.col("truth") == 1).alias("positives")
-    ).withColumn("prevalence", F.coalesce(F.try_divide(F.col("positives").cast("double"), F.col("cases")), F.lit(0.0)))
+    verdicts, _, vocab = _verdicts(spark, folder, True)
+    counts = verdicts.groupBy("ordinal").agg(F.count(F.lit(1)).alias("cases"), F.count_if(F.col("truth") == 1).alias("positives"))
+    return vocab.select("ordinal", "condition").join(counts, "ordinal", "left").fillna(0, ["cases", "positives"]).withColumn("prevalence", F.coalesce(F.try_divide(F.col("positives").cast("double"), F.col("cases")), F.lit(0.0)))
 
 
 def condition_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,10 +13,8 @@ from labelscore.storage import scratch_path
 
 def prompt_runs(prompt_configs: DataFrame, backend: str, prompt_id: int | None = None) -> DataFrame:
     """A one-off run per chosen prompt configuration, using its model
-    settings (the lowest ``prompt_id`` when none is given)."""
-    chosen = prompt_configs if prompt_id is not None else prompt_configs.orderBy("prompt_id").limit(1)
-    if prompt_id is not None:
-        chosen = chosen.filter(F.col("prompt_id") == prompt_id)
+    settings (one run for every configuration when none is given)."""
+    chosen = prompt_configs if prompt_id is None else prompt_configs.filter(F.col("prompt_id") == prompt_id)
     return chosen.select(
         F.concat(F.lit(f"adhoc-{backend}-"), F.col("prompt_id").cast("string")).alias("run_id"),
         "prompt_id", F.col("model_config.model").alias("model"), F.lit(backend).alias("backend"),
@@ -25,7 +23,7 @@ def prompt_runs(prompt_configs: DataFrame, backend: str, prompt_id: int | None =
 
 
 def case_requests(spark: SparkSession, folder: str, backend: str, prompt_id: int | None = None) -> DataFrame:
-    """Requests for every current case under one prompt configuration."""
+    """Requests for every current case under the chosen prompt configurations."""
     configs = read_table(spark, folder, "prompt_configs")
     cases = upserts.current_cases(read_table(spark, folder, "report_pairs"))
     n = vocabulary.vocabulary_size(read_table(spark, folder, "finding_vocab"))
@@ -33,24 +31,27 @@ def case_requests(spark: SparkSession, folder: str, backend: str, prompt_id: int
 
 
 def score_cases(spark: SparkSession, folder: str, factory: scoring.ScorerFactory, backend: str,
-                output: str | None = None, prompt_id: int | None = None, partitions: int = 8) -> DataFrame:
+                output: str | None = None, prompt_id: int | None = None, partitions: int | None = None) -> DataFrame:
     """Score every current case and return the saved replies."""
     out = output or scratch_path(spark, f"replies-{backend}")
     return scoring.score_and_save(case_requests(spark, folder, backend, prompt_id), factory, out, partitions)
 
 
 def model_confusion_matrix(spark: SparkSession, folder: str, factory: scoring.ScorerFactory, backend: str = "messages",
-                           output: str | None = None, prompt_id: int | None = None, partitions: int = 8) -> DataFrame:
-    """Score every current case, save the replies, then count them into the
-    model-layout matrix."""
+                           output: str | None = None, prompt_id: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Score every current case, save the replies, then count those of the
+    chosen prompt's run into the model-layout matrix (of all prompts' runs when
+    none is chosen).  Other runs saved in ``output`` do not count."""
     saved = score_cases(spark, folder, factory, backend, output, prompt_id, partitions)
+    own = prompt_runs(read_table(spark, folder, "prompt_configs"), backend, prompt_id).select("run_id")
+    saved = saved.join(own, "run_id", "left_semi")
     vocab = vocabulary.vocabulary_table(read_table(spark, folder, "finding_vocab"))
     verdicts = replies.reply_verdicts(replies.parse_replies(saved), vocab)
     return matrix.model_layout(matrix.confusion_counts(verdicts, vocab))
 
 
 def rescore_failed_cases(spark: SparkSession, folder: str, factory: scoring.ScorerFactory, output: str,
-                         partitions: int = 8) -> DataFrame:
+                         partitions: int | None = None) -> DataFrame:
     """Re-send failed or rejected cases of the scoring runs as further
     attempts, appending the new replies to ``output``, which starts as a
     copy of the stored replies."""

@@ -16,8 +16,7 @@ from pyspark.sql.window import Window
 from labelscore.sources import workbooks
 
 # Cell texts read as null: the empty cell and common spellings of "no value".
-CSV_NULL_TEXTS = ("", "N/A", "NA", "null", "None", "nan")
-WORKBOOK_NULL_TEXTS = ("", "N/A", "None", "nan")
+NULL_TEXTS = ("", "N/A", "NA", "null", "None", "nan")
 
 CASE_COLUMNS = ("case_id", "radiologist_report", "ai_report")
 
@@ -26,7 +25,7 @@ def _null_texts(c: str, texts: Iterable[str]) -> Column:
     return F.when(F.col(c).isin(*texts), F.lit(None).cast("string")).otherwise(F.col(c).cast("string")).alias(c)
 
 
-def read_csv_cases(spark: SparkSession, path: str | list[str], null_texts: Iterable[str] = CSV_NULL_TEXTS) -> DataFrame:
+def read_csv_cases(spark: SparkSession, path: str | list[str], null_texts: Iterable[str] = NULL_TEXTS) -> DataFrame:
     """Read CSV files with a header row; quoted fields may hold line breaks
     and doubled quotes.  A multi-line CSV cannot be split, so each file is
     read by one task; ``row_number`` follows the order within the file."""
@@ -45,7 +44,7 @@ def read_csv_cases(spark: SparkSession, path: str | list[str], null_texts: Itera
 
 
 def read_workbook_cases(spark: SparkSession, path: str | list[str], sheet: str | None = None, columns: Iterable[str] | None = None,
-                        null_texts: Iterable[str] = WORKBOOK_NULL_TEXTS, glob: str | None = None) -> DataFrame:
+                        null_texts: Iterable[str] = NULL_TEXTS, glob: str | None = None) -> DataFrame:
     """Read ``.xlsx`` workbooks: every file under a folder ``path`` (its
     subfolders too), or a list of files.  Each workbook's named ``sheet`` is
     read when it has one, else its first sheet.  ``columns`` fixes the
@@ -78,19 +77,20 @@ def _escape_regex(s: str) -> str:
     return re.escape(s)
 
 
-def read_parquet_cases(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_parquet_cases(spark: SparkSession, path: str | list[str], null_texts: Iterable[str] = NULL_TEXTS) -> DataFrame:
     """Parquet case files, with the file name and 1-based row position."""
+    null_texts = tuple(null_texts)
     df = spark.read.parquet(*path) if isinstance(path, list) else spark.read.parquet(path)
     return df.select(
         F.col("_metadata.file_name").alias("source_file"),
         (F.col("_metadata.row_index") + 1).cast("bigint").alias("row_number"),
-        *[F.col(c).cast("string").alias(c) for c in df.columns],
+        *[_null_texts(c, null_texts) for c in df.columns],
     )
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files directly under ``path`` (or ``path`` itself), skipping
-    names starting with ``_`` or ``.``."""
+    """Data files under ``path``, subfolders included (or ``path`` itself),
+    skipping files and folders whose names start with ``_`` or ``.``."""
     sc = spark.sparkContext
     jvm = sc._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -100,8 +100,8 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isFile() and not name.startswith(("_", ".")):
-            out.append(str(st.getPath()))
+        if not name.startswith(("_", ".")):
+            out += [str(st.getPath())] if st.isFile() else list_files(spark, str(st.getPath()))
     return sorted(out)
 
 
@@ -113,7 +113,7 @@ def read_cases(spark: SparkSession, path: str, sheet: str | None = None, columns
     files = list_files(spark, path)
     csv = [f for f in files if f.endswith(".csv")]
     parquet = [f for f in files if f.endswith(".parquet")]
-    other = [f for f in files if f not in csv and f not in parquet]
+    other = [f for f in files if not f.endswith((".csv", ".parquet"))]
     parts = []
     if csv:
         parts.append(read_csv_cases(spark, csv).select("source_file", "row_number", *columns))

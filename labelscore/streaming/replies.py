@@ -95,7 +95,7 @@ def track_daily_outcomes(stream: DataFrame, vocab: DataFrame, paths: StreamPaths
     parsed = replies.parse_replies(_once_per_reply(stream))
 
     def counts(batch: DataFrame) -> DataFrame:
-        v = replies.reply_verdicts(batch, vocab, "received_at")
+        v = replies.reply_verdicts(batch.filter("received_at is not null"), vocab, "received_at")
         return v.withColumn("day", F.to_date("received_at")).groupBy("day", "ordinal", "condition").agg(
             *[F.count_if(F.col("outcome") == o).alias(o.lower()) for o in ("TP", "FN", "TN", "FP")]
         )

@@ -65,6 +65,9 @@ def test_resume_sends_only_unanswered(spark, requests, tmp_path):
     # only the failed request is sent again
     assert first == 3 and saved.count() == 4
     assert saved.filter(F.col("case_id") == "A").count() == 2
+    # and its answer would not be mistaken for the failed attempt
+    again = saved.filter(F.col("case_id") == "Bx").collect()
+    assert sorted(r["attempt"] for r in again) == [1, 2] and len({r["reply_id"] for r in again}) == 2
 
 
 def test_failed_cases_get_next_attempt(spark):

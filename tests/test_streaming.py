@@ -98,7 +98,8 @@ def test_daily_outcomes_equal_batch_counts(spark, folder, reply_files, tmp_path)
     paths = _paths(tmp_path, "daily")
     _drain_in_two_deliveries(spark, reply_files, tmp_path, lambda st: S.track_daily_outcomes(st, vocab, paths))
     got = S.daily_outcomes(spark, paths.output)
-    v = replies.reply_verdicts(replies.parse_replies(read_table(spark, folder, "model_replies")), vocab, "received_at")
+    answered = read_table(spark, folder, "model_replies").filter("received_at is not null")
+    v = replies.reply_verdicts(replies.parse_replies(answered), vocab, "received_at")
     expected = v.groupBy(F.to_date("received_at").alias("day"), "ordinal", "condition").agg(
         *[F.count_if(F.col("outcome") == o).alias(o.lower()) for o in ("TP", "FN", "TN", "FP")]
     )
