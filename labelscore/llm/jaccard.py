@@ -124,7 +124,7 @@ def regions(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
 def region_texts(docs: DataFrame, measured: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, text)``: for each of the given nodes, one of its documents."""
     one = measured.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    return docs.join(one, "doc_id").select("node", "text")
+    return docs.join(one.hint("merge"), "doc_id").select("node", "text")
 
 
 def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -213,6 +213,6 @@ def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = near_duplicate_classes(docs, percent)
     gone = stored(classes.filter("doc_id <> component_id").select(F.col("doc_id").alias("of")).distinct(), "near-duplicates")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.col("text").alias("body"))
-    left = rows.join(gone, F.col("id") == F.col("of"), "left_anti")
+    left = rows.join(gone.hint("merge"), F.col("id") == F.col("of"), "left_anti")
     nth = F.row_number().over(Window.partitionBy("id").orderBy("body"))
     return left.withColumn("nth", nth).filter("nth = 1 or id is null").select("row.*")

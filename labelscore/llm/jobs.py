@@ -81,7 +81,7 @@ def held_out() -> Column:
 def trusted_documents(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that people labelled as good and not toxic."""
     labels = read_table(spark, folder, "labels", "doc_id", "quality", "toxic")
-    return docs.join(labels.filter("quality = 1 and toxic = 0").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(labels.filter("quality = 1 and toxic = 0").select("doc_id").hint("merge"), "doc_id", "left_semi")
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:

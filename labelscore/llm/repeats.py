@@ -122,15 +122,15 @@ def shared_anchors(docs: DataFrame, parts: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([known.column("part"), pa.array([p.tobytes() for p in asked], pa.binary()), known.column("records")], ["part", "postings", "records"])
 
     def answer(batches):
-        held = []
+        held, known = [], []
         for rows in batches:
             held += [np.frombuffer(x.as_buffer(), POSTING) for x in rows.column("postings")]
-            yield rows.select(["part", "records"])
+            known += [np.frombuffer(x.as_buffer(), POSTING) for x in rows.column("records")]
         if held:
             asked = np.concatenate(held)
             asked = asked[np.argsort(asked["anchor"], kind="stable")]
             same = asked["anchor"][1:] == asked["anchor"][:-1]
-            yield _by_row(asked[np.append(same, False) | np.append(False, same)], parts)
+            yield _by_row(np.concatenate([*known, asked[np.append(same, False) | np.append(False, same)][: len(asked)]]), parts)
 
     dealt = docs.select("row", "text").mapInArrow(deal, "part int, postings binary, records binary").repartitionById(parts, F.col("part"))
     return gathered(dealt.mapInArrow(answer, "part int, records binary"), POSTING, parts, "anchors")
@@ -196,6 +196,7 @@ def smallest_documents(heads: np.ndarray, body: np.ndarray, at: np.ndarray) -> n
 def repeated_spans(docs: DataFrame, parts: int) -> DataFrame:
     """``(row, spans)``: starts and lengths of runs of strings that a document
     with a smaller id has."""
+    tasks = 3 * parts  # fragments take more memory than other steps
 
     def deal(batches):
         for rows in batches:
@@ -211,26 +212,28 @@ def repeated_spans(docs: DataFrame, parts: int) -> DataFrame:
                 later = heads[heads["doc"] > heads["doc"][least][group]]
                 keep = np.flatnonzero(heads["doc"] == heads["doc"][least][group])
                 keep = keep[np.argsort(heads["anchor"][keep], kind="stable")]
-                part = (heads["anchor"][keep] % np.uint64(parts)).astype(np.int64)
-                ids = _split(keep, part, parts)
-                done = _by_row(_spans(later), parts)
+                part = (heads["anchor"][keep] % np.uint64(tasks)).astype(np.int64)
+                ids = _split(keep, part, tasks)
+                done = _by_row(_spans(later), tasks)
                 packed = [body[_places(begin[i], heads["strings"][i] + LENGTH - 1)].tobytes() for i in ids]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(parts, dtype=np.int32)), pa.array([heads[i].tobytes() for i in ids], pa.binary()),
+                    pa.array(np.arange(tasks, dtype=np.int32)), pa.array([heads[i].tobytes() for i in ids], pa.binary()),
                     pa.array([pa.compress(p, "zstd", asbytes=True) for p in packed], pa.binary()), pa.array(list(map(len, packed)), pa.int64()),
                     done.column("records")], ["part", "heads", "body", "size", "records"])
 
     def meet(batches):
-        heads, bodies = [], []
+        heads, bodies, spans = [], [], []
         for rows in batches:
             for head, body, size in zip(*(rows.column(c) for c in ("heads", "body", "size"))):
                 heads.append(np.frombuffer(head.as_buffer(), FRAGMENT))
                 bodies.append(np.frombuffer(pa.decompress(body.as_buffer(), size.as_py(), "zstd"), np.uint8))
-            yield rows.select(["part", "records"])
+            spans += [np.frombuffer(x.as_buffer(), SPAN) for x in rows.column("records")]
         if sum(map(len, heads)):
-            yield _by_row(_looked_up(np.concatenate(heads), np.concatenate(bodies)), parts)
+            spans.append(_looked_up(np.concatenate(heads), np.concatenate(bodies)))
+        if spans:
+            yield _by_row(np.concatenate(spans), parts)
 
-    dealt = docs.mapInArrow(deal, "part int, heads binary, body binary, size long, records binary").repartitionById(parts, F.col("part"))
+    dealt = docs.mapInArrow(deal, "part int, heads binary, body binary, size long, records binary").repartitionById(tasks, F.col("part"))
     return gathered(dealt.mapInArrow(meet, "part int, records binary"), SPAN, parts, "spans")
 
 
@@ -283,7 +286,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     wanted = stored(shared_anchors(rows, parts), "shared-anchors").withColumnRenamed("row", "of")
     # both joins read one shuffle of the documents
     whole = docs.select(F.struct("*").alias("whole"), key.alias("row"))
-    spans = repeated_spans(whole.join(wanted, F.col("row") == F.col("of")).select("whole", "row", "anchors"), 3 * parts).withColumnRenamed("row", "of")
+    spans = repeated_spans(whole.join(wanted.hint("merge"), F.col("row") == F.col("of")).select("whole", "row", "anchors"), parts).withColumnRenamed("row", "of")
 
     rest = np.dtype([(f, SPAN[f]) for f in ("start", "strings")])
 
@@ -304,5 +307,5 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
             columns = list(zip(*out)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([rows.column("whole"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = whole.join(spans, F.col("row") == F.col("of"), "left").select("whole", "spans")
+    joined = whole.join(spans.hint("merge"), F.col("row") == F.col("of"), "left").select("whole", "spans")
     return joined.mapInArrow(cut, f"row {whole.schema['whole'].dataType.simpleString()}, {CLEANED}")
