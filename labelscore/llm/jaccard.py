@@ -1,13 +1,21 @@
 """Exact near-duplicate classes of documents by the Jaccard distance of their shingles.
 
-The distance (one less the Jaccard index) is a metric.  First, documents are
-dealt into regions: each goes to the regions of its rarest shingles, as many
-as it takes for any two documents within the limit to meet.  In a region, the
-most central document is the pivot, and all others are measured against it.  Those within
-the limit are in the pivot's class.  Of the rest, two documents can only be
-within the limit if their distances to the pivot differ by no more than that
-(triangle inequality), so each is measured only against such documents of
-other classes.
+The distance (one less the Jaccard index) is a metric.  Documents are dealt
+into regions: each goes to the regions of its rarest shingles, as many as it
+takes for any two documents within the limit to meet.  A region's most central
+document is its pivot.
+
+A profile, the number of a document's shingles by hash in ``BUCKETS`` places,
+has a distance of its own that is a metric too and never above the real one.
+It is a fraction of the text's size, so profiles go first, and texts follow
+only where profiles leave room for a link:
+
+* Every document is measured against the pivots of its regions.  Those within
+  the limit are in the pivot's class.
+* Two documents can only be within the limit if their distances to a pivot
+  differ by no more than that (triangle inequality).  So each document goes to
+  the windows around its distance, and those of different classes are compared
+  there, in blocks.
 
 Rarity comes from counts over all documents, in a table of fixed size; any
 order gives the same classes, a good one keeps regions small.
@@ -21,36 +29,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelscore.llm.components import connected_components
+from labelscore.llm.components import connected_components, roots
 from labelscore.llm.rows import stored
 from labelscore.llm.shingles import set_id, shingles
 from labelscore.storage import ship_package, spread
 
 CELLS = 1 << 20
+BUCKETS = 1024
 #: Two documents within the limit have as many of their rarest shingles in common.
 SHARED = 3
-#: Most documents that one task measures against a pivot at a stretch.
+#: Documents that one task measures against a pivot, or in a block of a window, at a stretch.
 GROUP = 256
+#: Shingles that are compared at a time in a block.
+STRETCH = 8192
 
 
 def profile(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``node`` (the set's number; null if empty),
-    and for each task one row with its ``counts`` of shingles by cell."""
+    """``doc_id``, ``n_shingles``, ``node`` (the set's number; null if empty) and
+    ``buckets``, and for each task one row with its ``counts`` of shingles by cell."""
 
     def measure(batches):
         counts = np.zeros(CELLS, np.uint32)
         for rows in batches:
-            sizes, nodes = [], []
+            sizes, nodes, buckets = [], [], []
             for text in rows.column("text").to_pylist():
                 found = shingles(text)
                 np.add.at(counts, found % CELLS, 1)
                 sizes.append(len(found))
                 nodes.append(set_id(found) if len(found) else None)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(sizes), pa.binary())], names)
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [pa.array([counts.tobytes()])], names)
+                buckets.append(np.bincount((found >> np.uint64(40)).astype(np.int64) % BUCKETS, minlength=BUCKETS).astype("<u4").tobytes() if len(found) else None)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(buckets, pa.binary()), pa.nulls(len(sizes), pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [pa.nulls(1, pa.binary()), pa.array([counts.tobytes()])], names)
 
-    names = ["doc_id", "n_shingles", "node", "counts"]
-    return docs.mapInArrow(measure, "doc_id long, n_shingles long, node long, counts binary")
+    names = ["doc_id", "n_shingles", "node", "buckets", "counts"]
+    return docs.mapInArrow(measure, "doc_id long, n_shingles long, node long, buckets binary, counts binary")
 
 
 def summed_counts(measured: DataFrame) -> np.ndarray:
@@ -121,31 +134,44 @@ def regions(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     return met.groupBy("pivot", "node").agg(F.sum("times").alias("times")).filter(F.col("times") >= SHARED).drop("times")
 
 
-def region_texts(docs: DataFrame, measured: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(node, text)``: for each of the given nodes, one of its documents."""
-    one = measured.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    return docs.join(one.hint("merge"), "doc_id").select("node", "text")
+def texts_of(docs: DataFrame, measured: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node, value)``: for each of the given nodes, the text of one of its documents."""
+    one = measured.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    return docs.join(one.hint("merge"), "doc_id").select("node", F.col("text").alias("value"))
 
 
-def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(node, pivot)`` of each pair, with the sizes of their sets' intersection
-    (``both``) and union (``either``) and that of the node's set (``size``).  A pivot with many partners is sent to
-    several tasks."""
+def _read(value: str | bytes, node: int) -> np.ndarray | None:
+    """A profile's counts or a text's shingles; None for another text under the node's id."""
+    if isinstance(value, bytes):
+        return np.frombuffer(value, "<u4").astype(np.int64)
+    found = shingles(value)
+    return found if len(found) and set_id(found) == node else None
+
+
+def distances(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """``(node, pivot)`` of each pair, with the sizes of their intersection
+    (``both``) and union (``either``) and that of the node (``size``).
+
+    ``values`` has profiles or texts by node; with profiles, the distance is the
+    least possible one.  A pivot with many partners is sent to several tasks."""
 
     def compare(batches):
         key, pivot = None, None
         for rows in batches:
             out = []
-            for group, part, node, text in zip(*(rows.column(c).to_pylist() for c in ("pivot", "part", "node", "text"))):
-                found = shingles(text)
-                if not len(found) or set_id(found) != node:
-                    continue  # another text under the same id
+            for group, part, node, value in zip(*(rows.column(c).to_pylist() for c in ("pivot", "part", "node", "value"))):
+                if node != group and key != (group, part):
+                    continue
+                found = _read(value, node)
+                if found is None:
+                    continue
                 if node == group:
                     key, pivot = (group, part), found
-                if node == group or key != (group, part):
-                    continue
-                both = np.intersect1d(found, pivot, assume_unique=True).size
-                out.append((node, group, both, len(found) + len(pivot) - both, len(found)))
+                elif isinstance(value, bytes):
+                    out.append((node, group, int(np.minimum(found, pivot).sum()), int(np.maximum(found, pivot).sum()), int(found.sum())))
+                else:
+                    both = np.intersect1d(found, pivot, assume_unique=True).size
+                    out.append((node, group, both, len(found) + len(pivot) - both, len(found)))
             if out:
                 yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=["node", "pivot", "both", "either", "size"]), preserve_index=False)
 
@@ -153,27 +179,97 @@ def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     numbered = stored(numbered.withColumn("part", F.pmod(F.xxhash64("node"), "parts")), "measured-pairs")
     asks = numbered.select("pivot", "part", "node", F.lit(1).alias("place")).union(
         numbered.select("pivot", "part", F.col("pivot").alias("node"), F.lit(0).alias("place")).distinct())
-    sent = asks.join(texts, "node").repartition("pivot", "part").sortWithinPartitions("pivot", "part", "place")
+    sent = asks.join(values, "node").repartition("pivot", "part").sortWithinPartitions("pivot", "part", "place")
     return sent.mapInArrow(compare, "node long, pivot long, both long, either long, size long")
 
 
-def boundary_pairs(measured: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs around one pivot, in different classes, that may still be linked.
+def windows(measured: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``(pivot, ring, low, high, node, root)``: documents by the windows of their
+    distance to a pivot, where a window has several classes.
 
-    One of two such documents is outside the pivot's class.  The other is looked
-    for in the neighbouring rings around the pivot only, and only where what both
-    share with the pivot, and what they have besides, leaves room for a link."""
+    A window takes two neighbouring rings, so any two documents whose distances
+    differ by no more than the limit are in one.  Its documents are dealt into
+    blocks, and each pair of blocks (``low``, ``high``) meets."""
     apart = (F.col("either") - F.col("both")) / F.col("either")
-    ring = F.floor(apart / (1 - percent / 100)).alias("ring")
-    centres = classes.select(F.col("node").alias("pivot"), F.col("root").alias("centre"))
-    known = stored(measured.join(classes, "node", "left").join(centres, "pivot", "left").select(
-        "pivot", "node", "both", "size", ring, F.coalesce("root", "node").alias("root"), F.coalesce("centre", "pivot").alias("centre")), "ring-members")
-    a = known.filter("root <> centre").withColumn("ring", F.explode(F.array(*(F.col("ring") + i for i in (-1, 0, 1))))).alias("a")
-    b = known.alias("b")
-    same = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.ring") == F.col("b.ring")) & (F.col("a.root") != F.col("b.root"))
-    shared = F.least("a.both", "b.both") + F.least(F.col("a.size") - F.col("a.both"), F.col("b.size") - F.col("b.both"))
-    room = shared * 100 >= (F.col("a.size") + F.col("b.size") - shared) * percent
-    return a.join(b, same & room).select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("pivot")).distinct()
+    ring = F.floor(apart / (1 - percent / 100) + 1e-9)
+    around = measured.select("pivot", "node", ring.alias("ring")).union(
+        measured.select("pivot", F.col("pivot").alias("node"), F.lit(0).cast("long").alias("ring")).distinct())
+    known = around.join(classes, "node", "left").select("pivot", "node", F.coalesce("root", "node").alias("root"), F.explode(F.array("ring", F.col("ring") + 1)).alias("ring"))
+    known = stored(known, "windows")
+    mixed = known.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / GROUP).alias("blocks"), F.min("root").alias("a"), F.max("root").alias("b"))
+    dealt = known.join(stored(mixed.filter("a < b").drop("a", "b"), "mixed-windows"), ["pivot", "ring"])
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda o: F.struct(F.least(o, own).alias("low"), F.greatest(o, own).alias("high")))
+    return dealt.select("pivot", "ring", "node", "root", F.inline(meetings))
+
+
+def _groups(batches, keys: list[str]):
+    """Rows that follow each other and agree in ``keys``, as lists."""
+    now, held = None, []
+    for rows in batches:
+        for row in rows.to_pylist():
+            key = [row[k] for k in keys]
+            if key != now and held:
+                yield held
+                held = []
+            now = key
+            held.append(row)
+    if held:
+        yield held
+
+
+def _in_common(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of each two sets' intersection."""
+    which = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, codes, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[codes] > 1
+    order = np.argsort(codes[shared], kind="stable")
+    codes, which = codes[shared][order], which[shared][order]
+    place = np.cumsum(np.append(False, codes[1:] != codes[:-1])) if len(codes) else codes
+    both = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, int(place[-1]) + 1 if len(place) else 0, STRETCH):
+        lo, hi = np.searchsorted(place, [first, first + STRETCH])
+        has = np.zeros((len(sets), min(STRETCH, int(place[hi - 1]) - first + 1)), np.float32)
+        has[which[lo:hi], place[lo:hi] - first] = 1
+        both += (has @ has.T).astype(np.int64)
+    return both
+
+
+def compare_blocks(met: DataFrame, values: DataFrame, percent: int) -> DataFrame:
+    """Compares the documents of different classes in each pair of blocks.
+
+    With profiles in ``values``: the rows of ``met`` that may have a link.  With
+    texts: the links, as rows with the linked document in ``root``, no more than
+    it takes to connect what is linked in the block."""
+    keys = ["pivot", "ring", "low", "high"]
+    names = [*keys, "node", "root"]
+
+    def compare(batches):
+        for group in _groups(batches, keys):
+            read = [(row, found) for row in group if (found := _read(row["value"], row["node"])) is not None]
+            root = np.array([row["root"] for row, _ in read])
+            if len(np.unique(root)) < 2:
+                continue
+            found = [x for _, x in read]
+            profiles = isinstance(group[0]["value"], bytes)
+            size = np.array([x.sum() if profiles else len(x) for x in found])
+            if profiles:
+                grid = np.stack(found).astype(np.int32)
+                both = np.stack([np.minimum(x, grid).sum(axis=1) for x in grid])
+            else:
+                both = _in_common(found)
+            linked = (both * 100 >= (size[:, None] + size - both) * percent) & (root[:, None] != root)
+            if profiles:
+                out = [[row[c] for c in names] for (row, _), some in zip(read, linked.any(axis=1)) if some]
+            else:
+                a, b = np.nonzero(np.triu(linked))
+                least = roots(a, b, len(read))
+                out = [[*(row[c] for c in names[:5]), read[to][0]["node"]] for i, ((row, _), to) in enumerate(zip(read, least)) if i != to]
+            if out:
+                yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=names), preserve_index=False)
+
+    sent = met.select(*names).join(values, "node").repartition(*keys).sortWithinPartitions(*keys)
+    return sent.select(*names, "value").mapInArrow(compare, ", ".join(f"{c} long" for c in names))
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -190,15 +286,19 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     rows = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     measured = stored(profile(rows), "shingle-profile")
     members = stored(regions(rows, summed_counts(measured), percent), "regions")
-    measured = measured.filter("counts is null").select("doc_id", "n_shingles", "node")
-    texts = stored(region_texts(rows, measured, members.select("node").union(members.select("pivot")).distinct()), "region-texts")
+    measured = measured.filter("counts is null")
+    inside = members.select("node").union(members.select("pivot")).distinct()
+    profiles = stored(measured.join(inside, "node", "left_semi").groupBy("node").agg(F.first("buckets").alias("value")), "region-profiles")
+    measured = measured.select("doc_id", "n_shingles", "node")
     linked = F.col("both") * 100 >= F.col("either") * percent
-    first = stored(distances(members, texts), "distances")
-    links = first.filter(linked).select("node", "pivot")
-    classes = connected_components(links)
-    second = distances(boundary_pairs(first, classes, percent), texts)
-    more = stored(second.filter(linked).select("node", "pivot"), "boundary-links")
-    if not more.isEmpty():
+    first = stored(distances(members, profiles), "least-distances")
+    near = first.filter(linked).select("pivot", "node")
+    texts = stored(texts_of(rows, measured, near.select("node").union(near.select("pivot"))), "near-texts")
+    classes = connected_components(distances(near, texts).filter(linked).select("node", "pivot"))
+    open_rows = stored(compare_blocks(windows(first, classes, percent), profiles, percent), "open-windows")
+    if not open_rows.isEmpty():
+        texts = stored(texts_of(rows, measured, open_rows.select("node")), "window-texts")
+        more = compare_blocks(open_rows, texts, percent).select("node", F.col("root").alias("pivot"))
         classes = connected_components(classes.select("node", F.col("root").alias("pivot")).union(more))
     label = F.coalesce("root", "node")
     labelled = stored(measured.join(classes, "node", "left").select("doc_id", "n_shingles", label.alias("label")), "document-classes")
