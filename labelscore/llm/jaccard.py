@@ -35,7 +35,7 @@ from labelscore.llm.shingles import set_id, shingles
 from labelscore.storage import ship_package, spread
 
 CELLS = 1 << 20
-BUCKETS = 1024
+BUCKETS = 512
 #: Two documents within the limit have as many of their rarest shingles in common.
 SHARED = 3
 #: Documents that one task measures against a pivot, or in a block of a window, at a stretch.
@@ -44,6 +44,12 @@ GROUP = 256
 STRETCH = 8192
 
 
+def _profile(found: np.ndarray) -> bytes:
+    """The number of shingles in each bucket, in one byte each if that is enough."""
+    times = np.bincount((found >> np.uint64(40)).astype(np.int64) % BUCKETS, minlength=BUCKETS)
+    return times.astype("u1" if times.max() < 256 else "<u4").tobytes()
+
+
 def profile(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``node`` (the set's number; null if empty) and
     ``buckets``, and for each task one row with its ``counts`` of shingles by cell."""
@@ -57,7 +63,7 @@ def profile(docs: DataFrame) -> DataFrame:
                 np.add.at(counts, found % CELLS, 1)
                 sizes.append(len(found))
                 nodes.append(set_id(found) if len(found) else None)
-                buckets.append(np.bincount((found >> np.uint64(40)).astype(np.int64) % BUCKETS, minlength=BUCKETS).astype("<u4").tobytes() if len(found) else None)
+                buckets.append(_profile(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(buckets, pa.binary()), pa.nulls(len(sizes), pa.binary())], names)
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [pa.nulls(1, pa.binary()), pa.array([counts.tobytes()])], names)
@@ -143,7 +149,7 @@ def texts_of(docs: DataFrame, measured: DataFrame, nodes: DataFrame) -> DataFram
 def _read(value: str | bytes, node: int) -> np.ndarray | None:
     """A profile's counts or a text's shingles; None for another text under the node's id."""
     if isinstance(value, bytes):
-        return np.frombuffer(value, "<u4").astype(np.int64)
+        return np.frombuffer(value, "u1" if len(value) == BUCKETS else "<u4").astype(np.int64)
     found = shingles(value)
     return found if len(found) and set_id(found) == node else None
 
@@ -288,7 +294,9 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = stored(regions(rows, summed_counts(measured), percent), "regions")
     measured = measured.filter("counts is null")
     inside = members.select("node").union(members.select("pivot")).distinct()
-    profiles = stored(measured.join(inside, "node", "left_semi").groupBy("node").agg(F.first("buckets").alias("value")), "region-profiles")
+    # copies become one before anything is joined
+    profiles = measured.filter("node is not null").groupBy("node").agg(F.first("buckets").alias("value"))
+    profiles = stored(profiles.join(inside, "node", "left_semi"), "region-profiles")
     measured = measured.select("doc_id", "n_shingles", "node")
     linked = F.col("both") * 100 >= F.col("either") * percent
     first = stored(distances(members, profiles), "least-distances")
