@@ -69,7 +69,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "scan_prompt_table": prompts.scan_prompt_table,
     "render_prompts": prompts.render_prompts,
     "render_schema_prompts": prompts.render_schema_prompts,
-    "build_requests": prompts.build_requests,
+    "owed_requests": prompts.owed_requests,
     "stream_ingest_replies": streams.stream_ingest_replies,
     "streaming_reply_rejects": streams.streaming_reply_rejects,
     "streaming_run_progress": streams.streaming_run_progress,

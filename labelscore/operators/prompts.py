@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelscore.operators.vocabulary import bounded_rows
+from labelscore.operators.vocabulary import bounded, bounded_rows, small_side
 
 PLACEHOLDER = r"\{(radiologist_report|ai_report|num_conditions|case_id)\}"
 
@@ -98,34 +98,32 @@ def render_prompts(pairs: DataFrame, prompts: DataFrame, n_conditions: int, sche
     return p.select("pair_id", F.col("p.prompt_id").alias("prompt_id"), F.col("p.system_prompt").alias("system_prompt"), user.alias("user_prompt"))
 
 
-def build_requests(cases: DataFrame, scoring_runs: DataFrame, prompts: DataFrame, n_conditions: int) -> DataFrame:
-    """One request per scoring run and current case: model, temperature,
-    JSON mode and the ``system``/``user`` texts.  The ``parts`` backend gets
-    the reply-shape suffix.  Runs joined with their prompt form a
-    checked-size literal expanded per case.
-
-    Columns: ``run_id, case_id, backend, model, temperature, json_mode,
-    roles, texts`` plus ``truth_text``, ``predicted_text`` for scorers that
-    read the reports directly."""
-    configs = scan_prompt_table(prompts).select("prompt_id", "system_prompt", F.col("user_prompt_template").alias("template"))
-    run_rows = bounded_rows(scoring_runs.join(configs, "prompt_id", "left"), "scoring_runs")
-    literal = F.array(*[
-        F.struct(
-            F.lit(r["run_id"]).alias("run_id"), F.lit(r["backend"]).alias("backend"),
-            F.lit(r["model"]).alias("model"), F.lit(r["temperature"]).cast("double").alias("temperature"),
-            F.lit(r["system_prompt"] if r["system_prompt"] is not None else "").alias("system_prompt"),
-            F.lit(r["template"]).cast("string").alias("template"),
-        )
-        for r in run_rows
-    ]).cast("array<struct<run_id:string,backend:string,model:string,temperature:double,system_prompt:string,template:string>>")
-    expanded = cases.select("case_id", "truth_text", "predicted_text", F.explode(literal).alias("r"))
-    user = _user_prompt(F.col("r.template"), F.col("truth_text"), F.col("predicted_text"), F.col("case_id"), n_conditions)
-    user = F.when(F.col("r.backend") == "parts", F.concat(user, F.lit(REPLY_SHAPE_SUFFIX))).otherwise(user)
-    return expanded.select(
-        F.col("r.run_id").alias("run_id"), "case_id", F.col("r.backend").alias("backend"),
-        F.col("r.model").alias("model"), F.col("r.temperature").alias("temperature"),
-        F.lit(True).alias("json_mode"),
+def build_requests(rows: DataFrame, prompts: DataFrame, n_conditions: int) -> DataFrame:
+    """One scorer request per row: model, temperature, JSON mode and the
+    ``system``/``user`` texts.  The ``parts`` backend gets the reply-shape suffix.
+
+    ``rows`` has a run's settings (``run_id, prompt_id, backend, model,
+    temperature``) beside a case's ``case_id, truth_text, predicted_text``;
+    ``attempt`` and ``clinic_id`` are carried along where present.  The report
+    texts stay for scorers that read them directly."""
+    configs = bounded(prompts, "prompt_configs").select("prompt_id", F.coalesce("system_prompt", F.lit("")).alias("system_prompt"), "user_prompt_template")
+    joined = rows.join(F.broadcast(configs), "prompt_id", "left")
+    user = _user_prompt(F.col("user_prompt_template"), F.col("truth_text"), F.col("predicted_text"), F.col("case_id"), n_conditions)
+    user = F.when(F.col("backend") == "parts", F.concat(user, F.lit(REPLY_SHAPE_SUFFIX))).otherwise(user)
+    return joined.select(
+        "run_id", "case_id", *(c for c in ("attempt", "clinic_id") if c in rows.columns),
+        "backend", "model", F.col("temperature").cast("double").alias("temperature"), F.lit(True).alias("json_mode"),
         F.array(F.lit("system"), F.lit("user")).alias("roles"),
-        F.array(F.col("r.system_prompt"), user).alias("texts"),
+        F.array(F.coalesce("system_prompt", F.lit("")), user).alias("texts"),
         "truth_text", "predicted_text",
     )
+
+
+def owed_requests(owed: DataFrame, cases: DataFrame, scoring_runs: DataFrame, prompts: DataFrame, n_conditions: int) -> DataFrame:
+    """Requests for the ``(run_id, case_id, attempt)`` rows in ``owed`` alone.
+
+    Runs and cases meet only where a reply is owed, so the work grows with
+    what is left to ask.  Pairs whose case or run is gone have no request."""
+    runs = small_side(scoring_runs.select("run_id", "prompt_id", "backend", "model", "temperature"))
+    texts = cases.select("case_id", "truth_text", "predicted_text", *(c for c in ("clinic_id",) if c in cases.columns))
+    return build_requests(owed.select("run_id", "case_id", "attempt").join(runs, "run_id").join(texts, "case_id"), prompts, n_conditions)

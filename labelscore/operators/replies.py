@@ -95,29 +95,28 @@ def reply_verdicts(parsed: DataFrame, vocab: DataFrame, *extra: str, strict: boo
 def reply_rejects(parsed: DataFrame, vocab: DataFrame) -> DataFrame:
     """Rejected replies (``condition`` null) and rejected entries of used
     replies, with the reason and the stored text unchanged."""
-    whole = parsed.filter(F.col("reject_reason").isNotNull()).select(
-        "reply_id", "run_id", "case_id", F.lit(None).cast("string").alias("condition"),
-        F.col("reject_reason").alias("reason"), "reply",
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("condition"), F.col("reject_reason").alias("reason")))
+    entries = F.transform(
+        _rejected_entries(vocab),
+        lambda e: F.struct(e["key"].alias("condition"), R.reject_reason(R.entry_status(e["value"])).alias("reason")),
     )
-    entries = _known_entries(parsed, vocab).filter(R.is_rejected(F.col("status"))).select(
-        "reply_id", "run_id", "case_id", "condition",
-        R.reject_reason(F.col("status")).alias("reason"), "reply",
+    rejects = F.when(F.col("reject_reason").isNotNull(), whole).when(F.col("used"), entries)
+    found = parsed.select("reply_id", "run_id", "case_id", "reply", F.explode(rejects).alias("r"))
+    return found.select("reply_id", "run_id", "case_id", "r.condition", "r.reason", "reply")
+
+
+def _rejected_entries(vocab: DataFrame):
+    """Column: a row's entries for vocabulary conditions that cannot be counted."""
+    names = F.transform(vocabulary_literal(vocab), lambda s: s["condition"])
+    return F.filter(
+        F.map_entries("conditions"),
+        lambda e: F.array_contains(names, e["key"]) & R.is_rejected(R.entry_status(e["value"])),
     )
-    return whole.unionByName(entries)
 
 
 def entry_reject_count(vocab: DataFrame):
     """Column: number of rejected vocabulary entries in a row's conditions."""
-    names = F.transform(vocabulary_literal(vocab), lambda s: s["condition"])
-    return F.coalesce(
-        F.size(
-            F.filter(
-                F.map_entries("conditions"),
-                lambda e: F.array_contains(names, e["key"]) & R.is_rejected(R.entry_status(e["value"])),
-            )
-        ),
-        F.lit(0),
-    )
+    return F.coalesce(F.size(_rejected_entries(vocab)), F.lit(0))
 
 
 def reply_coverage(parsed: DataFrame, vocab: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from labelscore.storage import ship_package
 ScorerFactory = Callable[[], Callable[[dict], str]]
 
 REPLY_OUTPUT_SCHEMA_COLUMNS = (
-    "reply_id", "run_id", "case_id", "model", "attempt",
+    "reply_id", "run_id", "case_id", "clinic_id", "model", "attempt",
     "requested_at", "received_at", "reply", "error", "latency_ms",
 )
 
@@ -79,11 +79,11 @@ def _score_partitions(factory: ScorerFactory, context: list[str]):
                 except Exception as exc:
                     reply, error, received, latency = None, f"{type(exc).__name__}: {exc}", None, None
                 out.append({
-                    "run_id": rec["run_id"], "case_id": rec["case_id"], "model": rec["model"],
+                    "run_id": rec["run_id"], "case_id": rec["case_id"], "clinic_id": rec["clinic_id"], "model": rec["model"],
                     "attempt": int(rec["attempt"]), "requested_at": requested, "received_at": received,
                     "reply": reply, "error": error, "latency_ms": latency,
                 })
-            yield pd.DataFrame(out, columns=["run_id", "case_id", "model", "attempt", "requested_at", "received_at", "reply", "error", "latency_ms"])
+            yield pd.DataFrame(out, columns=["run_id", "case_id", "clinic_id", "model", "attempt", "requested_at", "received_at", "reply", "error", "latency_ms"])
 
     return run
 
@@ -102,14 +102,16 @@ def score_requests(requests: DataFrame, factory: ScorerFactory, partitions: int
     req = with_wire(requests)
     if "attempt" not in req.columns:
         req = req.withColumn("attempt", F.lit(attempt).cast("int"))
+    if "clinic_id" not in req.columns:
+        req = req.withColumn("clinic_id", F.lit(None).cast("string"))
     context = [c for c in req.columns if c not in ("roles", "texts")]
     tasks = partitions or int(req.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = req.select(*context, "roles", "texts").repartition(tasks, "run_id", "case_id")
-    out_schema = "run_id string, case_id string, model string, attempt int, requested_at timestamp_ntz, received_at timestamp_ntz, reply string, error string, latency_ms int"
+    out_schema = f"run_id string, case_id string, clinic_id {dict(req.dtypes)['clinic_id']}, model string, attempt int, requested_at timestamp_ntz, received_at timestamp_ntz, reply string, error string, latency_ms int"
     scored = sent.mapInPandas(_score_partitions(factory, context), out_schema)
     return scored.select(
         F.xxhash64("run_id", "case_id", "attempt").alias("reply_id"),
-        "run_id", "case_id", "model", "attempt", "requested_at", "received_at", "reply", "error", "latency_ms",
+        "run_id", "case_id", "clinic_id", "model", "attempt", "requested_at", "received_at", "reply", "error", "latency_ms",
     )
 
 
@@ -129,13 +131,14 @@ def score_and_save(requests: DataFrame, factory: ScorerFactory, output: str, par
     return everything saved there.  Re-running it calls the scorer only for
     requests still unanswered."""
     spark = requests.sparkSession
-    saved = _read_if_exists(spark, output)
+    saved = saved_replies(spark, output)
     todo = pending_requests(requests, saved)
     score_requests(todo, factory, partitions).write.mode("append").parquet(output)
     return spark.read.parquet(output)
 
 
-def _read_if_exists(spark, path: str) -> DataFrame | None:
+def saved_replies(spark, path: str) -> DataFrame | None:
+    """The replies saved in ``path``; None before the first."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -148,11 +151,3 @@ def failed_cases(parsed_replies: DataFrame) -> DataFrame:
     return parsed_replies.groupBy("run_id", "case_id").agg(
         F.count_if("used").alias("_used"), (F.max("attempt") + 1).cast("int").alias("attempt")
     ).filter(F.col("_used") == 0).drop("_used")
-
-
-def rescore_failed(requests: DataFrame, parsed_replies: DataFrame, factory: ScorerFactory, output: str, partitions: int | None = None) -> DataFrame:
-    """Re-send the requests of failed or rejected cases as their next attempt
-    and append the new replies to ``output``."""
-    retry = requests.join(failed_cases(parsed_replies), ["run_id", "case_id"])
-    score_requests(retry, factory, partitions).write.mode("append").parquet(output)
-    return requests.sparkSession.read.parquet(output)

@@ -5,22 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscore.operators import prompts, upserts, vocabulary
+from labelscore.operators import prompts, replies, scoring, upserts, vocabulary
+from labelscore.sources.cases import REPORT_COLUMNS, require_columns
 from labelscore.sources.tables import read_table
 
-REPORT_COLUMNS = ("radiologist_report", "ai_report")
-
-
-class MissingColumn(ValueError):
-    pass
 
 
 def select_report_pairs(report_pairs: DataFrame) -> DataFrame:
     """Check both report columns exist (exact names) and select them as
     truth and predicted text; fails naming the first one missing."""
-    for c in REPORT_COLUMNS:
-        if c not in report_pairs.columns:
-            raise MissingColumn(f"Missing required column: {c}")
+    require_columns(report_pairs.columns, REPORT_COLUMNS)
     return report_pairs.select(
         "pair_id", "case_id", F.col("radiologist_report").alias("truth_text"), F.col("ai_report").alias("predicted_text")
     )
@@ -56,14 +50,12 @@ def render_schema_prompts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests per scoring run and current case, with the report texts."""
+def owed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorer requests for the cases that runs asked about without getting a
+    usable reply, each under its next attempt."""
+    owed = scoring.failed_cases(replies.parse_replies(read_table(spark, folder, "model_replies")))
     cases = upserts.current_cases(read_table(spark, folder, "report_pairs"))
-    return prompts.build_requests(
-        cases, read_table(spark, folder, "scoring_runs"), read_table(spark, folder, "prompt_configs"), _n_conditions(spark, folder)
+    found = prompts.owed_requests(
+        owed, cases, read_table(spark, folder, "scoring_runs"), read_table(spark, folder, "prompt_configs"), _n_conditions(spark, folder)
     )
-
-
-def build_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Scorer requests per run and current case."""
-    return requests(spark, folder).drop("truth_text", "predicted_text")
+    return found.select("run_id", "case_id", "attempt", "backend", "model", "temperature", "json_mode", "roles", "texts")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscore.operators import matrix, prompts, replies, scoring, upserts, vocabulary
+from labelscore.operators import matrix, profiles, prompts, replies, scoring, upserts, vocabulary
 from labelscore.sources.tables import read_table
 from labelscore.storage import scratch_path
 
@@ -27,7 +27,9 @@ def case_requests(spark: SparkSession, folder: str, backend: str, prompt_id: int
     configs = read_table(spark, folder, "prompt_configs")
     cases = upserts.current_cases(read_table(spark, folder, "report_pairs"))
     n = vocabulary.vocabulary_size(read_table(spark, folder, "finding_vocab"))
-    return prompts.build_requests(cases, prompt_runs(configs, backend, prompt_id), configs, n)
+    # every case goes to each chosen prompt: a few rows of a table of checked size
+    runs = F.broadcast(vocabulary.bounded(prompt_runs(configs, backend, prompt_id), "prompt_configs"))
+    return prompts.build_requests(cases.crossJoin(runs), configs, n)
 
 
 def score_cases(spark: SparkSession, folder: str, factory: scoring.ScorerFactory, backend: str,
@@ -50,15 +52,32 @@ def model_confusion_matrix(spark: SparkSession, folder: str, factory: scoring.Sc
     return matrix.model_layout(matrix.confusion_counts(verdicts, vocab))
 
 
-def rescore_failed_cases(spark: SparkSession, folder: str, factory: scoring.ScorerFactory, output: str,
-                         partitions: int | None = None) -> DataFrame:
-    """Re-send failed or rejected cases of the scoring runs as further
-    attempts, appending the new replies to ``output``, which starts as a
-    copy of the stored replies."""
-    stored = read_table(spark, folder, "model_replies").select(*[c for c in scoring.REPLY_OUTPUT_SCHEMA_COLUMNS])
-    stored.write.mode("overwrite").parquet(output)
-    saved = spark.read.parquet(output)
+def _send_owed(spark: SparkSession, folder: str, owed: DataFrame, factory: scoring.ScorerFactory, output: str, partitions: int | None) -> DataFrame:
+    """Append the replies to what is owed to ``output``; returns all replies there."""
     cases = upserts.current_cases(read_table(spark, folder, "report_pairs"))
     n = vocabulary.vocabulary_size(read_table(spark, folder, "finding_vocab"))
-    reqs = prompts.build_requests(cases, read_table(spark, folder, "scoring_runs"), read_table(spark, folder, "prompt_configs"), n)
-    return scoring.rescore_failed(reqs, replies.parse_replies(saved), factory, output, partitions)
+    requests = prompts.owed_requests(owed, cases, read_table(spark, folder, "scoring_runs"), read_table(spark, folder, "prompt_configs"), n)
+    scoring.score_requests(requests, factory, partitions).write.mode("append").parquet(output)
+    return spark.read.parquet(output)
+
+
+def _all_replies(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """The stored replies and those that earlier calls appended to ``output``."""
+    stored = read_table(spark, folder, "model_replies").select(*scoring.REPLY_OUTPUT_SCHEMA_COLUMNS)
+    later = scoring.saved_replies(spark, output)
+    return stored if later is None else stored.unionByName(later)
+
+
+def resume_scoring(spark: SparkSession, folder: str, factory: scoring.ScorerFactory, output: str, partitions: int | None = None) -> DataFrame:
+    """Restart unfinished runs: send only their unanswered cases, as the next
+    attempt, and append the replies to ``output``."""
+    owed = profiles.resume_scoring_run(_all_replies(spark, folder, output), read_table(spark, folder, "scoring_runs"))
+    return _send_owed(spark, folder, owed.withColumnRenamed("next_attempt", "attempt"), factory, output, partitions)
+
+
+def rescore_failed_cases(spark: SparkSession, folder: str, factory: scoring.ScorerFactory, output: str,
+                         partitions: int | None = None) -> DataFrame:
+    """Re-send failed or rejected cases of the scoring runs as further attempts
+    and append the new replies to ``output``.  Stored replies are not copied."""
+    owed = scoring.failed_cases(replies.parse_replies(_all_replies(spark, folder, output)))
+    return _send_owed(spark, folder, owed, factory, output, partitions)

@@ -7,40 +7,81 @@ that spreadsheet tools write for "no value" read as null.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from labelscore.operators.vocabulary import bounded_rows
 from labelscore.sources import workbooks
 
 # Cell texts read as null: the empty cell and common spellings of "no value".
 NULL_TEXTS = ("", "N/A", "NA", "null", "None", "nan")
 
-CASE_COLUMNS = ("case_id", "radiologist_report", "ai_report")
+REPORT_COLUMNS = ("radiologist_report", "ai_report")
+CASE_COLUMNS = ("case_id", *REPORT_COLUMNS)
 
 
 def _null_texts(c: str, texts: Iterable[str]) -> Column:
     return F.when(F.col(c).isin(*texts), F.lit(None).cast("string")).otherwise(F.col(c).cast("string")).alias(c)
 
 
-def read_csv_cases(spark: SparkSession, path: str | list[str], null_texts: Iterable[str] = NULL_TEXTS) -> DataFrame:
+class MissingColumn(ValueError):
+    """A table or case file lacks a column that the job needs."""
+
+
+def require_columns(found: Iterable[str], required: Iterable[str]) -> None:
+    """Fail naming the first of ``required`` that is missing (exact names)."""
+    found = set(found)
+    for c in required:
+        if c not in found:
+            raise MissingColumn(f"Missing required column: {c}")
+
+
+def csv_headers(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
+    """The different header rows of CSV files; each is one line of its file."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        "value", F.monotonically_increasing_id().alias("n"),
+    ).filter("start = 0 and value <> ''")
+    first = lines.groupBy("file").agg(F.min_by("value", "n").alias("header")).select("header").distinct()
+    return [next(csv.reader([r["header"].lstrip("\ufeff")])) for r in bounded_rows(first, "different CSV headers")]
+
+
+def read_csv_cases(spark: SparkSession, path: str | list[str], null_texts: Iterable[str] = NULL_TEXTS,
+                   columns: Iterable[str] | None = None, required: Iterable[str] = ()) -> DataFrame:
     """Read CSV files with a header row; quoted fields may hold line breaks
-    and doubled quotes.  A multi-line CSV cannot be split, so each file is
-    read by one task; ``row_number`` follows the order within the file."""
-    df = (
-        spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
-        .option("inferSchema", False).option("mode", "FAILFAST").csv(path)
+    and doubled quotes.  Each file's own header names its columns, so files
+    may order them differently or lack some; a file without a ``required``
+    column fails the job.  ``columns`` defaults to all that any file has.
+
+    A multi-line CSV cannot be split, so each file is read by one task;
+    ``row_number`` follows the order within the file."""
+    headers = csv_headers(spark, path)
+    for header in headers:
+        require_columns(header, required)
+    if columns is None:
+        columns = dict.fromkeys(c for header in sorted(headers, key=len, reverse=True) for c in header if c)
+    widths = {len(header) for header in headers} or {1}
+    names = [f"cell_{i}" for i in range(max(widths))]
+    # files of different widths have rows that are shorter than the schema
+    mode = "FAILFAST" if len(widths) == 1 else "PERMISSIVE"
+    rows = (
+        spark.read.schema(", ".join(f"{n} string" for n in names)).option("multiLine", True)
+        .option("quote", '"').option("escape", '"').option("mode", mode).csv(path)
     )
-    cols = df.columns
-    df = df.select("*", F.col("_metadata.file_name").alias("source_file"), F.monotonically_increasing_id().alias("_seq"))
-    order = Window.partitionBy("source_file").orderBy("_seq")
-    null_texts = tuple(null_texts)
-    return df.select(
-        "source_file", F.row_number().over(order).cast("bigint").alias("row_number"),
-        *[_null_texts(c, null_texts) for c in cols],
+    rows = rows.select(
+        F.array(*names).alias("cells"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_name").alias("source_file"), F.monotonically_increasing_id().alias("_seq"),
     )
+    order = Window.partitionBy("file").orderBy("_seq")
+    rows = rows.select("source_file", "cells", F.first("cells").over(order).alias("header"), F.row_number().over(order).alias("line"))
+    null_texts = tuple(null_texts)
+    cells = {c: F.get("cells", F.array_position("header", F.lit(c)).cast("int") - 1).alias(c) for c in columns}
+    named = rows.filter("line > 1").select("source_file", (F.col("line") - 1).cast("bigint").alias("row_number"), *cells.values())
+    return named.select("source_file", "row_number", *[_null_texts(c, null_texts) for c in cells])
 
 
 def read_workbook_cases(spark: SparkSession, path: str | list[str], sheet: str | None = None, columns: Iterable[str] | None = None,
@@ -108,16 +149,19 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 def read_cases(spark: SparkSession, path: str, sheet: str | None = None, columns: Iterable[str] = CASE_COLUMNS) -> DataFrame:
     """Read case files chosen by suffix: ``.csv`` (exact case) as CSV,
     ``.parquet`` as Parquet, anything else as a workbook.  Returns
-    ``source_file, row_number`` and ``columns`` as text."""
+    ``source_file, row_number`` and ``columns`` as text.  A CSV or Parquet
+    file that lacks one of the report columns asked for fails the job."""
     columns = list(columns)
+    required = [c for c in REPORT_COLUMNS if c in columns]
     files = list_files(spark, path)
-    csv = [f for f in files if f.endswith(".csv")]
+    csv_files = [f for f in files if f.endswith(".csv")]
     parquet = [f for f in files if f.endswith(".parquet")]
     other = [f for f in files if not f.endswith((".csv", ".parquet"))]
     parts = []
-    if csv:
-        parts.append(read_csv_cases(spark, csv).select("source_file", "row_number", *columns))
+    if csv_files:
+        parts.append(read_csv_cases(spark, csv_files, columns=columns, required=required))
     if parquet:
+        require_columns(spark.read.parquet(*parquet).columns, required)
         parts.append(read_parquet_cases(spark, parquet).select("source_file", "row_number", *columns))
     if other:
         parts.append(read_workbook_cases(spark, other, sheet, columns).select("source_file", "row_number", *columns))

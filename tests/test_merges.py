@@ -11,7 +11,8 @@ from labelscore.operators import manual as manual_ops
 from labelscore.operators import prompts as prompt_ops
 from labelscore.operators import vocabulary
 from labelscore.plans import current, replies
-from labelscore.plans.prompts import MissingColumn, select_report_pairs
+from labelscore.plans.prompts import select_report_pairs
+from labelscore.sources.cases import MissingColumn
 from labelscore.sources.tables import read_table
 
 

@@ -8,6 +8,9 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from labelscore.operators import scoring
+from labelscore.operators.replies import parse_replies
+from labelscore.plans import prompts, quality, scoring as jobs
+from labelscore.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -76,3 +79,28 @@ def test_failed_cases_get_next_attempt(spark):
         "run_id string, case_id string, attempt int, used boolean",
     )
     assert [tuple(r) for r in scoring.failed_cases(parsed).collect()] == [("r", "A", 3)]
+
+
+def test_restart_sends_only_what_is_owed(spark, sf001, tmp_path):
+    for name in ("report_pairs", "finding_vocab", "prompt_configs", "scoring_runs"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    # a service made up to fail for a third of all cases
+    lost = F.crc32(F.col("case_id").cast("binary")) % 3 == 0
+    replies = spark.read.parquet(f"{sf001}/model_replies.parquet").withColumns(
+        {"reply": F.when(~lost, F.col("reply")), "error": F.when(lost, "timeout").otherwise(F.col("error"))})
+    replies.write.parquet(str(tmp_path / "model_replies.parquet"))
+    owed = {(r["run_id"], r["case_id"]): r["next_attempt"] for r in quality.resume_scoring_run(spark, str(tmp_path)).collect()}
+    out = jobs.resume_scoring(spark, str(tmp_path), echo_factory, str(tmp_path / "new"), partitions=2).collect()
+    assert owed and {(r["run_id"], r["case_id"]): r["attempt"] for r in out} == owed and len(out) == len(owed)
+    assert all(r["clinic_id"] is not None for r in out)
+    again = jobs.resume_scoring(spark, str(tmp_path), echo_factory, str(tmp_path / "new"), partitions=2)
+    assert again.count() == len(out)
+
+
+def test_owed_requests_cover_cases_without_a_usable_reply(spark, sf01):
+    parsed = parse_replies(read_table(spark, sf01, "model_replies")).select("run_id", "case_id", "used").collect()
+    used = {(r["run_id"], r["case_id"]) for r in parsed if r["used"]}
+    cases = {r["case_id"] for r in read_table(spark, sf01, "report_pairs").select("case_id").collect()}
+    found = prompts.owed_requests(spark, sf01).collect()
+    assert found and sorted((r["run_id"], r["case_id"]) for r in found) == sorted(
+        {(r["run_id"], r["case_id"]) for r in parsed if r["case_id"] in cases} - used)

@@ -17,7 +17,6 @@ JOBS = {
     "unmatched_label_tokens": manual.unmatched_label_tokens,
     "top_unmatched_tokens": manual.top_unmatched_tokens,
     "manual_confusion_matrix": manual.manual_confusion_matrix,
-    "build_requests": prompts.build_requests,
     "render_schema_prompts": prompts.render_schema_prompts,
     "dedupe_scoring_sheets": manual.dedupe_scoring_sheets,
     "duplicate_replies": replies.duplicate_replies,
