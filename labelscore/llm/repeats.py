@@ -30,8 +30,8 @@ LENGTH, K = 50, 20
 SHARD = 1 << 21
 BYTES = mixed(np.arange(1, 257).astype(np.uint64))
 POSTING = np.dtype([("anchor", "<u4"), ("row", "<i8")])
-FRAGMENT = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("row", "<i8"), ("start", "<u4"), ("strings", "<u2")])
-SPAN = np.dtype([("row", "<i8"), ("start", "<u4"), ("strings", "<u2")])
+FRAGMENT = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("row", "<i8"), ("start", "<u4"), ("strings", "<u4")])
+SPAN = np.dtype([("row", "<i8"), ("start", "<u4"), ("strings", "<u4")])
 
 
 def _runs(values: np.ndarray, width: int) -> np.ndarray:
@@ -130,7 +130,7 @@ def shared_anchors(docs: DataFrame, parts: int) -> DataFrame:
             asked = np.concatenate(held)
             asked = asked[np.argsort(asked["anchor"], kind="stable")]
             same = asked["anchor"][1:] == asked["anchor"][:-1]
-            yield _by_row(np.concatenate([*known, asked[np.append(same, False) | np.append(False, same)][: len(asked)]]), parts)
+            yield _by_row(np.concatenate([*known, asked[(np.append(same, False) | np.append(False, same))[: len(asked)]]]), parts)
 
     dealt = docs.select("row", "text").mapInArrow(deal, "part int, postings binary, records binary").repartitionById(parts, F.col("part"))
     return gathered(dealt.mapInArrow(answer, "part int, records binary"), POSTING, parts, "anchors")

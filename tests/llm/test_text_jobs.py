@@ -142,6 +142,16 @@ def test_repeats_match_a_plain_search(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_long_runs_of_one_passage_are_removed_whole(spark):
+    # a made-up run whose 50-byte strings are more than 16 bits can count
+    run = "ab " * 33_350
+    rows = [(1, f"first {run}"), (2, f"SECOND {run}END")]
+    found = {r.row.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert bytes(found[1].kept).decode() == rows[0][1] and found[1].n_removed == 0
+    # the space before the run is in both documents
+    assert (bytes(found[2].kept), found[2].n_removed, found[2].n_spans) == (b"SECONDEND", len(run) + 1, 1)
+
+
 def test_languages_are_told_apart(spark, docs, none):
     # two made-up languages with their own syllables
     rng = np.random.default_rng(1)
