@@ -7,8 +7,10 @@ and the lowest ranks are taken until the source's words are reached.
 
 Ranks are never sorted as a whole.  A histogram of words by rank finds the
 narrow band where a source's sample ends, and only that band is looked at row
-by row, so a source with a third of all documents costs no single task.  After the
-first document that no longer fits, the next ``FILLERS`` ranks are tried in turn.
+by row, so a source with a third of all documents costs no single task.  What the
+first document that no longer fits leaves open is filled the same way from later
+ranks, with documents of at most half the gap.  Each such round at least halves
+the gap or runs out of them; then one larger document may close it.
 Draws come from a hash of the row, so a rerun takes the same documents.
 """
 
@@ -23,7 +25,6 @@ from labelscore.llm.rows import stored, text_or_empty
 
 WORDS = r"[^\x20\x09-\x0D]+"
 BANDS = 4096
-FILLERS = 64
 
 
 def word_count(column: str = "text") -> Column:
@@ -64,49 +65,66 @@ def rank(share: Column) -> Column:
     return odds / (odds + (1 - F.col("draw")) * share)
 
 
+def ranked(sized: DataFrame, state: DataFrame) -> DataFrame:
+    """Documents that may still fill a gap: those after the rank where their source stopped."""
+    rows = sized.join(state, sized.source.eqNullSafe(state.source))
+    return rows.select(state.source, "size", "after", "gap", "most", rank(F.col("share")).alias("rank")).filter("rank > after")
+
+
+def fill(sized: DataFrame, state: DataFrame) -> DataFrame:
+    """``state`` after one more stretch of ranks for each ``open`` source: documents
+    of at most ``most`` words, up to the first that no longer fits the ``gap``."""
+    rest = ranked(sized, state.filter("open")).filter("size <= most").withColumn("band", F.floor(F.col("rank") * BANDS))
+    words = rest.groupBy("source", "band").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+    words = words.withColumn("through", F.sum("words").over(Window.partitionBy("source").orderBy("band")))
+    end = F.when(F.col("through") > F.col("gap"), F.struct("band", (F.col("gap") - F.col("through") + F.col("words")).alias("missing")))
+    ends = words.groupBy("source").agg(F.min(end).alias("end"), (F.first("gap") - F.max("through")).alias("spare"))
+    ends = stored(ends.select(F.col("source").alias("of"), F.col("end.band").alias("end"), "end.missing", "spare"), "mix-bands")
+    # the band where the stretch ends, row by row; equal rows count together
+    band = rest.join(ends, F.col("source").eqNullSafe(F.col("of")) & (F.col("band") == F.col("end")))
+    band = band.withColumn("taken", F.sum("size").over(Window.partitionBy("source").orderBy("rank")))
+    fits = F.col("taken") <= F.col("missing")
+    stops = band.groupBy(F.col("source").alias("stopped")).agg(
+        F.min(F.when(~fits, F.col("rank"))).alias("before"), F.min(F.when(fits, F.col("missing") - F.col("taken")).otherwise(F.col("missing"))).alias("left"))
+    found = ends.join(stops, F.col("of").eqNullSafe(F.col("stopped")), "left").select(
+        "of", F.coalesce("before", F.lit(2.0)).alias("before"), F.coalesce("left", "spare").alias("left"))
+    stretch = F.array_append("stretches", F.struct("after", "before", "most"))
+    going = F.coalesce((F.col("before") < 2) & (F.col("left") >= 1), F.lit(False))
+    return state.join(found, state.source.eqNullSafe(found.of), "left").select(
+        "source", "source_size", "target", "whole", "share",
+        F.when(F.col("left").isNotNull(), stretch).otherwise(F.col("stretches")).alias("stretches"),
+        F.when(going, F.col("before")).otherwise(F.col("after")).alias("after"),
+        F.when(going, F.col("left") / 2).otherwise(F.col("most")).alias("most"),
+        F.coalesce("left", "gap").alias("gap"), going.alias("open"))
+
+
 def sample_limits(sized: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
     """Per source: ``source_size``, ``target``, certain ``whole`` copies, the
-    inclusion ``share`` of one more, the highest ``last`` rank that gets it, and
-    the ``closing`` ranks that get it as well.
+    inclusion ``share`` of one more, the ``stretches`` of ranks that get it, with
+    the most words a document may have there, and the ``closing`` rank that gets
+    it as well.
 
     ``sized`` has ``source``, ``size`` and ``draw``."""
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = source_targets(sized, weights, most).withColumn("whole", F.floor(ratio)).withColumn("share", ratio - F.col("whole"))
-    targets = stored(targets.withColumn("wanted", F.col("share") * F.col("source_size")), "mix-targets")
-    ranked = sized.join(targets, sized.source.eqNullSafe(targets.source)).select(
-        targets.source, "size", "wanted", rank(F.col("share")).alias("rank")
-    ).filter("wanted > 0").withColumn("band", F.floor(F.col("rank") * BANDS))
-    words = ranked.groupBy("source", "band").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
-    through = F.sum("words").over(Window.partitionBy("source").orderBy("band"))
-    ends = words.withColumn("through", through).filter("through >= wanted and through - words < wanted")
-    ends = stored(ends.select(F.col("source").alias("of"), F.col("band").alias("end"), (F.col("wanted") - F.col("through") + F.col("words")).alias("missing")), "mix-bands")
-    # the band where the sample ends, row by row: all ranks that still fit
-    band = ranked.join(ends, F.col("source").eqNullSafe(F.col("of")) & (F.col("band") == F.col("end")))
-    taken = F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
-    fitting = band.withColumn("taken", taken).filter("taken <= missing").groupBy("source").agg(F.max("rank").alias("rank"), F.max("taken").alias("taken"))
-    last = ends.join(fitting, ends.of.eqNullSafe(fitting.source), "left").select(
-        "of", F.coalesce("rank", F.col("end") / BANDS - 1e-12).alias("last"), (F.col("missing") - F.coalesce("taken", F.lit(0))).alias("gap"))
-    last = stored(last, "mix-last")
-    # the next ranks fill what is left, passing over documents that no longer fit
-    rest = ranked.join(last, F.col("source").eqNullSafe(F.col("of"))).filter("rank > last")
-    order = F.row_number().over(Window.partitionBy("source").orderBy("rank", "size"))
-    after = rest.withColumn("nth", order).filter(F.col("nth") <= FILLERS).groupBy("source").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("next"), F.first("gap").alias("gap"))
-
-    def fill(state, row):
-        taken = F.struct((state.gap - row["size"]).alias("gap"), F.array_append(state.ranks, row["rank"]).alias("ranks"))
-        return F.when(row["size"] <= state.gap, taken).otherwise(state)
-
-    start = F.struct(F.col("gap"), F.array().cast("array<double>").alias("ranks"))
-    closing = after.select(F.col("source").alias("closed"), F.aggregate("next", start, fill)["ranks"].alias("closing"))
-    limits = targets.join(last, targets.source.eqNullSafe(last.of), "left").join(closing, F.col("source").eqNullSafe(F.col("closed")), "left")
-    return limits.select("source", "source_size", "target", "whole", "share", F.coalesce("last", F.lit(-1.0)).alias("last"), F.coalesce("closing", F.array().cast("array<double>")).alias("closing"))
+    gap = F.col("share") * F.col("source_size")
+    state = stored(targets.select(
+        "*", F.array().cast("array<struct<after:double,before:double,most:double>>").alias("stretches"),
+        F.lit(-1.0).alias("after"), F.lit(float("inf")).alias("most"), gap.alias("gap"), (gap > 0).alias("open")), "mix-targets")
+    while not state.filter("open").isEmpty():
+        state = stored(fill(sized, state), "mix-stretches")
+    # smaller documents have run out, so at most one of the others fits
+    larger = ranked(sized, state).filter("size > most and size <= gap").groupBy("source", "rank").agg(F.sum("size").alias("size"), F.first("gap").alias("gap"))
+    closing = larger.filter("size <= gap").groupBy(F.col("source").alias("closed")).agg(F.min("rank").alias("closing"))
+    return state.join(closing, F.col("source").eqNullSafe(F.col("closed")), "left").select(
+        "source", "source_size", "target", "whole", "share", "stretches", F.coalesce("closing", F.lit(-1.0)).alias("closing"))
 
 
 def copies() -> Column:
     """How often the mix takes a row joined to its source's limits."""
     own = rank(F.col("share"))
-    return (F.col("whole") + ((own <= F.col("last")) | F.array_contains("closing", own)).cast("long")).cast("long")
+    inside = F.exists("stretches", lambda s: (own > s.after) & (own < s.before) & (F.col("size") <= s.most))
+    return (F.col("whole") + (inside | (own == F.col("closing"))).cast("long")).cast("long")
 
 
 def measured(docs: DataFrame, seed: int = 17) -> DataFrame:
@@ -129,6 +147,6 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: f
     mix takes it."""
     sized = stored(measured(docs, seed), "mix-sizes")
     limits = stored(sample_limits(sized, weights, most), "mix-limits").withColumnRenamed("source", "of")
-    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("from"), draw(seed).alias("draw"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("from"), word_count().alias("size"), draw(seed).alias("draw"))
     taken = rows.join(limits, F.col("from").eqNullSafe(F.col("of"))).select("row", copies().alias("copies"))
     return taken.filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -99,6 +99,19 @@ def test_mix_meets_targets_and_repeats_itself(spark, none):
     assert mixing.mix_plan(none).count() == mixing.mix_documents(none).count() == 0
 
 
+def test_mix_fills_the_gap_before_a_very_long_document(spark):
+    # made-up sources of 400-word documents; one also has a document of 500,000 words, which comes up when 480,000 are missing
+    long = spark.range(5000, 6000).selectExpr("id as doc_id", "repeat('w ', 500000) as text")
+    at = long.filter(mixing.draw(17).between(0.36, 0.39)).first().doc_id
+    docs = spark.range(2651).selectExpr(
+        f"if(id = 2650, {at}, id) as doc_id", "repeat('w ', if(id = 2650, 500000, 400)) as text", "if(id < 650, 'b', 'a') as source")
+    rows = [r for r in mixing.mix_plan(docs, weights=(1, 1)).collect() if r.source == "a"]
+    assert rows[0].target == 780_000 and [r.copies for r in rows if r.doc_id == at] == [0]
+    assert 0 <= 780_000 - sum(r["size"] * r.copies for r in rows) < 400
+    mixed = mixing.mix_documents(docs, weights=(1, 1))
+    assert mixed.filter("source = 'a'").count() == sum(r.copies for r in rows)
+
+
 def shingle_set(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
