@@ -8,7 +8,9 @@ In a group, an explicit allow goes before a block.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"://([^/?#]*)([^?#]*)"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host(url: str | Column) -> Column:
@@ -52,11 +55,23 @@ def longest_rule(rules: Sequence[tuple[str, str, str]]) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """``(address, target)``: where pages redirect to or what they name as canonical."""
+    """``(address, target)``: where pages redirect to or what they name as canonical.
+
+    Relative links start from the page's base address, or else from its URL."""
+
+    def resolve(url, base, link):
+        if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", link):
+            return link
+        try:
+            return urljoin(urljoin(url, base), link)
+        except ValueError:  # not a URL
+            return None
+
     targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
-    marked = pages.filter(F.col("html").rlike("(?i)canonical|http-equiv"))
-    found = marked.select(address(F.col("url")).alias("address"), F.explode(targets).alias("link")).filter(F.col("link").contains("://"))
-    return found.select("address", address(F.col("link")).alias("target")).filter("address <> '' and target <> ''").distinct()
+    marked = pages.filter(F.col("html").rlike("(?i)canonical|http-equiv") & F.col("url").contains("://"))
+    found = marked.select("url", F.regexp_extract("html", BASE, 1).alias("base"), F.explode(targets).alias("link")).filter("link <> ''")
+    found = found.select("url", F.udf(resolve, "string")("url", "base", "link").alias("link")).filter(F.col("link").contains("://"))
+    return found.select(address(F.col("url")).alias("address"), address(F.col("link")).alias("target")).filter("address <> '' and target <> ''").distinct()
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], redirects: DataFrame | None = None) -> DataFrame:

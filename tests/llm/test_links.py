@@ -46,3 +46,15 @@ def test_url_rules_and_aliases(spark):
     assert found[4] == found[5] == ("", "", None, "allow")
     assert [found[i][3] for i in (6, 7, 8, 10)] == ["block", "block", "block", "allow"]
     assert found[11][2:] == (None, "allow") and found[12][2:] == ("net/es/", "block")  # an allowed alias goes first
+
+
+def test_relative_links_carry_decisions(spark):
+    canonical = '<link rel="canonical" href="{}">'
+    pages = [  # made-up pages
+        (1, "http://s.net/a/1", canonical.format("/es/x")), (2, "https://a.org/2", canonical.format("//s.net/es/x")),
+        (3, "http://s.net/a/b/3", '<meta http-equiv="refresh" content="0; url=../../es/x">'), (4, "http://s.net/es/x", ""),
+        (5, "http://a.org/5", '<base href="http://s.net/es/">' + canonical.format("x")), (6, "http://a.org/6", canonical.format("/es/x")),
+        (7, "http://a.org/7", canonical.format("//[broken")), (8, "http://a.org/8", canonical.format("mailto:x")), (9, None, canonical.format("/es/x")),
+    ]
+    found = url_rules.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "s.net", "/es/")]).collect()
+    assert sorted(r.page_id for r in found if r.verdict == "block") == [1, 2, 3, 4, 5] and len(found) == len(pages)
