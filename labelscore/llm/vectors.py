@@ -5,7 +5,7 @@ Vectors are dealt into shards.  Each shard's task builds a small-world graph
 of its own vectors, and then answers every vector's query, a block at a time.
 A query whose whole beam lies above the limit is asked again with a wider
 one.  In each block, some queries are also answered by comparing with the
-whole shard; the beam doubles until hardly a link is missed.  Cosines are
+whole shard; the beam doubles until their mean share of links found is high enough.  Cosines are
 then computed in double precision, and only links that hold count.
 """
 
@@ -32,13 +32,20 @@ class Shard:
         self.graph = SmallWorld(vectors)
         self.limit, self.every, self.recall, self.beam = limit, audit_every, recall, 64
 
-    def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(query, vector)`` places of all pairs found at or above the limit."""
+    def near(self, queries: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(query, vector)`` places of all pairs found at or above the limit, but
+        for vectors with themselves.
+
+        Each audited query with links counts alike, however many it has."""
         sample = np.arange(0, len(queries), self.every)
-        truth = int((queries[sample] @ self.vectors.T >= self.limit).sum())
+        truth = ((queries[sample] @ self.vectors.T >= self.limit) & (ids[sample, None] != self.ids)).sum(axis=1)
+        linked = truth > 0
         while True:
             rows, at = self._found(queries, self.beam)
-            if (rows % self.every == 0).sum() >= self.recall * truth or self.beam >= len(self.vectors):
+            other = ids[rows] != self.ids[at]
+            rows, at = rows[other], at[other]
+            shares = np.bincount(rows, minlength=len(queries))[sample][linked] / truth[linked]
+            if shares.sum() >= self.recall * len(shares) or self.beam >= len(self.vectors):
                 return rows, at
             self.beam *= 2
 
@@ -96,9 +103,7 @@ def shard_links(vectors: DataFrame, shards: int, limit: float, audit_every: int,
                 shard = built[size]
                 for at in range(0, len(ids), 1000):
                     some = ids[at : at + 1000]
-                    row, place = shard.near(queries[at : at + 1000])
-                    other = some[row] != shard.ids[place]
-                    row, place = row[other], place[other]
+                    row, place = shard.near(queries[at : at + 1000], some)
                     nodes, codes = np.unique(np.concatenate([some[row], shard.ids[place]]), return_inverse=True)
                     links = np.zeros(len(nodes), np.int64)
                     np.add.at(links, codes[: len(row)], shard.times[place])

@@ -31,6 +31,29 @@ def test_vector_links_match_all_pairs(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_small_groups_count_in_the_audit():
+    # a made-up group of 300 near copies beside ten pairs, which narrow searches miss
+    x = np.eye(11)[np.append(np.zeros(300, int), np.repeat(np.arange(1, 11), 2))]
+    x += 0.01 * np.random.default_rng(4).normal(size=x.shape)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+
+    class Narrow:
+        order = np.arange(len(x))
+
+        def search(self, queries, beam):
+            sims = queries @ x.T
+            if beam < 128:
+                sims[:, 300:] = -1
+            ids = np.argsort(-sims, axis=1)[:, :beam]
+            return np.take_along_axis(sims, ids, axis=1), ids
+
+    ids = np.arange(len(x))
+    shard = vectors.Shard(ids, np.ones(len(x), np.int64), x, 0.95, 1, 0.99)
+    shard.graph = Narrow()
+    rows, _ = shard.near(x, ids)
+    assert np.bincount(rows).tolist() == [299] * 300 + [1] * 20
+
+
 def test_url_rules_and_aliases(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/x/"), ("allow", "www.bad.com", "/x/"), ("block", "net", "/es/")]
     canonical = '<link rel="canonical" href="{}">'
