@@ -2,8 +2,11 @@
 
 import hashlib
 import random
+import re
 
-from labelscore.llm import chat
+import pytest
+
+from labelscore.llm import chat, conversation_trie
 
 TURNS = "conv_id long, turn long, role string, text string, part string, block int"
 
@@ -57,3 +60,45 @@ def test_long_rows_end(monkeypatch):
     batches = [pa.RecordBatch.from_pydict({"conv_id": [1] * 4 + [2], "block": [0] * 5, "role": ["user"] * 5, "text": ["x" * 60] * 5}) for _ in range(3)]
     found = pa.Table.from_batches(chat._formatted(batches)).to_pylist()
     assert sum(r["n_turns"] for r in found) == 15 and len({r["part"] for r in found}) == len(found)
+
+
+def plain_trie(conversations):
+    """Every node of ``{conv_id: [(role, text), ...]}``, counted one by one."""
+    members, children = {}, {}
+    for conv, own in conversations.items():
+        for d in range(len(own) + 1):
+            node = tuple(own[:d])
+            members.setdefault(node, []).append(conv)
+            if d:
+                children.setdefault(node[:-1], set()).add(node)
+    words = {n: len(re.findall(r"[^\x20\x09-\x0D]+", n[-1][1])) if n else 0 for n in members}
+    out = set()
+    for node, convs in members.items():
+        below = [n for n in members if n[: len(node)] == node]
+        ends = ",".join(str(c) for c in sorted(convs) if len(conversations[c]) == len(node))
+        out.add((
+            min(convs), len(node), min(members[node[:-1]]) if node else None, len(convs), len(children.get(node, ())),
+            sum(n not in children for n in below), sum((len(members[n]) - 1) * words[n] for n in below), hashlib.sha256(ends.encode()).hexdigest(),
+        ))
+    return out
+
+
+@pytest.mark.parametrize("block", [5, 40, 1 << 18])
+def test_trie_matches_a_plain_count(spark, block):
+    rng = random.Random(block)
+    said = [("user", "a b"), ("user", "a"), ("assistant", "c  d e"), ("", ""), ("assistant", "")]  # made up
+    conversations = {c: [rng.choice(said) for _ in range(rng.choice([0, 1, 2, 3, 5, 9]))] for c in range(200)}
+    conversations |= {c: [said[0], said[2]] for c in range(200, 260)} | {300: [said[0]] * 50}
+    rows = [(c, t, r or None, x or None, "p", 1) for c, own in conversations.items() for t, (r, x) in enumerate(own)]
+    turns = spark.createDataFrame([*rows, (None, 1, "user", "lost", "p", 1)], TURNS)
+    convs = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
+    found = conversation_trie.conversation_trie(turns, convs, block).collect()
+    expected = plain_trie(conversations)
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_trie_of_nothing(spark):
+    none = spark.createDataFrame([], TURNS)
+    assert conversation_trie.conversation_trie(none).count() == 0
+    lone = conversation_trie.conversation_trie(none, spark.createDataFrame([(7,)], "conv_id long")).collect()
+    assert [tuple(r)[:7] for r in lone] == [(7, 0, None, 1, 0, 1, 0)]
