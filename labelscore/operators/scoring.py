@@ -4,9 +4,10 @@ The scorer is a factory: called once per partition on an executor, it
 returns a callable that takes one request (a dict with the wire body and the
 request columns) and returns the reply text, raising on failure.  Requests
 are spread over ``partitions`` tasks, which also caps the number of
-concurrent calls.  Calls are costly and not repeatable, so replies are
-written out before anything parses them, and a restart sends only the
-requests that still lack an answer.
+concurrent calls.  Calls are costly and not repeatable, so they go out in waves,
+and each wave's replies are saved before the next one starts.  A run that fails
+loses the replies of one wave at most, and a restart sends only the requests that
+still lack an answer.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from datetime import datetime, timezone
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from labelscore.storage import ship_package
+from labelscore.storage import scratch_path, ship_package
 
 ScorerFactory = Callable[[], Callable[[dict], str]]
 
@@ -126,23 +128,41 @@ def pending_requests(requests: DataFrame, saved_replies: DataFrame | None) -> Da
     return rest.withColumn("attempt", (F.coalesce("_last", F.lit(0)) + 1).cast("int")).drop("_last", "_answered")
 
 
-def score_and_save(requests: DataFrame, factory: ScorerFactory, output: str, partitions: int | None = None) -> DataFrame:
+def send_in_waves(requests: DataFrame, factory: ScorerFactory, output: str, partitions: int | None = None, wave: int = 10_000) -> None:
+    """Score ``requests`` and append the replies to ``output``, about ``wave`` at a time.
+
+    Each wave is a job of its own, as Spark publishes a job's files only when all
+    its tasks are done.  Requests are rendered once, and each wave reads its own."""
+    spark = requests.sparkSession
+    waves = -(-requests.count() // wave)
+    if not waves:
+        return
+    held = scratch_path(spark, "requests")
+    number = F.pmod(F.xxhash64("run_id", "case_id"), F.lit(waves)).cast("int")
+    requests.withColumn("wave", number).repartition(waves, "wave").write.partitionBy("wave").parquet(held)
+    ready = spark.read.schema(StructType([*requests.schema, StructField("wave", IntegerType())])).parquet(held)
+    for i in range(waves):
+        score_requests(ready.filter(F.col("wave") == i).drop("wave"), factory, partitions).write.mode("append").parquet(output)
+
+
+def score_and_save(requests: DataFrame, factory: ScorerFactory, output: str, partitions: int | None = None, wave: int = 10_000) -> DataFrame:
     """Score the pending requests, append their replies to ``output`` and
     return everything saved there.  Re-running it calls the scorer only for
     requests still unanswered."""
     spark = requests.sparkSession
-    saved = saved_replies(spark, output)
-    todo = pending_requests(requests, saved)
-    score_requests(todo, factory, partitions).write.mode("append").parquet(output)
-    return spark.read.parquet(output)
+    send_in_waves(pending_requests(requests, saved_replies(spark, output)), factory, output, partitions, wave)
+    found = saved_replies(spark, output)
+    return score_requests(requests.limit(0), factory, 1) if found is None else found
 
 
 def saved_replies(spark, path: str) -> DataFrame | None:
-    """The replies saved in ``path``; None before the first."""
+    """The replies saved in ``path``; None before the first.  A run that failed in
+    its first wave leaves a folder without replies."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(path) if fs.exists(p) else None
+    files = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return spark.read.parquet(path) if any(f.endswith(".parquet") for f in files) else None
 
 
 def failed_cases(parsed_replies: DataFrame) -> DataFrame:

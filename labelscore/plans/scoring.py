@@ -57,8 +57,9 @@ def _send_owed(spark: SparkSession, folder: str, owed: DataFrame, factory: scori
     cases = upserts.current_cases(read_table(spark, folder, "report_pairs"))
     n = vocabulary.vocabulary_size(read_table(spark, folder, "finding_vocab"))
     requests = prompts.owed_requests(owed, cases, read_table(spark, folder, "scoring_runs"), read_table(spark, folder, "prompt_configs"), n)
-    scoring.score_requests(requests, factory, partitions).write.mode("append").parquet(output)
-    return spark.read.parquet(output)
+    scoring.send_in_waves(requests, factory, output, partitions)
+    found = scoring.saved_replies(spark, output)
+    return scoring.score_requests(requests.limit(0), factory, 1) if found is None else found
 
 
 def _all_replies(spark: SparkSession, folder: str, output: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Batch scoring with a scorer supplied by the caller."""
 
 import json
+import os
 import sys
+import uuid
 
 import pytest
 from pyspark import cloudpickle
@@ -104,3 +106,37 @@ def test_owed_requests_cover_cases_without_a_usable_reply(spark, sf01):
     found = prompts.owed_requests(spark, sf01).collect()
     assert found and sorted((r["run_id"], r["case_id"]) for r in found) == sorted(
         {(r["run_id"], r["case_id"]) for r in parsed if r["case_id"] in cases} - used)
+
+
+def test_a_run_that_dies_keeps_its_replies(spark, tmp_path):
+    calls, output = tmp_path / "calls", str(tmp_path / "replies")
+    calls.mkdir()
+    rows = [("r", f"c{i}", "messages", "m", 0.1, True, ["user"], [f"text {i}"]) for i in range(60)]  # made up
+    requests = spark.createDataFrame(
+        rows, "run_id string, case_id string, backend string, model string, temperature double, json_mode boolean, roles array<string>, texts array<string>"
+    )
+
+    def dying(after):
+        def factory():
+            def scorer(request):
+                if len(list(calls.iterdir())) >= after:
+                    os._exit(1)  # the worker dies, as when its executor is lost
+                (calls / f"{request['case_id']}-{uuid.uuid4().hex}").touch()
+                return "{}"
+
+            return scorer
+
+        return factory
+
+    with pytest.raises(Exception, match="crashed|exited|EOF|Job aborted"):
+        scoring.score_and_save(requests, dying(0), output, 1, wave=10)
+    assert scoring.saved_replies(spark, output) is None
+    with pytest.raises(Exception, match="crashed|exited|EOF|Job aborted"):
+        scoring.score_and_save(requests, dying(35), output, 1, wave=10)
+    kept = {r.case_id for r in spark.read.parquet(output).collect()}
+    assert 10 < len(kept) <= 35
+    before = set(calls.iterdir())
+    every = scoring.score_and_save(requests, dying(1000), output, 1, wave=10)
+    sent = {f.name.split("-")[0] for f in set(calls.iterdir()) - before}
+    assert sent == {f"c{i}" for i in range(60)} - kept
+    assert every.count() == 60 and every.select("case_id").distinct().count() == 60
