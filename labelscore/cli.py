@@ -10,71 +10,26 @@ Scoring jobs need a scorer supplied in code and are not listed.
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelscore.plans import compare, current, manual, prompts, quality, replies, rules, streams
+from labelscore.plans import compare, current, manual, prompts, quality, replies, review, rules, streams
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "vocabulary_table": manual.vocabulary_table,
-    "alias_table": manual.alias_table,
-    "unpivot_outcomes": manual.unpivot_outcomes,
-    "clean_label_lists": manual.clean_label_lists,
-    "manual_verdicts": manual.manual_verdicts,
-    "unmatched_label_tokens": manual.unmatched_label_tokens,
-    "top_unmatched_tokens": manual.top_unmatched_tokens,
-    "group_unmatched_tokens": manual.group_unmatched_tokens,
-    "dedupe_scoring_sheets": manual.dedupe_scoring_sheets,
-    "manual_confusion_matrix": manual.manual_confusion_matrix,
-    "reply_verdicts": replies.reply_verdicts,
-    "reply_rejects": replies.reply_rejects,
-    "reply_confusion_matrix": replies.reply_confusion_matrix,
-    "preview_matrix": replies.preview_matrix,
-    "write_matrix": replies.write_matrix,
-    "micro_macro_totals": replies.micro_macro_totals,
-    "body_system_matrix": replies.body_system_matrix,
-    "per_case_matrix": replies.per_case_matrix,
-    "reply_coverage": replies.reply_coverage,
-    "reply_parse_quality": replies.reply_parse_quality,
-    "contradicting_verdicts": replies.contradicting_verdicts,
-    "duplicate_replies": replies.duplicate_replies,
-    "late_replies": replies.late_replies,
-    "count_run_totals": replies.count_run_totals,
-    "upsert_report_pairs": current.upsert_report_pairs,
-    "upsert_verdicts": current.upsert_verdicts,
-    "find_mentions": rules.find_mentions,
-    "mention_polarity": rules.mention_polarity,
-    "rule_verdicts": rules.rule_verdicts,
-    "extract_evidence": rules.extract_evidence,
-    "misspelling_candidates": rules.misspelling_candidates,
-    "condition_prevalence": rules.condition_prevalence,
-    "condition_cooccurrence": rules.condition_cooccurrence,
-    "rule_matrix_by_species": rules.rule_matrix_by_species,
-    "rule_vs_model_disagreements": rules.rule_vs_model_disagreements,
-    "rule_confusion_matrix": rules.rule_confusion_matrix,
-    "run_confusion_matrix": compare.run_confusion_matrix,
-    "report_text_profile": quality.report_text_profile,
-    "sheet_case_coverage": quality.sheet_case_coverage,
-    "case_history": quality.case_history,
-    "latency_percentiles_by_model": quality.latency_percentiles_by_model,
-    "approx_cases_by_clinic": quality.approx_cases_by_clinic,
-    "resume_scoring_run": quality.resume_scoring_run,
-    "manual_vs_model_disagreements": compare.manual_vs_model_disagreements,
-    "manual_model_agreement": compare.manual_model_agreement,
-    "review_sample_disagreements": compare.review_sample_disagreements,
-    "reply_matrix_by_month": compare.reply_matrix_by_month,
-    "model_comparison": compare.model_comparison,
-    "project_report_pairs": prompts.project_report_pairs,
-    "scan_prompt_table": prompts.scan_prompt_table,
-    "render_prompts": prompts.render_prompts,
-    "render_schema_prompts": prompts.render_schema_prompts,
-    "owed_requests": prompts.owed_requests,
-    "stream_ingest_replies": streams.stream_ingest_replies,
-    "streaming_reply_rejects": streams.streaming_reply_rejects,
-    "streaming_run_progress": streams.streaming_run_progress,
-    "streaming_daily_outcomes": streams.streaming_daily_outcomes,
-}
+
+def _jobs(*modules) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of ``modules`` that take a session and a folder."""
+    found = {}
+    for module in modules:
+        for name, job in vars(module).items():
+            own = inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+            if own and list(inspect.signature(job).parameters)[:2] == ["spark", "folder"]:
+                found[name] = job
+    return found
+
+
+JOBS = _jobs(manual, replies, current, rules, compare, review, quality, prompts, streams)
 
 
 def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from labelscore.functions.metrics import classify
+
 
 def manual_case_outcomes(manual_verdicts: DataFrame) -> DataFrame:
     """One manual outcome per (case, condition).
@@ -60,3 +62,44 @@ def sample_per_condition(rows: DataFrame, k: int = 5, seed: int = 0) -> DataFram
     order = F.xxhash64(F.lit(seed), "run_id", "case_id", "ordinal")
     w = Window.partitionBy("ordinal").orderBy(order, "run_id", "case_id")
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn")
+
+
+def consensus(verdicts: DataFrame) -> DataFrame:
+    """Each case's findings by majority over the runs that judged it.
+
+    ``verdicts`` has one row per run, case and condition.  More than half of the
+    votes settle a side as 1, so a tie is 0; ``unanimous`` marks cases where all
+    runs gave the same outcome."""
+    truth, prediction = F.col("outcome").isin("TP", "FN"), F.col("outcome").isin("TP", "FP")
+    counted = verdicts.groupBy("case_id", "ordinal", "condition").agg(
+        F.count(F.lit(1)).alias("votes"), F.count_if(truth).alias("truth_votes"), F.count_if(prediction).alias("prediction_votes"),
+        (F.min("outcome") == F.max("outcome")).alias("unanimous"),
+    )
+    sides = {side: (2 * F.col(f"{side}_votes") > F.col("votes")).cast("int") for side in ("truth", "prediction")}
+    settled = counted.withColumns(sides).withColumn("outcome", classify(F.col("truth"), F.col("prediction")))
+    return settled.select(
+        "case_id", "ordinal", "condition", "votes", "truth_votes", "prediction_votes", "truth", "prediction", "outcome", "unanimous"
+    )
+
+
+def paired_runs(pairs: DataFrame) -> DataFrame:
+    """How two runs compare on the cases and conditions that both judged, against
+    the reader's outcomes, with McNemar's statistic.
+
+    ``pairs`` is :func:`manual_model_pairs`.  Items on which the same runs were
+    right and wrong are counted together before runs are paired, so no verdict is
+    joined with another."""
+    right = F.col("manual_outcome") == F.col("model_outcome")
+    judged = F.array_sort(F.collect_list(F.struct("run_id", right.alias("right")))).alias("runs")
+    items = pairs.groupBy("case_id", "ordinal", "condition").agg(judged)
+    alike = items.filter(F.size("runs") > 1).groupBy("ordinal", "condition", "runs").agg(F.count(F.lit(1)).alias("n"))
+    two = F.transform("runs", lambda a: F.transform(F.filter("runs", lambda b: b["run_id"] > a["run_id"]), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    each = alike.select("ordinal", "condition", "n", F.explode(F.flatten(two)).alias("p"))
+    a, b = F.col("p.a.right"), F.col("p.b.right")
+    cells = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}
+    found = each.groupBy(F.col("p.a.run_id").alias("run_a"), F.col("p.b.run_id").alias("run_b"), "ordinal", "condition").agg(
+        F.sum("n").alias("items"), *[F.coalesce(F.sum(F.when(own, F.col("n"))), F.lit(0)).alias(name) for name, own in cells.items()]
+    )
+    apart = F.col("only_a_right") + F.col("only_b_right")
+    change = (F.col("only_a_right") - F.col("only_b_right")).cast("double")
+    return found.withColumn("mcnemar", F.when(apart > 0, change * change / apart))

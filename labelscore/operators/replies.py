@@ -105,13 +105,15 @@ def reply_rejects(parsed: DataFrame, vocab: DataFrame) -> DataFrame:
     return found.select("reply_id", "run_id", "case_id", "r.condition", "r.reason", "reply")
 
 
+def vocabulary_entries(vocab: DataFrame):
+    """Column: a row's entries for vocabulary conditions, as ``key`` and ``value``."""
+    names = F.transform(vocabulary_literal(vocab), lambda s: s["condition"])
+    return F.filter(F.map_entries("conditions"), lambda e: F.array_contains(names, e["key"]))
+
+
 def _rejected_entries(vocab: DataFrame):
     """Column: a row's entries for vocabulary conditions that cannot be counted."""
-    names = F.transform(vocabulary_literal(vocab), lambda s: s["condition"])
-    return F.filter(
-        F.map_entries("conditions"),
-        lambda e: F.array_contains(names, e["key"]) & R.is_rejected(R.entry_status(e["value"])),
-    )
+    return F.filter(vocabulary_entries(vocab), lambda e: R.is_rejected(R.entry_status(e["value"])))
 
 
 def entry_reject_count(vocab: DataFrame):

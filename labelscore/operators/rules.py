@@ -26,6 +26,8 @@ from labelscore.operators.vocabulary import bounded, bounded_rows, vocabulary_li
 from labelscore.storage import spread
 
 SIDES = (("truth", "truth_text"), ("ai", "predicted_text"))
+# Words of its clause that a mention carries from before and after it.
+NEAR_WORDS = 4
 
 
 PROBE_SCHEMA = (
@@ -144,13 +146,16 @@ def matches(span_rows: DataFrame, probes: DataFrame) -> DataFrame:
         F.when(F.col("kind") != "cue", F.col("phrase")).alias("phrase"),
         "ordinal", "condition", F.when(F.col("kind") != "cue", F.col("distance")).alias("distance"),
         F.when(F.col("kind") != "cue", _evidence(F.col("w"), F.col("start_word"))).alias("evidence"),
+        F.slice("w", F.greatest(F.col("start_word") - NEAR_WORDS + 1, F.lit(1)), F.least(F.col("start_word"), F.lit(NEAR_WORDS))).alias("words_before"),
+        F.slice("w", F.col("end_word") + 2, NEAR_WORDS).alias("words_after"),
         "cue",
     )
 
 
 def analyse(pairs: DataFrame, vocab: DataFrame, aliases: DataFrame, partitions: int | None = None) -> DataFrame:
     """All mentions with polarity: ``pair_id, side, clause, start_word,
-    end_word, ordinal, condition, distance, phrase, evidence, polarity``.
+    end_word, ordinal, condition, distance, phrase, evidence, words_before,
+    words_after, polarity``.
 
     ``pairs`` needs ``pair_id``, ``truth_text`` and ``predicted_text``."""
     span_rows = spans(sides(spread(pairs)))
@@ -182,7 +187,7 @@ def analyse(pairs: DataFrame, vocab: DataFrame, aliases: DataFrame, partitions:
     ev = ev.withColumn("_cue", F.last("cue", ignorenulls=True).over(order))
     return ev.filter(~is_cue).select(
         "pair_id", "side", "clause", "start_word", "end_word", "ordinal", "condition", "distance",
-        "phrase", "evidence", F.coalesce("_cue", F.lit("affirmed")).alias("polarity"),
+        "phrase", "evidence", "words_before", "words_after", F.coalesce("_cue", F.lit("affirmed")).alias("polarity"),
     )
 
 

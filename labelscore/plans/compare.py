@@ -19,7 +19,8 @@ def _verdict_sets(spark, folder) -> DataFrame:
     return upserts.merge_verdicts(None, upserts.reply_verdict_sets(parsed, _vocab(spark, folder)))
 
 
-def _pairs(spark, folder) -> DataFrame:
+def manual_model_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases and conditions that a reader and a run judged, with both outcomes."""
     sheets = manual.dedupe_scoring_sheets(read_table(spark, folder, "scoring_sheets"))
     lists = manual.clean_label_lists(sheets, read_table(spark, folder, "finding_aliases"))
     manual_side = compare.manual_case_outcomes(manual.manual_verdicts(lists, _vocab(spark, folder)))
@@ -28,17 +29,17 @@ def _pairs(spark, folder) -> DataFrame:
 
 def manual_vs_model_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Case-condition pairs where a reader and a run's current reply differ."""
-    return compare.disagreements(_pairs(spark, folder))
+    return compare.disagreements(manual_model_pairs(spark, folder))
 
 
 def manual_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Agreement and Cohen's kappa per run and condition."""
-    return compare.agreement_with_kappa(_pairs(spark, folder))
+    return compare.agreement_with_kappa(manual_model_pairs(spark, folder))
 
 
 def review_sample_disagreements(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Up to five disagreements per condition for a reader to re-check."""
-    return compare.sample_per_condition(compare.disagreements(_pairs(spark, folder)), 5, seed)
+    return compare.sample_per_condition(compare.disagreements(manual_model_pairs(spark, folder)), 5, seed)
 
 
 def reply_matrix_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -565,6 +565,75 @@ def rule_vs_model_disagreements(t: Tables):
     return out
 
 
+OUTCOME_OF = {(1, 1): "TP", (1, 0): "FN", (0, 1): "FP", (0, 0): "TN"}
+
+
+def consensus_verdicts(t: Tables):
+    votes = defaultdict(list)
+    for _, case, cond, o, out, _ in upsert_verdicts(t):
+        votes[(case, o, cond)].append(out)
+    rows = set()
+    for key, own in votes.items():
+        truth, prediction = (sum(v in ("TP", other) for v in own) for other in ("FN", "FP"))
+        sides = int(truth > len(own) / 2), int(prediction > len(own) / 2)
+        rows.add((*key, len(own), truth, prediction, *sides, OUTCOME_OF[sides], len(set(own)) == 1))
+    return rows
+
+
+def compare_runs_on_shared_cases(t: Tables):
+    items = defaultdict(dict)
+    for run, case, o, _, reader, out in _manual_vs_model_pairs(t):
+        items[(case, o)][run] = out == reader
+    cells = defaultdict(Counter)
+    for (_, o), runs in items.items():
+        for a in runs:
+            for b in runs:
+                if a < b:
+                    cells[(a, b, o)][(runs[a], runs[b])] += 1
+    names, rows = dict(t.vocab), set()
+    for (a, b, o), n in cells.items():
+        only_a, only_b = n[(True, False)], n[(False, True)]
+        test = (only_a - only_b) ** 2 / (only_a + only_b) if only_a + only_b else None
+        rows.add((a, b, o, names[o], sum(n.values()), n[(True, True)], only_a, only_b, n[(False, False)], test))
+    return rows
+
+
+WHITE = "[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+"
+
+
+def check_quoted_evidence(t: Tables):
+    texts, rows = defaultdict(list), set()
+    for r in t.get("report_pairs"):
+        if r["ai_report"] is not None:
+            texts[r["case_id"]].append(re.sub(WHITE, " ", r["ai_report"].lower()))
+    for r in parsed_replies(t):
+        for k, _, e, (st, val) in _entries(t, r) if r["used"] else ():
+            if st == "ok" and isinstance(e.get("evidence"), str):
+                quote = re.sub(WHITE, " ", e["evidence"].lower()).strip(" ")
+                if quote:
+                    found, n = any(quote in text for text in texts[r["case_id"]]), len(quote.split(" "))
+                    rows.add((r["reply_id"], r["run_id"], r["case_id"], k, val, e["evidence"], n, found, found and n <= 10))
+    return rows
+
+
+def cases_for_next_run(t: Tables):
+    submissions, judged, used = defaultdict(list), defaultdict(set), Counter()
+    for r in t.get("report_pairs"):
+        submissions[r["case_id"]].append((r["received_at"], r["pair_id"], r["radiologist_report"], r["ai_report"]))
+    for own in submissions.values():
+        own.sort(key=lambda s: s[:2])
+    for r in parsed_replies(t):
+        if r["used"] and submissions[r["case_id"]]:
+            own = submissions[r["case_id"]]
+            read = ([s for s in own if s[0] <= r["requested_at"]] or own[:1])[-1]
+            judged[r["case_id"]].add(read[2:])
+            used[r["case_id"]] += 1
+    return {
+        (c, own[-1][1], "corrected" if used[c] else "unanswered", used[c])
+        for c, own in submissions.items() if own and own[-1][2:] not in judged[c]
+    }
+
+
 # Job name -> (expected-rows function, result columns in order).
 STATEMENTS = {
     "clean_label_lists": (clean_label_lists, ["sheet_row_id", "outcome", "tokens"]),
@@ -599,4 +668,8 @@ STATEMENTS = {
     "condition_cooccurrence": (condition_cooccurrence, ["ordinal_a", "condition_a", "ordinal_b", "condition_b", "cases"]),
     "rule_matrix_by_species": (rule_matrix_by_species, ["species", "ordinal", "condition", "tp", "fn", "tn", "fp", "sensitivity", "specificity"]),
     "rule_vs_model_disagreements": (rule_vs_model_disagreements, ["run_id", "case_id", "condition", "ordinal", "rule_outcome", "model_outcome"]),
+    "consensus_verdicts": (consensus_verdicts, ["case_id", "ordinal", "condition", "votes", "truth_votes", "prediction_votes", "truth", "prediction", "outcome", "unanimous"]),
+    "compare_runs_on_shared_cases": (compare_runs_on_shared_cases, ["run_a", "run_b", "ordinal", "condition", "items", "both_right", "only_a_right", "only_b_right", "both_wrong", "mcnemar"]),
+    "check_quoted_evidence": (check_quoted_evidence, ["reply_id", "run_id", "case_id", "condition", "outcome", "evidence", "words", "in_report", "valid"]),
+    "cases_for_next_run": (cases_for_next_run, ["case_id", "pair_id", "reason", "used_replies"]),
 }

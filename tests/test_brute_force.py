@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from labelscore.plans import compare, current, manual, quality, replies, rules
+from labelscore.plans import compare, current, manual, quality, replies, review, rules
 from tests import brute_force
 
 JOBS = {
@@ -43,6 +43,10 @@ JOBS = {
     "condition_cooccurrence": rules.condition_cooccurrence,
     "rule_matrix_by_species": rules.rule_matrix_by_species,
     "rule_vs_model_disagreements": rules.rule_vs_model_disagreements,
+    "consensus_verdicts": review.consensus_verdicts,
+    "compare_runs_on_shared_cases": review.compare_runs_on_shared_cases,
+    "check_quoted_evidence": review.check_quoted_evidence,
+    "cases_for_next_run": review.cases_for_next_run,
 }
 
 FOLDERS = ["sf0.01", "odd"]
