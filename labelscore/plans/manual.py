@@ -73,8 +73,12 @@ def manual_confusion_matrix(spark: SparkSession, folder: str, compat: bool = Fal
 
     ``compat=True`` reproduces the legacy spreadsheet workflow: aliases resolve
     to conditions as spelled and the agreement column is 0."""
+    return sheet_matrix(spark, folder, deduped_sheets(spark, folder), compat)
+
+
+def sheet_matrix(spark: SparkSession, folder: str, sheets: DataFrame, compat: bool = False) -> DataFrame:
+    """The matrix of ``sheets``, with the folder's vocabulary and aliases."""
     vocab = _vocab(spark, folder)
-    sheets = deduped_sheets(spark, folder)
     lists = manual.clean_label_lists(sheets, read_table(spark, folder, "finding_aliases"), compat)
     verdicts = manual.manual_verdicts(lists, vocab)
     return matrix.manual_layout(matrix.confusion_counts(verdicts, vocab), compat)

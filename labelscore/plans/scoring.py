@@ -22,21 +22,27 @@ def prompt_runs(prompt_configs: DataFrame, backend: str, prompt_id: int | None =
     )
 
 
-def case_requests(spark: SparkSession, folder: str, backend: str, prompt_id: int | None = None) -> DataFrame:
-    """Requests for every current case under the chosen prompt configurations."""
-    configs = read_table(spark, folder, "prompt_configs")
-    cases = upserts.current_cases(read_table(spark, folder, "report_pairs"))
-    n = vocabulary.vocabulary_size(read_table(spark, folder, "finding_vocab"))
+def case_requests(cases: DataFrame, configs: DataFrame, vocab: DataFrame, backend: str, prompt_id: int | None = None) -> DataFrame:
+    """Requests for every case under the chosen prompt configurations."""
     # every case goes to each chosen prompt: a few rows of a table of checked size
     runs = F.broadcast(vocabulary.bounded(prompt_runs(configs, backend, prompt_id), "prompt_configs"))
-    return prompts.build_requests(cases.crossJoin(runs), configs, n)
+    return prompts.build_requests(cases.crossJoin(runs), configs, vocabulary.vocabulary_size(vocab))
 
 
 def score_cases(spark: SparkSession, folder: str, factory: scoring.ScorerFactory, backend: str,
                 output: str | None = None, prompt_id: int | None = None, partitions: int | None = None) -> DataFrame:
     """Score every current case and return the saved replies."""
-    out = output or scratch_path(spark, f"replies-{backend}")
-    return scoring.score_and_save(case_requests(spark, folder, backend, prompt_id), factory, out, partitions)
+    cases = upserts.current_cases(read_table(spark, folder, "report_pairs"))
+    requests = case_requests(cases, read_table(spark, folder, "prompt_configs"), read_table(spark, folder, "finding_vocab"), backend, prompt_id)
+    return scoring.score_and_save(requests, factory, output or scratch_path(spark, f"replies-{backend}"), partitions)
+
+
+def saved_matrix(saved: DataFrame, runs: DataFrame, finding_vocab: DataFrame) -> DataFrame:
+    """The matrix of the saved replies that belong to ``runs``."""
+    vocab = vocabulary.vocabulary_table(finding_vocab)
+    own = saved.join(runs.select("run_id"), "run_id", "left_semi")
+    verdicts = replies.reply_verdicts(replies.parse_replies(own), vocab)
+    return matrix.model_layout(matrix.confusion_counts(verdicts, vocab))
 
 
 def model_confusion_matrix(spark: SparkSession, folder: str, factory: scoring.ScorerFactory, backend: str = "messages",
@@ -45,11 +51,8 @@ def model_confusion_matrix(spark: SparkSession, folder: str, factory: scoring.Sc
     chosen prompt's run into the model-layout matrix (of all prompts' runs when
     none is chosen).  Other runs saved in ``output`` do not count."""
     saved = score_cases(spark, folder, factory, backend, output, prompt_id, partitions)
-    own = prompt_runs(read_table(spark, folder, "prompt_configs"), backend, prompt_id).select("run_id")
-    saved = saved.join(own, "run_id", "left_semi")
-    vocab = vocabulary.vocabulary_table(read_table(spark, folder, "finding_vocab"))
-    verdicts = replies.reply_verdicts(replies.parse_replies(saved), vocab)
-    return matrix.model_layout(matrix.confusion_counts(verdicts, vocab))
+    runs = prompt_runs(read_table(spark, folder, "prompt_configs"), backend, prompt_id)
+    return saved_matrix(saved, runs, read_table(spark, folder, "finding_vocab"))
 
 
 def _send_owed(spark: SparkSession, folder: str, owed: DataFrame, factory: scoring.ScorerFactory, output: str, partitions: int | None) -> DataFrame:

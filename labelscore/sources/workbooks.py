@@ -47,7 +47,9 @@ def _text(el) -> str:
 def _sheet_path(zf: zipfile.ZipFile, sheet: str | None) -> str:
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
     sheets = wb.findall("m:sheets/m:sheet", NS)
-    chosen = next((s for s in sheets if sheet is not None and s.get("name") == sheet), sheets[0])
+    chosen = sheets[0] if sheet is None else next((s for s in sheets if s.get("name") == sheet), None)
+    if chosen is None:
+        raise ValueError(f"no sheet named {sheet!r}")
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     target = next(r.get("Target") for r in rels.iter(PKG_REL) if r.get("Id") == chosen.get(REL_NS))
     target = target.lstrip("/")
@@ -112,25 +114,29 @@ def header_columns(files: DataFrame, sheet: str | None) -> list[str]:
     return [r["name"] for r in rows]
 
 
-def decode(files: DataFrame, sheet: str | None, columns: list[str]) -> DataFrame:
-    """One row per data row of every workbook: ``path, row_number`` and the
-    requested ``columns`` as text (null where a workbook lacks them)."""
+def decode(files: DataFrame, sheet: str | None, columns: list[str], required: list[str] = []) -> DataFrame:
+    """One row per data row of every workbook: ``path, row_number, file_time`` and
+    the requested ``columns`` as text (null where a workbook lacks them).  Raises
+    for a workbook without one of the ``required`` columns."""
     ship_package(files.sparkSession)
     wanted = list(columns)
 
     def rows(batches):
         for pdf in batches:
             out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
+            for path, content, file_time in zip(pdf["path"], pdf["content"], pdf["modificationTime"]):
                 header, data = _header_and_data(bytes(content), sheet)
                 index = {name: i for i, name in header.items()}
+                for name in required:
+                    if name not in index:
+                        raise ValueError(f"Missing required column: {name} in {path}")
                 for row_number, cells in data:
-                    rec = {"path": path, "row_number": row_number}
+                    rec = {"path": path, "row_number": row_number, "file_time": file_time}
                     for name in wanted:
                         i = index.get(name)
                         rec[name] = cells.get(i) if i is not None else None
                     out.append(rec)
-            yield pd.DataFrame(out, columns=["path", "row_number", *wanted])
+            yield pd.DataFrame(out, columns=["path", "row_number", "file_time", *wanted])
 
-    schema = "path string, row_number long, " + ", ".join(f"`{c}` string" for c in wanted)
+    schema = "path string, row_number long, file_time timestamp, " + ", ".join(f"`{c}` string" for c in wanted)
     return files.mapInPandas(rows, schema)
