@@ -40,27 +40,19 @@ def current_cases(report_pairs: DataFrame) -> DataFrame:
     return _summarise(case_submissions(report_pairs))
 
 
-def merge_cases(current: DataFrame | None, seen: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of ``report_pairs`` rows into the case table.
-
-    ``seen`` lists the ``(pair_id, case_id)`` already merged, so a repeated
-    submission is neither counted nor applied twice.  Returns the new case
-    table and the new ``seen`` list."""
-    subs = case_submissions(batch).dropDuplicates(["pair_id"])
-    fresh = subs if seen is None else subs.join(seen.select("pair_id"), "pair_id", "left_anti")
-    new_seen = fresh.select("pair_id", "case_id")
-    new_seen = new_seen if seen is None else seen.unionByName(new_seen)
-    delta = _summarise(fresh)
-    if current is None:
-        return delta, new_seen
-    both = current.unionByName(delta)
-    latest = F.max_by(F.struct(*CASE_COLUMNS), F.struct("received_at", "pair_id"))
-    merged = both.groupBy("case_id").agg(
-        latest.alias("s"),
-        F.sum("submissions").cast("bigint").alias("submissions"),
-        F.min("first_received_at").alias("first_received_at"),
-    ).select("case_id", *[F.col(f"s.{c}").alias(c) for c in CASE_COLUMNS], "submissions", "first_received_at")
-    return merged, new_seen
+def merged_cases(submissions: DataFrame) -> DataFrame:
+    """The current row of each case out of all appended submissions, each counted once."""
+    return _summarise(submissions.dropDuplicates(["pair_id"]))
+
+
+def superseded_without_texts(submissions: DataFrame) -> DataFrame:
+    """Each submission once.  Those that a later one replaced lose their texts, and
+    still count."""
+    each = submissions.dropDuplicates(["pair_id"])
+    last = each.groupBy("case_id").agg(F.max(F.struct("received_at", "pair_id"))["pair_id"].alias("current"))
+    is_current = F.col("pair_id") == F.col("current")
+    texts = {c: F.when(is_current, F.col(c)) for c in ("truth_text", "predicted_text")}
+    return each.join(last, "case_id").withColumns(texts).select(submissions.columns)
 
 
 def reply_verdict_sets(parsed: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -81,13 +73,12 @@ def reply_verdict_sets(parsed: DataFrame, vocab: DataFrame) -> DataFrame:
     return parsed.filter("used").select("run_id", "case_id", "reply_id", "received_at", accepted.alias("verdicts"))
 
 
-def merge_verdicts(current: DataFrame | None, batch_sets: DataFrame) -> DataFrame:
+def merge_verdicts(sets: DataFrame) -> DataFrame:
     """Keep, per ``(run_id, case_id)``, the reply with the greatest
     ``received_at`` (ties: greatest ``reply_id``) and its verdicts.  A newer
     reply without verdicts still replaces an older one."""
-    both = batch_sets if current is None else current.unionByName(batch_sets)
     latest = F.max_by(F.struct("reply_id", "received_at", "verdicts"), F.struct("received_at", "reply_id"))
-    return both.groupBy("run_id", "case_id").agg(latest.alias("r")).select(
+    return sets.groupBy("run_id", "case_id").agg(latest.alias("r")).select(
         "run_id", "case_id", "r.reply_id", "r.received_at", "r.verdicts"
     )
 

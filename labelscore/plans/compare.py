@@ -16,7 +16,7 @@ def _vocab(spark, folder):
 def _verdict_sets(spark, folder) -> DataFrame:
     """Current reply per (run, case) with its verdicts as an array."""
     parsed = replies.parse_replies(read_table(spark, folder, "model_replies"))
-    return upserts.merge_verdicts(None, upserts.reply_verdict_sets(parsed, _vocab(spark, folder)))
+    return upserts.merge_verdicts(upserts.reply_verdict_sets(parsed, _vocab(spark, folder)))
 
 
 def manual_model_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labelscore.operators import replies, upserts, vocabulary
-from labelscore.sources.snapshots import SnapshotTable
+from labelscore.sources.snapshots import MergedTable
 from labelscore.sources.tables import read_table
 from labelscore.storage import scratch_path
 
@@ -17,45 +17,39 @@ CASE_TABLE_COLUMNS = [
 
 
 class CaseTable:
-    """The current-case table under ``root``, merged batch by batch.
-
-    Holds two snapshot folders written under one version number: the cases
-    and the submissions already merged."""
+    """The current-case table under ``root``.  A merge appends its submissions."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.cases = SnapshotTable(spark, f"{root}/cases")
-        self.seen = SnapshotTable(spark, f"{root}/seen")
+        self.table = MergedTable(spark, root, upserts.merged_cases, upserts.superseded_without_texts)
+
+    def merge(self, batch: DataFrame) -> None:
+        self.table.append(upserts.case_submissions(batch))
 
     def read(self) -> DataFrame | None:
-        return self.cases.read()
+        return self.table.read()
 
-    def merge(self, batch: DataFrame) -> int:
-        version = self.cases.latest_version()
-        current = self.cases.read(version) if version else None
-        seen = self.seen.read(version) if version else None
-        merged, new_seen = upserts.merge_cases(current, seen, batch)
-        nxt = (version or 0) + 1
-        self.seen.write(new_seen, nxt)
-        self.cases.write(merged, nxt)
-        self.cases.mark(nxt)
-        return nxt
+    def compact(self) -> None:
+        self.table.compact()
 
 
 class VerdictTable:
-    """The current verdicts per run and case under ``root``."""
+    """The current verdicts per run and case under ``root``.  A merge parses its
+    replies and appends their verdicts, one row for each reply."""
 
     def __init__(self, spark: SparkSession, root: str, vocab: DataFrame):
-        self.sets = SnapshotTable(spark, root)
+        self.table = MergedTable(spark, root, upserts.merge_verdicts)
         self.vocab = vocab
 
-    def merge(self, model_replies: DataFrame) -> int:
-        batch = upserts.reply_verdict_sets(replies.parse_replies(model_replies), self.vocab)
-        return self.sets.commit(upserts.merge_verdicts(self.sets.read(), batch))
+    def merge(self, model_replies: DataFrame) -> None:
+        self.table.append(upserts.reply_verdict_sets(replies.parse_replies(model_replies), self.vocab))
 
     def read(self) -> DataFrame | None:
-        sets = self.sets.read()
+        sets = self.table.read()
         return None if sets is None else upserts.explode_verdicts(sets)
 
+    def compact(self) -> None:
+        self.table.compact()
+
 
 def current_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Current submission per case, computed in one pass (not stored)."""
@@ -66,7 +60,7 @@ def current_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Current verdicts per run, case and condition (not stored)."""
     vocab = vocabulary.vocabulary_table(read_table(spark, folder, "finding_vocab"))
     parsed = replies.parse_replies(read_table(spark, folder, "model_replies"))
-    return upserts.explode_verdicts(upserts.merge_verdicts(None, upserts.reply_verdict_sets(parsed, vocab)))
+    return upserts.explode_verdicts(upserts.merge_verdicts(upserts.reply_verdict_sets(parsed, vocab)))
 
 
 def upsert_report_pairs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

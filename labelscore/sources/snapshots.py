@@ -1,53 +1,59 @@
-"""A folder of numbered Parquet snapshots, for tables that are merged into.
+"""A table that is merged into by appending batches.
 
-Each merge writes the next version ``v=N`` in full and then a commit marker;
-readers take the highest committed version, so a merge that dies half way
-leaves the previous version in place and can simply be re-run.
+Each merge writes its own batch and nothing else.  Which rows are current is
+decided when the table is read, so batches may come in any order or twice.
+``compact`` now and then writes what is current to a new folder, and later
+batches go there.  A marker names the folder in use, so a compaction that dies
+half way leaves the table as it was.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str):
+class MergedTable:
+    """The table under ``root``.  ``merged`` gives the current rows out of all
+    appended ones; ``compacted`` what a compaction keeps, by default the same.
+
+    Any number of merges may run at once, but none during a compaction."""
+
+    def __init__(self, spark: SparkSession, root: str, merged: Callable[[DataFrame], DataFrame], compacted: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def versions(self) -> list[int]:
-        fs, jvm = self._fs()
-        commits = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
-        if not fs.exists(commits):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(commits) if s.getPath().getName().isdigit())
-
-    def latest_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v={version:08d}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` without committing it."""
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version:08d}")
-
-    def mark(self, version: int) -> None:
-        fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{version}"), True).close()
-
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and mark it committed."""
-        version = (self.latest_version() or 0) + 1
-        self.write(df, version)
-        self.mark(version)
-        return version
+        self.merged = merged
+        self.compacted = compacted or merged
+
+    def _names(self, folder: str) -> list[str]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+    def version(self) -> int:
+        """How often the table was compacted."""
+        return max((int(n) for n in self._names(f"{self.root}/_commits") if n.isdigit()), default=0)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.root}/v={version:08d}"
+
+    def append(self, batch: DataFrame) -> None:
+        batch.write.mode("append").parquet(self._folder(self.version()))
+
+    def _rows(self) -> DataFrame | None:
+        folder = self._folder(self.version())
+        return self.spark.read.parquet(folder) if any(n.endswith(".parquet") for n in self._names(folder)) else None
+
+    def read(self) -> DataFrame | None:
+        """The current rows; None before the first merge."""
+        rows = self._rows()
+        return None if rows is None else self.merged(rows)
+
+    def compact(self) -> None:
+        rows, following = self._rows(), self.version() + 1
+        if rows is None:
+            return
+        self.compacted(rows).write.mode("overwrite").parquet(self._folder(following))
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{following}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()

@@ -29,7 +29,11 @@ def test_case_merges_ignore_batch_order_and_repeats(spark, sf01, tmp_path):
     once = current.upsert_report_pairs(spark, sf01, str(tmp_path / "once"))
     table = current.CaseTable(spark, str(tmp_path / "batched"))
     b = _batches(pairs, "pair_id")
-    for batch in (b[2], b[0], b[2], b[1], b[0]):
+    assert table.read() is None
+    for batch in (b[2], b[0], b[2]):
+        table.merge(batch)
+    table.compact()
+    for batch in (b[1], b[0]):
         table.merge(batch)
     cols = current.CASE_TABLE_COLUMNS
     assert _rows(table.read(), cols) == _rows(once, cols)
@@ -41,12 +45,26 @@ def test_verdict_merges_ignore_batch_order_and_repeats(spark, sf01, tmp_path):
     once = current.upsert_verdicts(spark, sf01, str(tmp_path / "once"))
     table = current.VerdictTable(spark, str(tmp_path / "batched"), vocab)
     b = _batches(model_replies, "reply_id")
-    for batch in (b[1], b[1], b[2], b[0], b[2]):
+    for batch in (b[1], b[1], b[2]):
+        table.merge(batch)
+    table.compact()
+    for batch in (b[0], b[2]):
         table.merge(batch)
     cols = ["run_id", "case_id", "condition", "ordinal", "outcome", "reply_id"]
     assert _rows(table.read(), cols) == _rows(once, cols)
 
 
+def test_a_merge_writes_only_its_batch(spark, sf01, tmp_path):
+    pairs = read_table(spark, sf01, "report_pairs")
+    table = current.CaseTable(spark, str(tmp_path / "cases"))
+    table.merge(pairs)
+    before = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    table.merge(pairs.limit(3))
+    after = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    assert before.items() <= after.items()
+    assert spark.read.parquet(*[str(f) for f in after.keys() - before.keys()]).count() == 3
+
+
 def test_rejects_are_written_to_their_own_table(spark, sf01, tmp_path):
     out = str(tmp_path / "rejects")
     got = replies.reply_rejects(spark, sf01, out)
