@@ -13,8 +13,7 @@ apart exactly when either
 
 That gives a spanning set of links, linear in the total token length even
 when one key is shared by a great many tokens, with the same components as
-the full link graph.  Components are found by min-label propagation with
-pointer jumping, iterated as DataFrame joins with lineage cut at every round.
+the full link graph.  Components are found by union-find within tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelscore.storage import cut_lineage
+from labelscore.operators.components import connected_components
+from labelscore.storage import stored
 
 
 def deletion_variants(tokens: DataFrame) -> DataFrame:
@@ -60,43 +60,12 @@ def spanning_links(tokens: DataFrame) -> DataFrame:
     return substituted.unionByName(inserted)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, label)``: label is the smallest node of the node's component.
-
-    Each round takes the smallest label among a node and its neighbours,
-    then jumps every node to its label's label.  Each node's previous label
-    rides along, so the round's checkpoint alone tells whether any label
-    changed; it stops when none did."""
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    edges = cut_lineage(edges)
-    labels = cut_lineage(nodes.select(F.col("token").alias("node"), F.col("token").alias("label")))
-    for _ in range(max_rounds):
-        own = labels.select("node", "label", F.col("label").alias("previous"))
-        from_neighbours = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("previous")
-        )
-        spread = own.unionByName(from_neighbours).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("previous").alias("previous")
-        )
-        hop = spread.alias("s").join(spread.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"),
-            F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
-            F.col("s.previous").alias("previous"),
-        )
-        hop = cut_lineage(hop)
-        labels = hop.select("node", "label")
-        if hop.filter(F.col("label") != F.col("previous")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def token_clusters(tokens: DataFrame) -> DataFrame:
     """``(token, cluster, size)`` for distinct ``tokens``: cluster is the
     smallest token of its component, size the component's token count."""
     # the distinct tokens are materialised once; links and labels read them
-    nodes = cut_lineage(tokens.select("token").distinct())
-    labels = connected_components(nodes, spanning_links(nodes))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("token"), F.col("label").alias("cluster"), "size")
+    nodes = stored(tokens.select("token").distinct(), "tokens")
+    labels = connected_components(spanning_links(nodes)).withColumnRenamed("node", "token")
+    clusters = nodes.join(labels, "token", "left").select("token", F.coalesce("root", "token").alias("cluster"))
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return clusters.join(sizes, "cluster").select("token", "cluster", "size")

@@ -32,7 +32,8 @@ def outcome_counts(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return verdicts.groupBy(*by, "ordinal").agg(*aggs)
 
 
-def confusion_counts(verdicts: DataFrame, vocab: DataFrame, by: Sequence[str] = (), undefined: float | None = 0.0) -> DataFrame:
+def confusion_counts(verdicts: DataFrame, vocab: DataFrame, by: Sequence[str] = (), undefined: float | None = 0.0,
+                     cases: DataFrame | None = None) -> DataFrame:
     """Counts and fractions per group and vocabulary condition.
 
     Without ``by`` every vocabulary condition gets a row, zeros included.
@@ -42,16 +43,25 @@ def confusion_counts(verdicts: DataFrame, vocab: DataFrame, by: Sequence[str] =
 
     The counts of a group (at most one entry per condition) are gathered
     into a map, and the vocabulary literal is exploded against it, so the
-    verdicts are read by one aggregation and no join fills the zeros."""
+    verdicts are read by one aggregation and no join fills the zeros.
+
+    With ``cases`` (one row per case, with the ``by`` columns), ``verdicts`` need
+    no true negatives: they are the cases that have no other outcome."""
+    if cases is not None:
+        every = cases.select(*by, F.lit(None).cast("int").alias("ordinal"), F.lit("TN").alias("outcome"))
+        verdicts = verdicts.filter("outcome <> 'TN'").select(*by, "ordinal", "outcome").unionByName(every)
     counts = outcome_counts(verdicts, by)
+    entry = F.when(F.col("ordinal").isNotNull(), F.struct("ordinal", F.struct(*[o.lower() for o in OUTCOMES])))
     per_group = counts.groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct("ordinal", F.struct(*[o.lower() for o in OUTCOMES])))).alias("m")
+        F.map_from_entries(F.collect_list(entry)).alias("m"), F.coalesce(F.max(F.when(F.col("ordinal").isNull(), F.col("tn"))), F.lit(0)).alias("cases")
     )
-    rows = per_group.select(*by, "m", F.explode(vocabulary_literal(vocab)).alias("v"))
+    rows = per_group.select(*by, "m", "cases", F.explode(vocabulary_literal(vocab)).alias("v"))
     found = F.element_at(F.col("m"), F.col("v.ordinal"))
+    n = {o: F.coalesce(found[o.lower()], F.lit(0)).cast("bigint") for o in OUTCOMES}
+    if cases is not None:
+        n["TN"] = F.col("cases") - n["TP"] - n["FN"] - n["FP"]
     filled = rows.select(
-        *by, F.col("v.ordinal").alias("ordinal"), F.col("v.condition").alias("condition"),
-        *[F.coalesce(found[o.lower()], F.lit(0)).cast("bigint").alias(o.lower()) for o in OUTCOMES],
+        *by, F.col("v.ordinal").alias("ordinal"), F.col("v.condition").alias("condition"), *[n[o].alias(o.lower()) for o in OUTCOMES]
     )
     tp, fn, tn, fp = (F.col(o.lower()) for o in OUTCOMES)
     return filled.withColumns(

@@ -191,9 +191,9 @@ def analyse(pairs: DataFrame, vocab: DataFrame, aliases: DataFrame, partitions:
     )
 
 
-def pair_flags(mentions: DataFrame, with_evidence: bool = False) -> DataFrame:
-    """Per pair: ``flags`` map of ordinal to (truth, prediction) bits, from
-    mentions.  A positive mention wins over negated ones.
+def condition_flags(mentions: DataFrame, with_evidence: bool = False) -> DataFrame:
+    """Per pair and named condition: ``truth`` and ``prediction`` bits.  A positive
+    mention wins over negated ones.
 
     ``with_evidence`` adds the excerpts that would decide a wrong
     prediction: the first affirmed or hedged ai-side mention (``pos_ev``)
@@ -204,14 +204,18 @@ def pair_flags(mentions: DataFrame, with_evidence: bool = False) -> DataFrame:
         F.max(((F.col("side") == "truth") & (F.col("polarity") == "affirmed")).cast("int")).alias("truth"),
         F.max((ai & F.col("polarity").isin("affirmed", "hedged")).cast("int")).alias("prediction"),
     ]
-    fields = ["truth", "prediction"]
     if with_evidence:
         aggs += [
             F.min_by("evidence", F.when(ai & F.col("polarity").isin("affirmed", "hedged"), first)).alias("pos_ev"),
             F.min_by("evidence", F.when(ai & (F.col("polarity") == "negated"), first)).alias("neg_ev"),
         ]
-        fields += ["pos_ev", "neg_ev"]
-    per_condition = mentions.groupBy("pair_id", "ordinal").agg(*aggs)
+    return mentions.groupBy("pair_id", "ordinal").agg(*aggs)
+
+
+def pair_flags(mentions: DataFrame, with_evidence: bool = False) -> DataFrame:
+    """Per pair: ``flags``, a map of ordinal to the columns of :func:`condition_flags`."""
+    per_condition = condition_flags(mentions, with_evidence)
+    fields = [c for c in per_condition.columns if c not in ("pair_id", "ordinal")]
     return per_condition.groupBy("pair_id").agg(
         F.map_from_entries(F.collect_list(F.struct("ordinal", F.struct(*fields)))).alias("flags")
     )

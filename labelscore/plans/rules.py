@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelscore.functions.metrics import classify
 from labelscore.operators import matrix, rules, vocabulary
 from labelscore.plans.current import current_verdicts
 from labelscore.sources.tables import read_table
@@ -39,16 +40,28 @@ def mention_polarity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _current_keys(spark: SparkSession, folder: str, pairs: DataFrame, *carry: str) -> DataFrame:
+    """The current submission per case, chosen on narrow columns only."""
+    current = read_table(spark, folder, "report_pairs").groupBy("case_id").agg(
+        F.max_by("pair_id", F.struct("received_at", "pair_id")).alias("pair_id")
+    )
+    return pairs.select("pair_id", "case_id", *carry).join(current.select("pair_id"), "pair_id", "left_semi")
+
+
+def _counts(spark: SparkSession, folder: str, *by: str) -> DataFrame:
+    """Confusion counts over current submissions.  Only conditions that a report
+    names have rows; all others are true negatives."""
+    vocab, aliases, pairs = _inputs(spark, folder)
+    keys = _current_keys(spark, folder, pairs, *by)
+    named = rules.condition_flags(rules.analyse(pairs, vocab, aliases)).join(keys, "pair_id")
+    verdicts = named.withColumn("outcome", classify(F.col("truth"), F.col("prediction")))
+    return matrix.confusion_counts(verdicts, vocab, by=by, cases=keys)
+
+
 def _verdicts(spark: SparkSession, folder: str, current_only: bool, *carry: str, with_evidence: bool = False):
     vocab, aliases, pairs = _inputs(spark, folder)
     found = rules.analyse(pairs, vocab, aliases)
-    keys = pairs.select("pair_id", "case_id", *carry)
-    if current_only:
-        # the current submission per case, chosen on narrow columns only
-        current = read_table(spark, folder, "report_pairs").groupBy("case_id").agg(
-            F.max_by("pair_id", F.struct("received_at", "pair_id")).alias("pair_id")
-        )
-        keys = keys.join(current.select("pair_id"), "pair_id", "left_semi")
+    keys = _current_keys(spark, folder, pairs, *carry) if current_only else pairs.select("pair_id", "case_id", *carry)
     return rules.rule_verdicts(keys, rules.pair_flags(found, with_evidence), vocab, with_evidence), found, vocab
 
 
@@ -71,9 +84,10 @@ def misspelling_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def condition_prevalence(spark: SparkSession, folder: str) -> DataFrame:
     """Share of current cases in which each condition is truly present."""
-    verdicts, _, vocab = _verdicts(spark, folder, True)
-    counts = verdicts.groupBy("ordinal").agg(F.count(F.lit(1)).alias("cases"), F.count_if(F.col("truth") == 1).alias("positives"))
-    return vocab.select("ordinal", "condition").join(counts, "ordinal", "left").fillna(0, ["cases", "positives"]).withColumn("prevalence", F.coalesce(F.try_divide(F.col("positives").cast("double"), F.col("cases")), F.lit(0.0)))
+    positives = F.col("tp") + F.col("fn")
+    cases = positives + F.col("tn") + F.col("fp")
+    share = F.coalesce(F.try_divide(positives.cast("double"), cases), F.lit(0.0))
+    return _counts(spark, folder).select("ordinal", "condition", cases.alias("cases"), positives.alias("positives"), share.alias("prevalence"))
 
 
 def condition_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,16 +98,14 @@ def condition_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_matrix_by_species(spark: SparkSession, folder: str) -> DataFrame:
     """Rule-labeller confusion counts per species of the current submission."""
-    verdicts, _, vocab = _verdicts(spark, folder, True, "species")
-    counts = matrix.confusion_counts(verdicts, vocab, by=["species"])
+    counts = _counts(spark, folder, "species")
     return counts.select("species", "ordinal", "condition", "tp", "fn", "tn", "fp", "sensitivity", "specificity")
 
 
 def rule_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The rule labeller's matrix over each case's current submission, in
     the model-scoring layout, to read beside a model run's matrix."""
-    verdicts, _, vocab = _verdicts(spark, folder, True)
-    return matrix.model_layout(matrix.confusion_counts(verdicts, vocab))
+    return matrix.model_layout(_counts(spark, folder))
 
 
 def rule_vs_model_disagreements(spark: SparkSession, folder: str) -> DataFrame:
