@@ -29,10 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelscore.llm.components import connected_components, roots
-from labelscore.llm.rows import stored
+from labelscore.operators.components import connected_components, roots
 from labelscore.llm.shingles import set_id, shingles
-from labelscore.storage import ship_package, spread
+from labelscore.storage import ship_package, spread, stored
 
 CELLS = 1 << 20
 BUCKETS = 512

@@ -15,9 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelscore.llm.rows import partition_starts, stored, text_or_empty
+from labelscore.llm.rows import partition_starts, text_or_empty
 from labelscore.llm.word_cache import word_cache
-from labelscore.storage import ship_package, spread
+from labelscore.storage import ship_package, spread, stored
 
 TOKENIZED = "doc_id long, part int, before long, n_tokens long, token_ids binary"
 

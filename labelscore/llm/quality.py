@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelscore.llm.rows import stored
-from labelscore.storage import ship_package, spread
+from labelscore.storage import ship_package, spread, stored
 
 CLASSES = 64
 REPEAT = "\x1a"

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelscore.llm.interleave import Transform, merged_classes
-from labelscore.llm.rows import stored, text_or_empty
+from labelscore.llm.rows import text_or_empty
 from labelscore.llm.shingles import ODD, mixed
-from labelscore.storage import ship_package, spread
+from labelscore.storage import ship_package, spread, stored
 
 LENGTH, K = 50, 20
 #: Bytes of fragments that are sorted as one shard.

@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelscore.llm.components import connected_components, roots
-from labelscore.llm.rows import stored
+from labelscore.operators.components import connected_components, roots
 from labelscore.llm.small_world import NONE, SmallWorld
-from labelscore.storage import ship_package
+from labelscore.storage import ship_package, stored
 
 LINKED = "vec_id long, links long, root long"
 

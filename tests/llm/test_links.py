@@ -3,7 +3,7 @@
 import numpy as np
 
 from labelscore.llm import url_rules, vectors
-from labelscore.llm.components import connected_components, roots
+from labelscore.operators.components import connected_components, roots
 
 
 def test_components_of_chains_and_stars(spark):

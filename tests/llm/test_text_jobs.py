@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from labelscore.llm import fingerprints, jaccard, language, mixing, packing, quality, repeats, token_files
-from labelscore.llm.components import roots
+from labelscore.operators.components import roots
 
 SCHEMA = "doc_id long, text string, lang string, source string, start long, size long, row string"
 BASE = " ".join(f"word{i} of{i % 7}" for i in range(60))
