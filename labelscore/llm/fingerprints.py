@@ -4,12 +4,14 @@ Every run of ``K`` characters is looked at through its inner runs of ``S``.
 It is an anchor when its smallest inner run (by hash) is the first or the
 last one.  That depends on the run alone, not on its surroundings, so an edit
 changes only the anchors that it touches, and equal passages share theirs
-wherever they stand.
+wherever they stand.  Two texts are alike as far as they share anchors in the
+same order.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -61,14 +63,27 @@ def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> np.ndarray:
-    """A text's distinct anchors in ascending order; equal texts have equal ones."""
-    return np.unique(syncmers(text)[1])
+    """A text's distinct anchors in order of where they first stand; equal texts have equal ones."""
+    anchors = syncmers(text)[1]
+    return anchors[np.sort(np.unique(anchors, return_index=True)[1])]
+
+
+def longest_rise(places: np.ndarray) -> int:
+    """Most of ``places`` that ascend when the others are left out."""
+    if (np.diff(places) > 0).all():
+        return len(places)
+    ends: list[int] = []  # the lowest end of a rise of each length so far
+    for place in places.tolist():
+        at = bisect_left(ends, place)
+        ends[at : at + 1] = [place]
+    return len(ends)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared anchors as a part of all anchors of both; 1 for two empty texts."""
-    both = np.intersect1d(a, b, assume_unique=True).size
-    return both / (len(a) + len(b) - both) if len(a) + len(b) else 1.0
+    """Anchors that stand in both in the same order, as a part of all anchors of
+    both; 1 for two empty texts."""
+    shared, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    return longest_rise(in_b[np.argsort(in_a)]) / (len(a) + len(b) - len(shared)) if len(a) + len(b) else 1.0
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -96,7 +111,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     return dealt.repartitionById(len(splits) - 1, F.col("range")).sortWithinPartitions("range", "ahead", "place", "text")
 
 
-COMPARED = "doc_id long, n_chars long, edited_text string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
+COMPARED = "doc_id long, n_chars long, edited_text string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
 def compare_with_next(docs: DataFrame) -> DataFrame:
@@ -135,11 +150,11 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         edited_marks = fingerprint(edited)
         return {
             "doc_id": key, "n_chars": len(text), "edited_text": edited,
-            "fingerprint": marks.tobytes(), "edited_fingerprint": edited_marks.tobytes(),
+            "fingerprint": marks.tobytes().hex(), "edited_fingerprint": edited_marks.tobytes().hex(),
             "near_edited": likeness(marks, edited_marks), "near_next": likeness(marks, next_marks),
         }
 
-    schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_text", pa.string()), ("fingerprint", pa.binary()), ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_text", pa.string()), ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
     ship_package(docs.sparkSession)
     if docs.isEmpty():
         return docs.sparkSession.createDataFrame([], COMPARED)

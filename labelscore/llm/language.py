@@ -26,7 +26,11 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: str) -> list[str]:
-    return LETTERS.findall(text.lower())
+    found = LETTERS.findall(text.lower())
+    # number signs such as a half or a Roman four count as word characters, but are no letters
+    if text.isascii():
+        return found
+    return [part for w in found for part in ([w] if w.isalpha() else "".join(c if c.isalpha() else " " for c in w).split())]
 
 
 class Pieces:
@@ -163,7 +167,8 @@ def identify(docs: DataFrame, pieces: list[str], model: tuple[list[str], np.ndar
     posterior probability.
 
     Null text, text without letters, and any text when no language was learned
-    are ``und`` with score 0.  Only ``text`` decides."""
+    are ``und`` with score 0.  Only ``text`` decides.  Repeated rows are judged
+    each, and no documents give no rows."""
     langs, _ = model
     shared = docs.sparkSession.sparkContext.broadcast((pieces, model[1]))
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,8 +84,8 @@ def fit(trusted: DataFrame) -> np.ndarray:
     def count(frames):
         classes = _classes()
         for frame in frames:
-            for at in range(0, len(frame), 1000):
-                found = [grams(t, classes) for t in frame["text"].iloc[at : at + 1000]]
+            for at in range(0, len(frame), 200):
+                found = [grams(t, classes) for t in frame["text"].iloc[at : at + 200]]
                 runs, times = np.unique(np.concatenate(found), return_counts=True)
                 yield pd.DataFrame({"run": runs.astype(np.int32), "times": times})
 
@@ -103,13 +104,18 @@ def with_bits(docs: DataFrame, model: np.ndarray) -> DataFrame:
 
     def score(batches):
         classes = _classes()
-        for rows in batches:
-            found = [grams(t, classes) if t else () for t in rows.column("text").to_pylist()]
-            bits = [float(shared.value[g].sum(dtype=np.float64)) if len(g) else 0.0 for g in found]
-            yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(map(len, found), pa.int64()), pa.array(bits)], ["row", "n_runs", "bits"])
+        for whole in batches:
+            for at in range(0, len(whole), 200):
+                rows = whole.slice(at, 200)
+                counts, bits = [], []
+                for text in pc.struct_field(rows.column("row"), "text").to_pylist():
+                    found = grams(text, classes) if text else ()
+                    counts.append(len(found))
+                    bits.append(float(shared.value[found].sum(dtype=np.float64)) if len(found) else 0.0)
+                yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(counts, pa.int64()), pa.array(bits)], ["row", "n_runs", "bits"])
 
     ship_package(docs.sparkSession)
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = docs.select(F.struct("*").alias("row"))
     return spread(rows).mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, n_runs long, bits double")
 
 

@@ -80,7 +80,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], redirec
     ``pages`` needs ``page_id``, ``url`` and ``html``.  ``redirects`` adds links
     between URLs (``url``, ``target``) from a crawl log.  Pages without a rule
     are allowed unless their group has blocked pages and no allowed one.  A
-    null URL, or one without ``://``, has no host, no path and no alias."""
+    null URL, or one without ``://``, has no host, no path and no alias.  Repeated
+    rows are judged each, other columns are ignored, and no pages give no rows."""
     url = F.col("url")
     fitted = pages.select("page_id", host(url).alias("host"), path(url).alias("path"), address(url).alias("address"))
     fitted = stored(fitted.withColumn("own", longest_rule(rules)).select("page_id", "host", "path", "address", "own.rule", "own.verdict"), "judged-pages")
@@ -96,5 +97,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], redirec
     open_pages = fitted.filter("verdict is null").select("address").distinct()
     carried = stored(open_pages.join(groups, F.col("address") == F.col("node"), "left").select("address", member.alias("member")).join(by_group, "member").select(
         F.col("address").alias("alias"), F.when(F.col("allow"), "allow").otherwise("block").alias("carried")), "url-carried")
-    judged = fitted.join(carried, F.when(F.col("verdict").isNull(), F.col("address")) == F.col("alias"), "left")
-    return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", "carried", F.lit("allow")).alias("verdict"))
+    # only pages without a rule are joined, so those with one never share a null key
+    judged = fitted.filter("verdict is null").join(carried, F.col("address") == F.col("alias"), "left")
+    ruled = fitted.filter("verdict is not null").select("page_id", "host", "path", "rule", "verdict")
+    return ruled.unionByName(judged.select("page_id", "host", "path", "rule", F.coalesce("carried", F.lit("allow")).alias("verdict")))

@@ -48,10 +48,30 @@ def test_small_groups_count_in_the_audit():
             return np.take_along_axis(sims, ids, axis=1), ids
 
     ids = np.arange(len(x))
-    shard = vectors.Shard(ids, np.ones(len(x), np.int64), x, 0.95, 1, 0.99)
+    shard = vectors.Shard(ids, np.ones(len(x), np.int64), x, 0.95, len(x), 0.99)
     shard.graph = Narrow()
-    rows, _ = shard.near(x, ids)
-    assert np.bincount(rows).tolist() == [299] * 300 + [1] * 20
+    links, a, b = shard.near(x, ids)
+    assert links.tolist() == [299] * 300 + [1] * 20
+    assert roots(a, b, len(x)).tolist() == [0] * 300 + [i // 2 * 2 for i in range(300, 320)]
+
+
+def test_crowds_of_near_copies(spark):
+    # made-up: 6,000 vectors that drift apart step by step, so that only neighbours are linked, beside 3,000 near copies
+    rng = np.random.default_rng(8)
+    angle = np.arange(6000) * 0.01
+    drift = np.stack([np.cos(angle) * (i % 2 == 0) + np.sin(angle) * (i % 2) for i in range(2)], axis=1)
+    x = np.zeros((9000, 8))
+    x[:6000, :2], x[:6000, 2] = drift, np.arange(6000) / 400
+    x[6000:, 5] = 1
+    x[6000:] += 0.01 * rng.normal(size=(3000, 8))
+    x = x.astype(np.float32)
+    rows = [(i, v) for i, v in enumerate(x.tolist())]
+    found = {r.vec_id: r for r in vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95) & ~np.eye(len(x), dtype=bool)
+    assert [found[i].n_links for i in range(len(x))] == linked.sum(axis=1).tolist()
+    a, b = np.nonzero(np.triu(linked))
+    assert [found[i].component_id for i in range(len(x))] == roots(a, b, len(x)).tolist()
 
 
 def test_url_rules_and_aliases(spark):

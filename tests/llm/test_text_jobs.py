@@ -74,11 +74,23 @@ def test_fingerprints_of_edited_and_next_documents(docs, none):
         cut = len(t) // 4
         edited = t[: len(t) - cut] + texts[(i + 1) % len(texts)][:cut]
         assert found[i].edited_text == edited and found[i].n_chars == len(t)
-    assert found[0].fingerprint == found[1].fingerprint and found[0].near_next == 1
+    assert isinstance(found[0].fingerprint, str) and found[0].fingerprint == found[1].fingerprint and found[0].near_next == 1
     assert found[1].near_next > 0.8 > found[2].near_next
     assert fingerprints.compare_with_next(none).count() == 0
 
 
+def test_fingerprints_keep_the_order_of_passages():
+    rng = np.random.default_rng(9)
+    a, b = (" ".join(rng.choice([f"word{i}" for i in range(900)], 300)) for _ in range(2))  # made up
+    whole, swapped = fingerprints.fingerprint(f"{a} {b}"), fingerprints.fingerprint(f"{b} {a}")
+    assert fingerprints.likeness(whole, whole) == 1 and 0.4 < fingerprints.likeness(whole, swapped) < 0.7
+    assert fingerprints.longest_rise(np.array([5, 1, 2, 9, 3, 4])) == 4
+
+
+def test_number_signs_are_no_letters():
+    assert language.words("½ ² Ⅳ 7") == [] and language.words("m² É½a") == ["m", "é", "a"]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, none):
     # made-up sources: one holds a third of all documents, one is tiny
     docs = spark.range(3000).selectExpr(
