@@ -54,7 +54,7 @@ class WordCache:
     through its whole chain of steps.  ``limit`` bounds the number of cached
     words; a full cache starts anew."""
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
