@@ -10,11 +10,11 @@ from labelscore.sources.tables import read_table
 from tests.rule_reading import build_lexicon, mentions
 
 VOCAB = [
-    (0, "pulmonary_nodules"), (1, "esophagitis"), (2, "pneumonia"), (3, "bronchitis"),
-    (4, "interstitial"), (5, "hypo_plastic_trachea"), (6, "cardiomegaly"), (7, "pleural_effusion"),
-    (8, "rtm"), (9, "right_sided_cardiomegaly"), (10, "bronchiectasis"), (11, "Fe_Alveolar"),
+    (0, "lung_mass"), (1, "megaesophagus"), (2, "pneumonia"), (3, "bronchitis"),
+    (4, "interstitial"), (5, "tracheal_collapse"), (6, "cardiomegaly"), (7, "pleural_effusion"),
+    (8, "lae"), (9, "right_sided_cardiomegaly"), (10, "bronchiectasis"), (11, "Lx_Alveolar"),
 ]
-ALIASES = [("cardiac enlargement", "cardiomegaly"), ("pleural fluid", "pleural_effusion"), ("alveolar pattern", "Fe_Alveolar")]
+ALIASES = [("enlarged heart", "cardiomegaly"), ("pleural fluid", "pleural_effusion"), ("alveolar pattern", "Lx_Alveolar")]
 
 # Report sentences made up for the test.
 SENTENCES = {
@@ -25,17 +25,17 @@ SENTENCES = {
     "Negative for pneumonia or bronchitis.": [("pneumonia", "negated"), ("bronchitis", "negated")],
     "No evidence of pneumonia but possible bronchitis.": [("pneumonia", "negated"), ("bronchitis", "hedged")],
     "No evidence of pneumonia. Suspicious for pneumonia.": [("pneumonia", "negated"), ("pneumonia", "hedged")],
-    "Cannot exclude pulmonary nodules.": [("pulmonary_nodules", "hedged")],
+    "Cannot exclude lung mass.": [("lung_mass", "hedged")],
     "Consistent with pneumonia.": [("pneumonia", "hedged")],
     "Right-sided cardiomegaly.": [("right_sided_cardiomegaly", "affirmed")],
     "Rigt sided cardiomegaly.": [("right_sided_cardiomegaly", "affirmed")],
     "Mild cardio-megaly.": [("cardiomegaly", "affirmed")],
-    "Cardiac enlargement.": [("cardiomegaly", "affirmed")],
-    "Hypoplastic trachea.": [("hypo_plastic_trachea", "affirmed")],
+    "Enlarged heart.": [("cardiomegaly", "affirmed")],
+    "Trachealcollapse.": [("tracheal_collapse", "affirmed")],
     "Bronchitasis.": [("bronchitis", "affirmed")],
     "Sent to the department.": [],
     "Pneumonia is absent.": [("pneumonia", "affirmed")],
-    "PNEUMONIA\nno\xa0pneumonia – 15° rtm": [("pneumonia", "affirmed"), ("pneumonia", "negated"), ("rtm", "negated")],
+    "PNEUMONIA\nno\xa0pneumonia – 15° lae": [("pneumonia", "affirmed"), ("pneumonia", "negated"), ("lae", "negated")],
     "nan": [],
     "": [],
 }
@@ -94,7 +94,7 @@ def test_verdicts_cover_every_pair_and_condition(spark, small):
     vocab, aliases = small
     # report pairs made up for the test
     pairs = spark.createDataFrame(
-        [(1, "A", "Pneumonia. Possible rtm.", "Possible pneumonia. No rtm. Possible bronchitis."), (2, "B", None, "nan")],
+        [(1, "A", "Pneumonia. Possible lae.", "Possible pneumonia. No lae. Possible bronchitis."), (2, "B", None, "nan")],
         "pair_id long, case_id string, truth_text string, predicted_text string",
     )
     found = rules.analyse(pairs, vocab, aliases)
@@ -102,7 +102,7 @@ def test_verdicts_cover_every_pair_and_condition(spark, small):
     rows = {(r["pair_id"], r["condition"]): r["outcome"] for r in verdicts.collect()}
     assert len(rows) == 2 * len(VOCAB)
     assert rows[(1, "pneumonia")] == "TP"
-    assert rows[(1, "rtm")] == "TN"
+    assert rows[(1, "lae")] == "TN"
     assert rows[(1, "bronchitis")] == "FP"
     assert all(v == "TN" for (p, _), v in rows.items() if p == 2)
     ev = {(r["pair_id"], r["condition"]): r["evidence"] for r in rules.extract_evidence(verdicts).collect()}
