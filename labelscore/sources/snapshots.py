@@ -9,6 +9,7 @@ half way leaves the table as it was.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,15 @@ class MergedTable:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
 
-    def version(self) -> int:
-        """How often the table was compacted."""
-        return max((int(n) for n in self._names(f"{self.root}/_commits") if n.isdigit()), default=0)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
+    def _current(self) -> str:
+        """The folder in use, named by the number of compactions."""
+        return max((n for n in self._names(f"{self.root}/_commits") if n.startswith("v")), default="v00000000")
 
     def append(self, batch: DataFrame) -> None:
-        batch.write.mode("append").parquet(self._folder(self.version()))
+        batch.write.mode("append").parquet(f"{self.root}/{self._current()}")
 
     def _rows(self) -> DataFrame | None:
-        folder = self._folder(self.version())
+        folder = f"{self.root}/{self._current()}"
         return self.spark.read.parquet(folder) if any(n.endswith(".parquet") for n in self._names(folder)) else None
 
     def read(self) -> DataFrame | None:
@@ -51,9 +49,11 @@ class MergedTable:
         return None if rows is None else self.merged(rows)
 
     def compact(self) -> None:
-        rows, following = self._rows(), self.version() + 1
+        rows = self._rows()
         if rows is None:
             return
-        self.compacted(rows).write.mode("overwrite").parquet(self._folder(following))
+        # a compaction that died left its own folder behind, which nothing reads
+        following = f"v{int(self._current()[1:9]) + 1:08d}-{uuid.uuid4().hex[:12]}"
+        self.compacted(rows).write.parquet(f"{self.root}/{following}")
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{following}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()
