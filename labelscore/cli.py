@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelscore.plans import compare, current, manual, prompts, quality, replies, review, rules, streams
+from labelscore.plans import compare, current, errors, manual, prompts, quality, replies, review, rules, streams
 
 
 def _jobs(*modules) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -29,7 +29,7 @@ def _jobs(*modules) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
-JOBS = _jobs(manual, replies, current, rules, compare, review, quality, prompts, streams)
+JOBS = _jobs(manual, replies, current, rules, compare, review, errors, quality, prompts, streams)
 
 
 def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:

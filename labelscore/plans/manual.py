@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelscore.operators import manual, matrix, vocabulary
+from labelscore.operators import manual, matrix, repair, vocabulary
 from labelscore.sources.tables import read_table
 from labelscore.storage import scratch_path
 
@@ -54,6 +54,11 @@ def top_unmatched_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return manual.top_unmatched_tokens(unmatched_label_tokens(spark, folder))
 
 
+def repair_manual_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cell's conditions, near spellings included, and what stays unresolved."""
+    return repair.repair_label_lists(_label_lists(spark, folder), _vocab(spark, folder), read_table(spark, folder, "finding_aliases"))
+
+
 def deduped_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring sheets with one row per workbook row (not written)."""
     return manual.dedupe_scoring_sheets(read_table(spark, folder, "scoring_sheets"))

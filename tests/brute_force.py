@@ -4,15 +4,18 @@ the library and serve as expected results over whole tables in tests."""
 
 from __future__ import annotations
 
+import datetime
+import functools
 import json
 import math
 import os
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pandas as pd
 
-from tests.rule_reading import build_lexicon, mentions
+from tests.rule_reading import CLAUSE, WORD, build_lexicon, lev, mentions
 
 CODES = ("TP", "FN", "TN", "FP")
 CELL_OUTCOME = (("True_Pos", "TP"), ("True_Neg", "TN"), ("False_Pos", "FP"), ("False_Neg", "FN"))
@@ -634,8 +637,125 @@ def cases_for_next_run(t: Tables):
     }
 
 
+def _judged_cases(t: Tables):
+    """Each case's current submission (None without one) and settled verdicts."""
+    latest, cases = {}, {}
+    for r in t.get("report_pairs"):
+        old = latest.get(r["case_id"])
+        if old is None or (old["received_at"], old["pair_id"]) < (r["received_at"], r["pair_id"]):
+            latest[r["case_id"]] = r
+    for row in consensus_verdicts(t):
+        cases.setdefault(row[0], (latest.get(row[0]), {}))[1][row[1]] = (row[6], row[8])
+    return cases
+
+
+def mistaken_findings(t: Tables):
+    names, seen = dict(t.vocab), defaultdict(Counter)
+    for _, verdicts in _judged_cases(t).values():
+        for a, (_, left) in verdicts.items():
+            for b, (_, right) in verdicts.items():
+                if a != b:
+                    seen[(a, b)].update(judged=1, miss=left == "FN", alarm=right == "FP", both=(left, right) == ("FN", "FP"))
+    rows = set()
+    for (a, b), n in seen.items():
+        if n["both"]:
+            expected = n["miss"] * n["alarm"] / n["judged"]
+            rows.add((a, names[a], b, names[b], n["both"], n["judged"], n["miss"], n["alarm"], expected, n["both"] / expected))
+    return rows
+
+
+def clinic_error_ratios(t: Tables):
+    kinds, clinics = defaultdict(list), defaultdict(list)
+    for case, (pair, verdicts) in _judged_cases(t).items():
+        for o, (truth, out) in verdicts.items() if pair else ():
+            kind, wrong = (o, truth, pair["species"]), out in ("FN", "FP")
+            kinds[kind].append(wrong)
+            clinics[pair["clinic_id"]].append((case, kind, wrong))
+    rows = set()
+    for clinic, own in clinics.items():
+        expected = math.fsum(sum(kinds[kind]) / len(kinds[kind]) for _, kind, _ in own)
+        errors = sum(wrong for *_, wrong in own)
+        rows.add((clinic, len({case for case, *_ in own}), len(own), errors, expected, errors / expected if expected else None))
+    return rows
+
+
+def accuracy_change_points(t: Tables):
+    found, names, rows = defaultdict(list), dict(t.vocab), set()
+    for pair, verdicts in _judged_cases(t).values():
+        for o, (_, out) in verdicts.items() if pair else ():
+            day = pair["study_ts"].date()
+            found[o].append((day - datetime.timedelta(days=day.weekday()), out in ("FN", "FP")))
+    for o, own in found.items():
+        splits = []
+        for week in sorted({w for w, _ in own})[1:]:
+            before, after = [e for w, e in own if w < week], [e for w, e in own if w >= week]
+            share, chi2 = sum(e for _, e in own) / len(own), 0.0
+            for side in (before, after) if 0 < share < 1 else ():
+                for seen, usual in ((sum(side), share), (len(side) - sum(side), 1 - share)):
+                    chi2 += (seen - len(side) * usual) ** 2 / (len(side) * usual)
+            splits.append((week, len(before), sum(before), len(after), sum(after), chi2))
+        if splits:
+            most = max(s[-1] for s in splits)
+            rows.add((o, names[o], *next(s for s in splits if s[-1] >= most * (1 - 1e-9))))
+    return rows
+
+
+def wordings_of_false_alarms(t: Tables):
+    totals, seen, names, rows = Counter(), defaultdict(Counter), dict(t.vocab), set()
+    for pair, verdicts in _judged_cases(t).values():
+        if pair is None:
+            continue
+        phrases = set()
+        for clause in CLAUSE.split((pair["ai_report"] or "").lower()):
+            words = WORD.findall(clause)
+            phrases |= {" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
+        for o, (_, out) in verdicts.items():
+            totals[(o, out)] += 1
+            if out in ("FP", "TP"):
+                for phrase in phrases:
+                    seen[(o, phrase)][out] += 1
+    by_condition = defaultdict(list)
+    for (o, phrase), n in seen.items():
+        fp, tp = totals[(o, "FP")], totals[(o, "TP")]
+        if n["FP"] and fp and tp:
+            by_condition[o].append((-(Fraction(n["FP"], fp) - Fraction(n["TP"], tp)), phrase, n["FP"], n["TP"]))
+    for o, own in by_condition.items():
+        for rank, (less, phrase, fp, tp) in enumerate(sorted(own)[:20], 1):
+            rows.add((o, names[o], rank, phrase, fp, tp, float(-less)))
+    return rows
+
+
+def repair_manual_sheets(t: Tables):
+    def bare(s):
+        return "".join(c for c in s.lower() if c.isalpha() or c.isdecimal())
+
+    by_key = {c.lower(): (o, c) for o, c in t.vocab}
+    names = [(bare(c), o, c) for o, c in t.vocab] + [(bare(a), *by_key[c.lower()]) for a, c in t.aliases if c.lower() in by_key]
+
+    @functools.cache
+    def meaning(token):
+        if token in by_key:
+            return by_key[token][1]
+        typed = bare(token)
+        near = [(lev(typed, n), o, c, len(n)) for n, o, c in names if typed and n and abs(len(n) - len(typed)) <= 2]
+        return min((m for m in near if m[0] <= (2 if m[3] >= 8 else 0)), default=(0, 0, None))[2]
+
+    rows = set()
+    for r in t.get("scoring_sheets"):
+        for column, outcome in CELL_OUTCOME:
+            tokens = clean_cell(r[column], t.aliases)
+            meant = dict.fromkeys(c for c in map(meaning, tokens) if c)
+            rows.add((r["sheet_row_id"], r["case_id"], outcome, tuple(meant), tuple(x for x in tokens if not meaning(x))))
+    return rows
+
+
 # Job name -> (expected-rows function, result columns in order).
 STATEMENTS = {
+    "mistaken_findings": (mistaken_findings, ["missed_ordinal", "missed", "reported_ordinal", "reported", "cases", "judged", "misses", "false_alarms", "expected", "lift"]),
+    "clinic_error_ratios": (clinic_error_ratios, ["clinic_id", "cases", "verdicts", "errors", "expected", "ratio"]),
+    "accuracy_change_points": (accuracy_change_points, ["ordinal", "condition", "week", "verdicts_before", "errors_before", "verdicts_after", "errors_after", "chi2"]),
+    "wordings_of_false_alarms": (wordings_of_false_alarms, ["ordinal", "condition", "rank", "phrase", "fp_cases", "tp_cases", "excess"]),
+    "repair_manual_sheets": (repair_manual_sheets, ["sheet_row_id", "case_id", "outcome", "conditions", "unresolved"]),
     "clean_label_lists": (clean_label_lists, ["sheet_row_id", "outcome", "tokens"]),
     "manual_verdicts": (manual_verdicts, ["sheet_row_id", "case_id", "ordinal", "condition", "outcome"]),
     "unmatched_label_tokens": (unmatched_label_tokens, ["token", "cells", "sheet_rows"]),

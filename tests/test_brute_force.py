@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from labelscore.plans import compare, current, manual, quality, replies, review, rules
+from labelscore.plans import compare, current, errors, manual, quality, replies, review, rules
 from tests import brute_force
 
 JOBS = {
@@ -47,6 +47,11 @@ JOBS = {
     "compare_runs_on_shared_cases": review.compare_runs_on_shared_cases,
     "check_quoted_evidence": review.check_quoted_evidence,
     "cases_for_next_run": review.cases_for_next_run,
+    "mistaken_findings": errors.mistaken_findings,
+    "clinic_error_ratios": errors.clinic_error_ratios,
+    "accuracy_change_points": errors.accuracy_change_points,
+    "wordings_of_false_alarms": errors.wordings_of_false_alarms,
+    "repair_manual_sheets": manual.repair_manual_sheets,
 }
 
 FOLDERS = ["sf0.01", "odd"]
