@@ -78,16 +78,15 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def trusted_documents(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that people labelled as good and not toxic."""
-    labels = read_table(spark, folder, "labels", "doc_id", "quality", "toxic")
-    return docs.join(labels.filter("quality = 1 and toxic = 0").select("doc_id").hint("merge"), "doc_id", "left_semi")
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of documents that people labelled as good and not toxic."""
+    return read_table(spark, folder, "labels", "doc_id", "quality", "toxic").filter("quality = 1 and toxic = 0").select("doc_id")
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity, its language's limit and whether it is kept."""
     docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
-    judged = quality.judge(docs, trusted_documents(spark, folder, docs))
+    judged = quality.judge(docs, trusted_ids(spark, folder))
     return judged.select("row.doc_id", "row.lang", "perplexity", "limit", "kept")
 
 

@@ -1,157 +1,267 @@
-"""Quality by perplexity under a model of trusted text.
+"""Quality by perplexity under a word model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of four characters.
-Characters fall into 64 classes (letters, capitals, digits, punctuation,
-symbols), so a full table of probabilities has 2**24 entries whatever the
-corpus, and can be sent to every task.  A word that repeats the one before is
-read as one repeat mark, which costs what its share of all trusted words says,
-whatever stands before it.
+The model is an interpolated modified Kneser-Ney model of word pairs.  Its
+logarithm splits into parts that simply add up: one for each word of a text, and
+one more for each pair of neighbours that trusted text has.  So a text's score is
+a sum over its words and pairs ("grams"), each found by its key alone, and one it
+shares with no trusted text adds nothing.
 
-Each language has its own limit, taken from quantiles of its trusted texts.
+Grams and documents meet in shards.  Each task cuts its documents into grams,
+sorts them and sends each shard one packed array; the shard adds up what its part
+of the model knows and returns one sum for each document.  Grams that make up a
+large share of trusted text would all meet in a few shards.  They are few by that
+very rule, so every task gets them and adds them up itself.
+
+Each language has its own limit: a quantile of its trusted texts.
 """
 
 from __future__ import annotations
 
+import re
+from math import log2
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelscore.storage import ship_package, spread, stored
 
-CLASSES = 64
-REPEAT = "\x1a"
-NAMED = " abcdefghijklmnopqrstuvwxyz" + ".,;:!?'\"-()" + REPEAT
-
-
-def _classes() -> np.ndarray:
-    """The class of each character up to U+FFFF; the last entry is for all others."""
-    out = np.empty(65537, np.uint32)
-    for code in range(65536):
-        c = chr(code)
-        if c in NAMED:
-            out[code] = NAMED.index(c)
-        elif c.isupper():
-            out[code] = 39
-        elif c.isdigit():
-            out[code] = 40
-        elif c.isalpha():
-            out[code] = 41 + code % 16
-        else:
-            out[code] = 57 + code % 6
-    out[-1] = 63
-    return out
-
-
-def grams(text: str, classes: np.ndarray) -> np.ndarray:
-    """Each run of four characters as a number below 2**24."""
-    words = text.split()
-    marked = " ".join([w if w != before else REPEAT for w, before in zip(words, ["", *words])])
-    codes = np.frombuffer(f"   {marked} ".encode("utf-32-le", "surrogatepass"), "<u4")
-    c = classes[np.minimum(codes, 65536)]
-    return (c[:-3] << 18) | (c[1:-2] << 12) | (c[2:-1] << 6) | c[3:]
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Bits needed for each run's last character, given the three before.
-
-    ``counts`` has one axis per character.  Lower orders count in how many
-    contexts a run occurs; each order keeps back discounts for seen counts of
-    one, two, and three or more, and gives them to the order below."""
-    orders = [counts]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0, dtype=np.float32))
-    below = np.full(CLASSES, 1 / CLASSES, np.float32)
-    for seen in reversed(orders):
-        n = [max(1.0, float((seen == k).sum())) for k in (1, 2, 3, 4)]
-        y = n[0] / (n[0] + 2 * n[1])
-        keep = np.clip([k + 1 - (k + 2) * y * n[k + 1] / n[k] for k in range(3)], 0.05, [0.95, 1.95, 2.95])
-        back = np.select([seen == 0, seen == 1, seen == 2], [np.float32(0), *keep[:2].astype(np.float32)], np.float32(keep[2]))
-        total = seen.sum(axis=-1, keepdims=True)
-        some = np.maximum(total, 1)
-        below = np.where(total > 0, (seen - back) / some + back.sum(axis=-1, keepdims=True) / some * below, below)
-    bits = -np.log2(below)
-    repeat = NAMED.index(REPEAT)
-    bits[..., repeat] = -np.log2((counts[..., repeat].sum() + 1) / (counts[..., 0].sum() + 2))
-    return bits
-
-
-def fit(trusted: DataFrame) -> np.ndarray:
-    """The model of all ``trusted`` texts, as bits by run of four characters."""
-
-    def count(frames):
-        classes = _classes()
-        for frame in frames:
-            for at in range(0, len(frame), 200):
-                found = [grams(t, classes) for t in frame["text"].iloc[at : at + 200]]
-                runs, times = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"run": runs.astype(np.int32), "times": times})
+#: A word, or the next piece of a very long one.
+WORD = re.compile(r"\S{1,24}")
+#: The last bits of a packed gram say which document of its array it is from.
+SLOT_BITS = 11
+#: Characters of documents whose grams one shard reads, a piece at a time.
+SHARD_CHARS = 2**28
+#: Grams that are at least this share of trusted words go to every task.  No more
+#: than 2**18 words and as many pairs can be.
+COMMON = 2.0**-18
+PACKED = "shard int, kind int, grams binary, numbers binary"
+MODEL, QUESTION, KNOWN = range(3)
+
+
+def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in a row, and how many each text has.
+
+    An empty word ends each text and stands before its first one.  A word that
+    repeats the one before counts as a word of its own, so that endless
+    repetition is as unlikely as it is in trusted text."""
+    words, counts = [], []
+    for text in texts:
+        own = WORD.findall(text)
+        own.append("")
+        words += own
+        counts.append(len(own))
+    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
+    again = (hashes == np.roll(hashes, 1)) & (hashes != hashes[-1:])
+    return np.where(again, ~hashes, hashes), np.array(counts, np.int64)
+
+
+def contexts(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The hash of the word before each word."""
+    before = np.roll(hashes, 1)
+    before[np.cumsum(counts) - counts] = hashes[-1]
+    return before
+
+
+def _count_pairs(batches):
+    for batch in batches:
+        for at in range(0, len(batch), 2**SLOT_BITS):
+            hashes, counts = hashed_words(batch.column("text").slice(at, 2**SLOT_BITS).to_pylist())
+            pairs = pd.DataFrame({"v": contexts(hashes, counts), "w": hashes}).astype("int64")
+            found = pairs.groupby(["v", "w"], sort=False).size().reset_index(name="n")
+            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+
 
+def _kept_back(counts: DataFrame, n: str) -> tuple[Column, dict]:
+    """Modified Kneser-Ney discounts for counts of one, two and more, as a column,
+    and the totals they come from."""
+    totals = counts.agg(*[F.count_if(F.col(n) == k).alias(f"n{k}") for k in range(1, 5)], F.count("*").alias("kinds"), F.sum(n).alias("all")).first()
+    seen = [max(1, totals[f"n{k}"]) for k in range(1, 5)]
+    y = seen[0] / (seen[0] + 2 * seen[1])
+    one, two, more = (min(max(k - (k + 1) * y * seen[k] / seen[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))
+    return F.when(F.col(n) == 1, one).when(F.col(n) == 2, two).otherwise(more), totals.asDict()
+
+
+def fit(trusted: DataFrame) -> tuple[DataFrame, float, int]:
+    """``(gram, gain, n)`` for each word and pair of the ``trusted`` texts, the bits
+    that an unknown word costs, and the number of words.
+
+    ``gain`` is what a gram takes off these bits.  All counts are joined by key."""
     ship_package(trusted.sparkSession)
-    rows = trusted.filter("text is not null").select("text")
-    found = rows.mapInPandas(count, "run int, times long").groupBy("run").agg(F.sum("times").alias("times")).toPandas()
-    counts = np.zeros(CLASSES**4, np.float32)
-    counts[found["run"]] = found["times"]
-    return kneser_ney(counts.reshape([CLASSES] * 4)).astype(np.float16).ravel()
-
-
-def with_bits(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``row`` (all columns of ``docs``), the characters read (``n_runs``) and
-    the ``bits`` that the model needs for them."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches):
-        classes = _classes()
-        for whole in batches:
-            for at in range(0, len(whole), 200):
-                rows = whole.slice(at, 200)
-                counts, bits = [], []
-                for text in pc.struct_field(rows.column("row"), "text").to_pylist():
-                    found = grams(text, classes) if text else ()
-                    counts.append(len(found))
-                    bits.append(float(shared.value[found].sum(dtype=np.float64)) if len(found) else 0.0)
-                yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(counts, pa.int64()), pa.array(bits)], ["row", "n_runs", "bits"])
-
-    ship_package(docs.sparkSession)
-    rows = docs.select(F.struct("*").alias("row"))
-    return spread(rows).mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, n_runs long, bits double")
-
-
-def limits(scored: DataFrame, slack: float, prior: int = 15) -> DataFrame:
-    """``(of, usual, most)`` per language, and for all together where ``of`` is null.
-
-    The limit lies ``slack`` times as far above the median of trusted texts'
-    bits a character as their 99th percentile does.  A language with few texts
-    borrows that distance from all texts, which count as ``prior`` of its own."""
-    rows = scored.filter("n_runs > 1").select(F.col("row.lang").alias("lang"), (F.col("bits") / F.col("n_runs")).alias("rate"))
-    found = rows.rollup("lang").agg(F.percentile_approx("rate", [0.5, 0.99], 10000).alias("q"), F.count("*").alias("n"), F.grouping("lang").alias("all"))
-    found = found.select("lang", "n", "all", F.col("q")[0].alias("usual"), (F.col("q")[1] - F.col("q")[0]).alias("above"))
-    found = stored(found.filter("all = 1 or lang is not null"), "quality-quantiles")
-    pooled = found.filter("all = 1 and n > 0").first()
-    above = (F.col("n") * F.col("above") + prior * F.lit(pooled["above"] if pooled else 0.0)) / (F.col("n") + prior)
-    return found.filter("n > 0").select(F.col("lang").alias("of"), "usual", (F.col("usual") + slack * above).alias("most"))
-
-
-def judge(docs: DataFrame, trusted: DataFrame, slack: float = 3.0, least: int = 30) -> DataFrame:
+    each = trusted.filter("text is not null").select("text").mapInArrow(_count_pairs, "v long, w long, n long")
+    pairs = stored(each.groupBy("v", "w").agg(F.sum("n").alias("n")), "quality-pairs")
+    back, totals = _kept_back(pairs, "n")
+    after = pairs.groupBy(F.col("v").alias("word")).agg(F.sum(back).alias("held"), F.sum("n").alias("n"))
+    before = pairs.groupBy(F.col("w").alias("word")).agg(F.count("*").alias("befores"))
+    words = stored(after.join(before, "word"), "quality-words")
+    back_below, below = _kept_back(words, "befores")
+    if not totals["kinds"]:
+        return words.select(F.col("word").alias("gram"), F.lit(0.0).alias("gain"), "n"), 0.0, 0
+    shared = words.agg(F.sum(back_below)).first()[0] / (below["kinds"] + 1)
+    alone = (F.col("befores") - back_below + shared) / below["all"]
+    unknown = -log2(shared / below["all"])
+    words = words.select("word", "held", "n", alone.alias("alone"))
+    of_words = words.select(F.col("word").alias("gram"), (F.log2(F.col("alone") * F.col("held") / F.col("n")) + unknown).alias("gain"), "n")
+    known = pairs.join(words.select(F.col("word").alias("w"), "alone"), "w").join(words.select(F.col("word").alias("v"), "held"), "v")
+    turned = F.shiftleft("v", 1).bitwiseXOR(F.shiftrightunsigned("v", 63))
+    gain = F.log2(1 + (F.col("n") - back) / (F.col("held") * F.col("alone")))
+    return of_words.union(known.select(F.col("w").bitwiseXOR(turned), gain, "n")), unknown, totals["all"]
+
+
+def _by_shard(grams: np.ndarray, shards: int):
+    """``(shard, from, to)`` for sorted ``grams``: each shard has a range of them."""
+    of = ((grams >> np.uint64(40)) * np.uint64(shards)) >> np.uint64(24)
+    edges = np.flatnonzero(np.diff(of, prepend=np.uint64(shards), append=np.uint64(shards)))
+    return [(int(of[a]), a, b) for a, b in zip(edges[:-1], edges[1:])]
+
+
+def _steps(grams: np.ndarray) -> bytes:
+    """Sorted numbers as steps, all first bytes first, which compresses well."""
+    return np.diff(grams, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _gains(grams: np.ndarray, known: np.ndarray, gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each packed gram's gain, and whether it is ``known``."""
+    plain = grams >> np.uint64(SLOT_BITS)
+    if not len(known):
+        return np.zeros(len(grams)), np.zeros(len(grams), bool)
+    at = np.minimum(np.searchsorted(known, plain), len(known) - 1)
+    found = known[at] == plain
+    return np.where(found, gain[at], 0.0), found
+
+
+def _sorted_model(grams: np.ndarray, gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(grams)
+    return grams[order] >> np.uint64(SLOT_BITS), gain[order]
+
+
+def _pack_model(shards: int):
+    def pack(batches):
+        for batch in batches:
+            grams = batch.column("gram").to_numpy(zero_copy_only=False).view(np.uint64)
+            order = np.argsort(grams)
+            grams, gain = grams[order], batch.column("gain").to_numpy(zero_copy_only=False)[order].astype(np.float32)
+            rows = [(s, MODEL, _steps(grams[a:b]), gain[a:b].tobytes()) for s, a, b in _by_shard(grams, shards)]
+            yield _packed(rows)
+
+    return pack
+
+
+def _packed(rows: list) -> pa.RecordBatch:
+    types = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+    columns = list(zip(*rows)) or [()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["shard", "kind", "grams", "numbers"])
+
+
+def _ask(shards: int, common):
+    def ask(batches):
+        known, gain = _sorted_model(*common.value)
+        for batch in batches:
+            for at in range(0, len(batch), 2**SLOT_BITS):
+                part = batch.slice(at, 2**SLOT_BITS)
+                keys = part.column("key").to_numpy()
+                hashes, counts = hashed_words(part.column("text").to_pylist())
+                before = contexts(hashes, counts)
+                pairs = hashes ^ (before << np.uint64(1)) ^ (before >> np.uint64(63))
+                slots = np.repeat(np.arange(len(keys), dtype=np.uint64), counts)
+                low = np.uint64(2**SLOT_BITS - 1)
+                grams = np.sort(np.concatenate([hashes & ~low | slots, pairs & ~low | slots]))
+                here, found = _gains(grams, known, gain)
+                sums = np.bincount((grams & low).astype(np.int64), here, len(keys))
+                rows = [(int(hashes[0] % np.uint64(shards)), KNOWN, keys.tobytes(), np.concatenate([counts.astype(np.float64), sums]).tobytes())]
+                grams = grams[~found]
+                for shard, a, b in _by_shard(grams, shards):
+                    asked = np.bincount((grams[a:b] & low).astype(np.int64), minlength=len(keys)) > 0
+                    rows.append((shard, QUESTION, _steps(grams[a:b]), keys[asked].tobytes()))
+                yield _packed(rows)
+
+    return ask
+
+
+def _answer(batches):
+    """Read each shard's part of the model, then its questions."""
+    shard, parts, model = None, [], None
+    for batch in batches:
+        for row in range(len(batch)):
+            of, kind, grams, numbers = (batch.column(c)[row].as_py() for c in ("shard", "kind", "grams", "numbers"))
+            if of != shard:
+                shard, parts, model = of, [], None
+            if kind == MODEL:
+                parts.append((_from_steps(grams), np.frombuffer(numbers, np.float32)))
+                continue
+            if kind == KNOWN:
+                keys = np.frombuffer(grams, np.int64)
+                words, gain = np.frombuffer(numbers, np.float64).reshape(2, -1)
+                copies = np.ones(len(keys), np.int64)
+            else:
+                if model is None:
+                    model = _sorted_model(*(np.concatenate(c) for c in zip(*parts))) if parts else (np.empty(0, np.uint64), np.empty(0))
+                    parts = []
+                packed = _from_steps(grams)
+                slots = (packed & np.uint64(2**SLOT_BITS - 1)).astype(np.int64)
+                keys, asked = np.frombuffer(numbers, np.int64), np.bincount(slots) > 0
+                gain = np.bincount(slots, _gains(packed, *model)[0])[asked]
+                some = gain != 0
+                keys, gain = keys[some], gain[some]
+                words, copies = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, words, gain, copies)], ["key", "words", "gain", "copies"])
+
+
+def score(docs: DataFrame, model: DataFrame, unknown: float, n_words: int) -> DataFrame:
+    """``(key, words, bits)`` for each different ``key`` of ``docs``, which has
+    ``key`` and ``text``.  A text's end counts as one of its words."""
+    spark = docs.sparkSession
+    docs = docs.filter("text is not null")
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    shards = max(2 * spark.sparkContext.defaultParallelism, chars // SHARD_CHARS)
+    common = model.filter(F.col("n") >= max(2.0, n_words * COMMON)).select("gram", "gain").toPandas()
+    shared = spark.sparkContext.broadcast((common["gram"].to_numpy(np.int64).view(np.uint64), common["gain"].to_numpy(np.float64)))
+    questions = spread(docs.select("key", "text")).mapInArrow(_ask(shards, shared), PACKED)
+    parts = model.select("gram", "gain").mapInArrow(_pack_model(shards), PACKED)
+    met = parts.union(questions).repartition(shards, "shard").sortWithinPartitions("shard", "kind")
+    sums = met.mapInArrow(_answer, "key long, words double, gain double, copies long").groupBy("key")
+    found = sums.agg(*[F.sum(c).alias(c) for c in ("words", "gain", "copies")])
+    words = F.col("words") / F.col("copies")
+    return found.select("key", words.alias("words"), (words * unknown - F.col("gain") / F.col("copies")).alias("bits"))
+
+
+def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, share: int = 4, least: int = 20) -> DataFrame:
     """``row`` (all columns of ``docs``), its ``perplexity``, its language's
     ``limit`` and whether it is ``kept``.
 
-    ``trusted`` has the rows of ``docs`` to learn from: three quarters for the
-    model, the others for the limits.  Short texts vary more,
-    so each text counts as ``least`` usual characters longer than it is.
-    Languages without trusted text, and null, take the limit of all languages
-    together.  Null and blank texts have no perplexity and are not kept.
-    Without any trusted text, every other text is kept."""
-    aside = F.xxhash64("text") % 4 == 0
-    model = fit(trusted.filter(~aside))
-    by_language = stored(limits(with_bits(trusted.filter(aside).select("lang", "text"), model), slack), "quality-limits")
-    pooled = by_language.filter("of is null").first()
-    usual, most = (F.coalesce(c, F.lit(pooled[c] if pooled else None).cast("double")) for c in ("usual", "most"))
-    scored = with_bits(docs, model)
-    joined = scored.join(by_language.filter("of is not null"), F.col("row.lang") == F.col("of"), "left")
-    # blank text is a single run
-    rate = F.when(F.col("n_runs") > 1, (F.col("bits") + least * usual) / (F.col("n_runs") + least))
+    ``trusted`` has the ``doc_id`` of documents to learn from: one in ``share``
+    trains the model, and the ``quantile`` of the others' perplexities is their
+    language's limit, raised a little where these are few.  Short texts vary
+    more, so each counts as ``least`` usual words longer than it is.  Languages with fewer than ``1 / (1 - quantile)``
+    such texts, and null, take the limit of all languages together where it is higher.
+
+    Null and blank texts have no perplexity and are not kept.  Without trusted
+    text, every other text is kept.  Rows with the same id and text count as one
+    when they are scored, and each keeps its own row."""
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"), "doc_id", "lang", "text")
+    learns = F.xxhash64("text") % share == 0
+    ids = trusted.select("doc_id").hint("merge")
+    model, unknown, n_words = fit(keyed.filter(learns).select("doc_id", "text").join(ids, "doc_id", "left_semi"))
+    scored = stored(score(keyed.select("key", "text"), stored(model, "quality-model"), unknown, n_words), "quality-scores")
+    aside = keyed.filter(~learns).select("doc_id", "key", "lang").join(ids, "doc_id", "left_semi").join(scored.filter("words > 1"), "key")
+    usual = aside.agg(F.sum("bits") / F.sum("words")).first()[0]
+    rate = (F.col("bits") + least * F.lit(usual or 0.0)) / (F.col("words") + F.lit(least if usual else 0))
+    found = aside.select("lang", rate.alias("rate")).rollup("lang").agg(
+        F.percentile_approx("rate", [0.5, quantile], 10000).alias("q"), F.count("*").alias("n"), F.grouping("lang").alias("all")
+    )
+    # a few texts rarely show the whole spread
+    found = found.select("lang", "n", "all", (F.col("q")[1] + (F.col("q")[1] - F.col("q")[0]) / F.sqrt("n")).alias("own"))
+    limits = stored(found, "quality-limits")
+    pooled = F.lit((limits.filter("all = 1").first() or {"own": None})["own"]).cast("double")
+    own = F.when(F.col("n") * (1 - quantile) >= 1, F.col("own")).otherwise(F.greatest("own", pooled))
+    by_language = limits.filter("all = 0 and lang is not null").select(F.col("lang").alias("of"), own.alias("own"))
+    joined = keyed.select("row", "key", "lang").join(scored.filter("words > 1"), "key", "left").join(by_language, F.col("lang") == F.col("of"), "left")
+    most = F.coalesce("own", pooled)
     return joined.select("row", F.pow(F.lit(2.0), rate).alias("perplexity"), F.pow(F.lit(2.0), most).alias("limit"),
-                         F.coalesce(rate <= most, F.col("n_runs") > 1).alias("kept"))
+                         F.coalesce(rate <= most, F.col("words").isNotNull()).alias("kept"))
