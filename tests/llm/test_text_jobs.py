@@ -1,7 +1,9 @@
 """Corpus operators on small made-up documents, against plain computations."""
 
+import math
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -204,3 +206,59 @@ def test_quality_keeps_trusted_kinds_of_text(spark, docs, none):
     untrained = {r.row.doc_id: r.kept for r in quality.judge(docs, none).collect()}
     assert [i for i, kept in sorted(untrained.items()) if not kept] == [3, 4, 5]
 
+
+
+def plain_kneser_ney(texts):
+    """Bits of a text under an interpolated modified Kneser-Ney model of word pairs."""
+
+    def read(text):
+        words = text.split() + [""]
+        return [(w, "again") if w and w == v else w for v, w in zip(["", *words], words)]
+
+    def discounts(counts):
+        n = [max(1, sum(c == k for c in counts)) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3)]
+
+    pairs = Counter(p for t in texts for p in zip(["", *read(t)], read(t)))
+    before = Counter(w for _, w in pairs)
+    d, e = discounts(pairs.values()), discounts(before.values())
+    spare = sum(e[min(c, 3)] for c in before.values()) / len(pairs) / (len(before) + 1)
+
+    def chance(v, w):
+        alone = (before[w] - e[min(before[w], 3)]) / len(pairs) + spare
+        after = [c for (a, _), c in pairs.items() if a == v]
+        if not after:
+            return alone
+        return (pairs[v, w] - d[min(pairs[v, w], 3)] + sum(d[min(c, 3)] for c in after) * alone) / sum(after)
+
+    return lambda text: -sum(math.log2(chance(v, w)) for v, w in zip(["", *read(text)], read(text)))
+
+
+def test_quality_scores_equal_a_plain_model(spark):
+    # made-up prose
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(["a", "be", "see", "do", "eel", f"x{i}"], 30)) for i in range(40)]
+    odd = ["", " ", "a a a a", "unknown words here", "be see", "be see", "é " * 3000]
+    rows = spark.createDataFrame(list(enumerate(texts + odd)), "key long, text string")
+    model, unknown, n_words = quality.fit(rows.filter("key < 30"))
+    found = {r.key: r for r in quality.score(rows, model, unknown, n_words).collect()}
+    bits = plain_kneser_ney(texts[:30])
+    for key, text in enumerate(texts + odd):
+        assert found[key].words == len(text.split()) + 1
+        assert found[key].bits == pytest.approx(bits(text), rel=1e-5)
+
+
+def test_quality_tells_shuffled_words_and_keeps_odd_rows(spark, docs, none):
+    # made-up sentences whose words follow one another in a fixed order
+    rng = np.random.default_rng(6)
+    chain = [f"w{i}" for i in range(50)]
+    texts = [" ".join(chain[(i + j) % 50] for j in range(100)) for i in range(120)]
+    mixed = [" ".join(rng.permutation(t.split())) for t in texts[:20]]
+    frame = spark.createDataFrame(list(enumerate(texts + mixed)), "doc_id long, text string").selectExpr("*", "'en' lang")
+    judged = {r.row.doc_id: r for r in quality.judge(frame, frame.filter("doc_id < 100")).collect()}
+    assert min(judged[i].perplexity for i in range(120, 140)) > 2 * max(judged[i].perplexity for i in range(120))
+    assert not any(judged[i].kept for i in range(120, 140))
+    twice = docs.union(docs).union(docs.limit(1).selectExpr("null", *[f"`{c}`" for c in docs.columns[1:]]))
+    assert quality.judge(twice, docs).count() == 2 * len(TEXTS) + 1
+    assert quality.judge(none, docs).count() == 0
