@@ -32,6 +32,9 @@ from labelscore.storage import ship_package, spread, stored
 WORD = re.compile(r"\S{1,24}")
 #: The last bits of a packed gram say which document of its array it is from.
 SLOT_BITS = 11
+#: Bits that tell grams of one shard apart.  A shard's part of the model does not
+#: grow with the corpus, so one unknown gram in 10,000 is mistaken at most.
+GRAM_BITS = 36
 #: Characters of documents whose grams one shard reads, a piece at a time.
 SHARD_CHARS = 2**28
 #: Grams that are at least this share of trusted words go to every task.  No more
@@ -110,10 +113,20 @@ def fit(trusted: DataFrame) -> tuple[DataFrame, float, int]:
     return of_words.union(known.select(F.col("w").bitwiseXOR(turned), gain, "n")), unknown, totals["all"]
 
 
-def _by_shard(grams: np.ndarray, shards: int):
-    """``(shard, from, to)`` for sorted ``grams``: each shard has a range of them."""
-    of = ((grams >> np.uint64(40)) * np.uint64(shards)) >> np.uint64(24)
-    edges = np.flatnonzero(np.diff(of, prepend=np.uint64(shards), append=np.uint64(shards)))
+def _kept_bits(shard_bits: int) -> int:
+    return min(64 - SLOT_BITS, shard_bits + GRAM_BITS)
+
+
+def _shortened(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
+    """The first bits of each hash, with room for a slot behind them."""
+    return hashes >> np.uint64(64 - _kept_bits(shard_bits)) << np.uint64(SLOT_BITS)
+
+
+def _by_shard(grams: np.ndarray, shard_bits: int):
+    """``(shard, from, to)`` for sorted ``grams``, whose first bits name the shard."""
+    of = grams >> np.uint64(_kept_bits(shard_bits) + SLOT_BITS - shard_bits)
+    none = np.uint64(2**shard_bits)
+    edges = np.flatnonzero(np.diff(of, prepend=none, append=none))
     return [(int(of[a]), a, b) for a, b in zip(edges[:-1], edges[1:])]
 
 
@@ -141,13 +154,13 @@ def _sorted_model(grams: np.ndarray, gain: np.ndarray) -> tuple[np.ndarray, np.n
     return grams[order] >> np.uint64(SLOT_BITS), gain[order]
 
 
-def _pack_model(shards: int):
+def _pack_model(shard_bits: int):
     def pack(batches):
         for batch in batches:
-            grams = batch.column("gram").to_numpy(zero_copy_only=False).view(np.uint64)
+            grams = _shortened(batch.column("gram").to_numpy(zero_copy_only=False).view(np.uint64), shard_bits)
             order = np.argsort(grams)
             grams, gain = grams[order], batch.column("gain").to_numpy(zero_copy_only=False)[order].astype(np.float32)
-            rows = [(s, MODEL, _steps(grams[a:b]), gain[a:b].tobytes()) for s, a, b in _by_shard(grams, shards)]
+            rows = [(s, MODEL, _steps(grams[a:b]), gain[a:b].tobytes()) for s, a, b in _by_shard(grams, shard_bits)]
             yield _packed(rows)
 
     return pack
@@ -159,7 +172,7 @@ def _packed(rows: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["shard", "kind", "grams", "numbers"])
 
 
-def _ask(shards: int, common):
+def _ask(shard_bits: int, common):
     def ask(batches):
         known, gain = _sorted_model(*common.value)
         for batch in batches:
@@ -171,12 +184,12 @@ def _ask(shards: int, common):
                 pairs = hashes ^ (before << np.uint64(1)) ^ (before >> np.uint64(63))
                 slots = np.repeat(np.arange(len(keys), dtype=np.uint64), counts)
                 low = np.uint64(2**SLOT_BITS - 1)
-                grams = np.sort(np.concatenate([hashes & ~low | slots, pairs & ~low | slots]))
+                grams = np.sort(np.concatenate([_shortened(h, shard_bits) | slots for h in (hashes, pairs)]))
                 here, found = _gains(grams, known, gain)
                 sums = np.bincount((grams & low).astype(np.int64), here, len(keys))
-                rows = [(int(hashes[0] % np.uint64(shards)), KNOWN, keys.tobytes(), np.concatenate([counts.astype(np.float64), sums]).tobytes())]
+                rows = [(int(hashes[0] % np.uint64(2**shard_bits)), KNOWN, keys.tobytes(), np.concatenate([counts.astype(np.float64), sums]).tobytes())]
                 grams = grams[~found]
-                for shard, a, b in _by_shard(grams, shards):
+                for shard, a, b in _by_shard(grams, shard_bits):
                     asked = np.bincount((grams[a:b] & low).astype(np.int64), minlength=len(keys)) > 0
                     rows.append((shard, QUESTION, _steps(grams[a:b]), keys[asked].tobytes()))
                 yield _packed(rows)
@@ -219,12 +232,13 @@ def score(docs: DataFrame, model: DataFrame, unknown: float, n_words: int) -> Da
     spark = docs.sparkSession
     docs = docs.filter("text is not null")
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = max(2 * spark.sparkContext.defaultParallelism, chars // SHARD_CHARS)
+    shard_bits = (max(2 * spark.sparkContext.defaultParallelism, chars // SHARD_CHARS) - 1).bit_length()
     common = model.filter(F.col("n") >= max(2.0, n_words * COMMON)).select("gram", "gain").toPandas()
-    shared = spark.sparkContext.broadcast((common["gram"].to_numpy(np.int64).view(np.uint64), common["gain"].to_numpy(np.float64)))
-    questions = spread(docs.select("key", "text")).mapInArrow(_ask(shards, shared), PACKED)
-    parts = model.select("gram", "gain").mapInArrow(_pack_model(shards), PACKED)
-    met = parts.union(questions).repartition(shards, "shard").sortWithinPartitions("shard", "kind")
+    grams = _shortened(common["gram"].to_numpy(np.int64).view(np.uint64), shard_bits)
+    shared = spark.sparkContext.broadcast((grams, common["gain"].to_numpy(np.float64)))
+    questions = spread(docs.select("key", "text")).mapInArrow(_ask(shard_bits, shared), PACKED)
+    parts = model.select("gram", "gain").mapInArrow(_pack_model(shard_bits), PACKED)
+    met = parts.union(questions).repartition(2**shard_bits, "shard").sortWithinPartitions("shard", "kind")
     sums = met.mapInArrow(_answer, "key long, words double, gain double, copies long").groupBy("key")
     found = sums.agg(*[F.sum(c).alias(c) for c in ("words", "gain", "copies")])
     words = F.col("words") / F.col("copies")
