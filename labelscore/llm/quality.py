@@ -31,12 +31,12 @@ from labelscore.storage import ship_package, spread, stored
 #: A word, or the next piece of a very long one.
 WORD = re.compile(r"\S{1,24}")
 #: The last bits of a packed gram say which document of its array it is from.
-SLOT_BITS = 11
+SLOT_BITS = 9
 #: Bits that tell grams of one shard apart.  A shard's part of the model does not
 #: grow with the corpus, so one unknown gram in 10,000 is mistaken at most.
 GRAM_BITS = 36
 #: Characters of documents whose grams one shard reads, a piece at a time.
-SHARD_CHARS = 2**28
+SHARD_CHARS = 2**31
 #: Grams that are at least this share of trusted words go to every task.  No more
 #: than 2**18 words and as many pairs can be.
 COMMON = 2.0**-18
