@@ -16,7 +16,8 @@ def _paths(spark, name) -> S.StreamPaths:
 
 
 def _stream(spark, folder):
-    return S.read_reply_stream(spark, folder, file_glob="model_replies.parquet")
+    # the table may be one file or a folder of them; only a pattern takes both
+    return S.read_reply_stream(spark, f"{folder.rstrip('/')}/{{model_replies}}.parquet")
 
 
 def stream_ingest_replies(spark: SparkSession, folder: str) -> DataFrame:

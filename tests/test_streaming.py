@@ -3,11 +3,13 @@ across restarts and replayed files."""
 
 import os
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from labelscore.operators import replies, vocabulary
+from labelscore.plans import streams
 from labelscore.sources.tables import read_table
 from labelscore.streaming import replies as S
 
@@ -104,3 +106,22 @@ def test_daily_outcomes_equal_batch_counts(spark, folder, reply_files, tmp_path)
         *[F.count_if(F.col("outcome") == o).alias(o.lower()) for o in ("TP", "FN", "TN", "FP")]
     )
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+
+
+@pytest.fixture(scope="module")
+def tables_of_many_files(spark, tmp_path_factory):
+    """Tables whose replies lie in a folder of several files.  The replies are made
+    up for this test."""
+    root = str(tmp_path_factory.mktemp("tables"))
+    at = datetime(2026, 3, 1, 12)
+    texts = ['{"conditions": {"pneumonia": {"classification": "TP"}}}', '{"conditions": {"pneumonia": {"classification": "FN"}}}', "no JSON"]
+    rows = [(i, "r1", f"c{i}", "k", "m", 1, at, at, text, None, 5) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, S.REPLY_SCHEMA).repartition(3, "reply_id").write.parquet(f"{root}/model_replies.parquet")
+    spark.createDataFrame([(0, "pneumonia", "lung")], "ordinal int, condition string, body_system string").write.parquet(f"{root}/finding_vocab.parquet")
+    spark.createDataFrame([("r1", "m", "finished")], "run_id string, model string, status string").write.parquet(f"{root}/scoring_runs.parquet")
+    return root
+
+
+def test_ingest_reads_a_table_of_many_files(spark, tables_of_many_files):
+    bronze = streams.stream_ingest_replies(spark, tables_of_many_files)
+    assert _rows(bronze, ["reply_id", "parsed_ok"]) == [(0, True), (1, True), (2, False)]
