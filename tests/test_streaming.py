@@ -125,3 +125,8 @@ def tables_of_many_files(spark, tmp_path_factory):
 def test_ingest_reads_a_table_of_many_files(spark, tables_of_many_files):
     bronze = streams.stream_ingest_replies(spark, tables_of_many_files)
     assert _rows(bronze, ["reply_id", "parsed_ok"]) == [(0, True), (1, True), (2, False)]
+
+
+def test_daily_outcomes_read_a_table_of_many_files(spark, tables_of_many_files):
+    daily = streams.streaming_daily_outcomes(spark, tables_of_many_files)
+    assert _rows(daily, ["condition", "tp", "fn", "tn", "fp"]) == [("pneumonia", 1, 1, 0, 0)]
