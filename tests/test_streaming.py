@@ -130,3 +130,8 @@ def test_ingest_reads_a_table_of_many_files(spark, tables_of_many_files):
 def test_daily_outcomes_read_a_table_of_many_files(spark, tables_of_many_files):
     daily = streams.streaming_daily_outcomes(spark, tables_of_many_files)
     assert _rows(daily, ["condition", "tp", "fn", "tn", "fp"]) == [("pneumonia", 1, 1, 0, 0)]
+
+
+def test_run_progress_reads_a_table_of_many_files(spark, tables_of_many_files):
+    progress = streams.streaming_run_progress(spark, tables_of_many_files)
+    assert _rows(progress, ["run_id", "requests", "answered", "used"]) == [("r1", 3, 3, 2)]
