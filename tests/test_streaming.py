@@ -135,3 +135,8 @@ def test_daily_outcomes_read_a_table_of_many_files(spark, tables_of_many_files):
 def test_run_progress_reads_a_table_of_many_files(spark, tables_of_many_files):
     progress = streams.streaming_run_progress(spark, tables_of_many_files)
     assert _rows(progress, ["run_id", "requests", "answered", "used"]) == [("r1", 3, 3, 2)]
+
+
+def test_rejects_read_a_table_of_many_files(spark, tables_of_many_files):
+    rejects = streams.streaming_reply_rejects(spark, tables_of_many_files)
+    assert _rows(rejects, ["reply_id", "reason"]) == [(2, "not_json")]
