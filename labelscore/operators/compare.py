@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from labelscore.functions.metrics import classify
+from labelscore.storage import by_key
 
 
 def manual_case_outcomes(manual_verdicts: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def manual_model_pairs(manual_outcomes: DataFrame, model_verdicts: DataFrame) ->
     """(run, case, condition) present on both sides, with both outcomes."""
     return model_verdicts.select(
         "run_id", "case_id", "ordinal", F.col("outcome").alias("model_outcome")
-    ).join(manual_outcomes, ["case_id", "ordinal"])
+    ).join(by_key(manual_outcomes), ["case_id", "ordinal"])
 
 
 def disagreements(pairs: DataFrame) -> DataFrame:
