@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelscore.operators.components import connected_components
-from labelscore.storage import stored
+from labelscore.storage import by_key, stored
 
 
 def deletion_variants(tokens: DataFrame) -> DataFrame:
@@ -49,12 +49,12 @@ def spanning_links(tokens: DataFrame) -> DataFrame:
     roots = variants.groupBy("position", "variant").agg(
         F.min("token").alias("root"), F.count(F.lit(1)).alias("members")
     ).filter(F.col("members") > 1)
-    substituted = variants.join(roots, ["position", "variant"]).where(F.col("token") != F.col("root")).select(
+    substituted = variants.join(by_key(roots), ["position", "variant"]).where(F.col("token") != F.col("root")).select(
         F.col("root").alias("a"), F.col("token").alias("b")
     )
     # one insertion or deletion: a token equal to a deletion variant of another
     shorter = tokens.select(F.col("token").alias("variant"))
-    inserted = variants.select("token", "variant").distinct().join(shorter, "variant").select(
+    inserted = variants.select("token", "variant").distinct().join(by_key(shorter), "variant").select(
         F.col("variant").alias("a"), F.col("token").alias("b")
     )
     return substituted.unionByName(inserted)
@@ -66,6 +66,6 @@ def token_clusters(tokens: DataFrame) -> DataFrame:
     # the distinct tokens are materialised once; links and labels read them
     nodes = stored(tokens.select("token").distinct(), "tokens")
     labels = connected_components(spanning_links(nodes)).withColumnRenamed("node", "token")
-    clusters = nodes.join(labels, "token", "left").select("token", F.coalesce("root", "token").alias("cluster"))
+    clusters = nodes.join(by_key(labels), "token", "left").select("token", F.coalesce("root", "token").alias("cluster"))
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return clusters.join(sizes, "cluster").select("token", "cluster", "size")
+    return clusters.join(by_key(sizes), "cluster").select("token", "cluster", "size")
