@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labelscore.operators import compare, manual, matrix, replies, upserts, vocabulary
 from labelscore.sources.tables import read_table
+from labelscore.storage import by_key
 
 
 def _vocab(spark, folder):
@@ -48,7 +49,7 @@ def reply_matrix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     subs = read_table(spark, folder, "report_pairs", "case_id", "pair_id", "study_ts", "received_at")
     current = subs.groupBy("case_id").agg(F.max_by("study_ts", F.struct("received_at", "pair_id")).alias("study_ts"))
     months = current.select("case_id", F.trunc(F.col("study_ts").cast("date"), "month").alias("month"))
-    dated = _verdict_sets(spark, folder).join(months, "case_id")
+    dated = _verdict_sets(spark, folder).join(by_key(months), "case_id")
     verdicts = dated.select("month", F.explode("verdicts").alias("v")).select("month", "v.ordinal", "v.outcome")
     counts = matrix.confusion_counts(verdicts, _vocab(spark, folder), by=["month"], undefined=None)
     return counts.select("month", "ordinal", "condition", "tp", "fn", "tn", "fp", "sensitivity", "specificity")
