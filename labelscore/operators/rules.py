@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from labelscore.functions import text as T
 from labelscore.functions.metrics import classify
 from labelscore.operators.vocabulary import bounded, bounded_rows, vocabulary_literal
-from labelscore.storage import spread
+from labelscore.storage import by_key, spread
 
 SIDES = (("truth", "truth_text"), ("ai", "predicted_text"))
 # Words of its clause that a mention carries from before and after it.
@@ -227,7 +227,7 @@ def rule_verdicts(pair_keys: DataFrame, flags: DataFrame, vocab: DataFrame, with
 
     ``pair_keys`` holds ``pair_id`` and any columns to carry (``case_id``
     ...); conditions never mentioned are 0/0."""
-    joined = pair_keys.join(flags, "pair_id", "left")
+    joined = pair_keys.join(by_key(flags), "pair_id", "left")
     carried = [c for c in pair_keys.columns if c != "pair_id"]
     rows = joined.select("pair_id", *carried, "flags", F.explode(vocabulary_literal(bounded(vocab, "vocabulary"))).alias("v"))
     f = F.element_at(F.col("flags"), F.col("v.ordinal"))

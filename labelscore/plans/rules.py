@@ -9,6 +9,7 @@ from labelscore.functions.metrics import classify
 from labelscore.operators import matrix, rules, vocabulary
 from labelscore.plans.current import current_verdicts
 from labelscore.sources.tables import read_table
+from labelscore.storage import by_key
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -45,7 +46,7 @@ def _current_keys(spark: SparkSession, folder: str, pairs: DataFrame, *carry: st
     current = read_table(spark, folder, "report_pairs").groupBy("case_id").agg(
         F.max_by("pair_id", F.struct("received_at", "pair_id")).alias("pair_id")
     )
-    return pairs.select("pair_id", "case_id", *carry).join(current.select("pair_id"), "pair_id", "left_semi")
+    return pairs.select("pair_id", "case_id", *carry).join(by_key(current.select("pair_id")), "pair_id", "left_semi")
 
 
 def _counts(spark: SparkSession, folder: str, *by: str) -> DataFrame:
@@ -53,7 +54,7 @@ def _counts(spark: SparkSession, folder: str, *by: str) -> DataFrame:
     names have rows; all others are true negatives."""
     vocab, aliases, pairs = _inputs(spark, folder)
     keys = _current_keys(spark, folder, pairs, *by)
-    named = rules.condition_flags(rules.analyse(pairs, vocab, aliases)).join(keys, "pair_id")
+    named = rules.condition_flags(rules.analyse(pairs, vocab, aliases)).join(by_key(keys), "pair_id")
     verdicts = named.withColumn("outcome", classify(F.col("truth"), F.col("prediction")))
     return matrix.confusion_counts(verdicts, vocab, by=by, cases=keys)
 
@@ -114,7 +115,7 @@ def rule_vs_model_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     verdicts, _, _ = _verdicts(spark, folder, True)
     rule_side = verdicts.select("case_id", "ordinal", F.col("outcome").alias("rule_outcome"))
     model = current_verdicts(spark, folder)
-    return model.join(rule_side, ["case_id", "ordinal"]).filter(
+    return model.join(by_key(rule_side), ["case_id", "ordinal"]).filter(
         F.col("rule_outcome") != F.col("outcome")
     ).select("run_id", "case_id", "condition", "ordinal", "rule_outcome", F.col("outcome").alias("model_outcome"))
 
