@@ -65,10 +65,11 @@ def entry_status(entry: Column) -> Column:
     null included, is rejected."""
     cls = F.variant_get(entry, "$.classification", "variant")
     code = F.try_variant_get(entry, "$.classification", "string")
+    # almost all entries have a code, which only an object can have
     return (
-        F.when(~is_object(entry), F.lit(f"reject:{ENTRY_NOT_OBJECT}"))
+        F.when(code.isin(*OUTCOME_CODES), code)
+        .when(~is_object(entry), F.lit(f"reject:{ENTRY_NOT_OBJECT}"))
         .when(cls.isNull(), F.lit("TN"))
-        .when(code.isin(*OUTCOME_CODES), code)
         .otherwise(F.lit(f"reject:{BAD_CLASSIFICATION}"))
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelscore.functions import replies as R
-from labelscore.operators.vocabulary import bounded, vocabulary_literal
+from labelscore.operators.vocabulary import bounded, ordinal_map, vocabulary_literal
 from labelscore.storage import evaluate_once, spread
 
 REPLY_COLUMNS = [
@@ -107,8 +107,8 @@ def reply_rejects(parsed: DataFrame, vocab: DataFrame) -> DataFrame:
 
 def vocabulary_entries(vocab: DataFrame):
     """Column: a row's entries for vocabulary conditions, as ``key`` and ``value``."""
-    names = F.transform(vocabulary_literal(vocab), lambda s: s["condition"])
-    return F.filter(F.map_entries("conditions"), lambda e: F.array_contains(names, e["key"]))
+    ordinals = ordinal_map(vocab)
+    return F.filter(F.map_entries("conditions"), lambda e: F.map_contains_key(ordinals, e["key"]))
 
 
 def _rejected_entries(vocab: DataFrame):
@@ -158,6 +158,10 @@ def contradicting_verdicts(parsed: DataFrame, vocab: DataFrame) -> DataFrame:
     """Accepted entries whose 0/1 ``ground_truth`` and ``prediction`` imply
     another outcome than the counted classification."""
     verdicts = _known_entries(parsed, vocab).filter(~R.is_rejected(F.col("status")))
+    # most entries agree with their classification, which their plain values tell at once
+    truth, prediction = (F.try_variant_get(F.col("entry"), path, "double") for path in ("$.ground_truth", "$.prediction"))
+    agrees = (truth == F.col("status").isin("TP", "FN").cast("double")) & (prediction == F.col("status").isin("TP", "FP").cast("double"))
+    verdicts = verdicts.filter(~agrees)
 
     def bit(path: str):
         v = F.variant_get(F.col("entry"), path, "variant")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelscore.functions import replies as R
-from labelscore.operators.vocabulary import bounded, vocabulary_literal
+from labelscore.operators.vocabulary import ordinal_map
+from labelscore.storage import by_key
 
 CASE_COLUMNS = ["pair_id", "clinic_id", "species", "study_ts", "received_at", "truth_text", "predicted_text"]
 
@@ -52,20 +53,19 @@ def superseded_without_texts(submissions: DataFrame) -> DataFrame:
     last = each.groupBy("case_id").agg(F.max(F.struct("received_at", "pair_id"))["pair_id"].alias("current"))
     is_current = F.col("pair_id") == F.col("current")
     texts = {c: F.when(is_current, F.col(c)) for c in ("truth_text", "predicted_text")}
-    return each.join(last, "case_id").withColumns(texts).select(submissions.columns)
+    return each.join(by_key(last), "case_id").withColumns(texts).select(submissions.columns)
 
 
 def reply_verdict_sets(parsed: DataFrame, vocab: DataFrame) -> DataFrame:
     """Each used reply as one row carrying its accepted verdicts as an array,
     computed in place from the parsed conditions (no shuffle)."""
-    entries = vocabulary_literal(bounded(vocab, "vocabulary"))
-    lookup = F.map_from_entries(F.transform(entries, lambda s: F.struct(s["condition"], s["ordinal"])))
+    ordinals = ordinal_map(vocab)
     conditions = F.coalesce(F.col("conditions"), F.create_map().cast("map<string,variant>"))
     statuses = F.transform(
-        F.filter(F.map_entries(conditions), lambda e: F.array_contains(F.map_keys(lookup), e["key"])),
+        F.filter(F.map_entries(conditions), lambda e: F.map_contains_key(ordinals, e["key"])),
         lambda e: F.struct(
             e["key"].alias("condition"),
-            F.element_at(lookup, e["key"]).alias("ordinal"),
+            F.element_at(ordinals, e["key"]).alias("ordinal"),
             R.entry_status(e["value"]).alias("outcome"),
         ),
     )

@@ -95,6 +95,16 @@ def alias_map(finding_aliases: DataFrame, limit: int = MAX_INLINE_ROWS, lower_ta
     )
 
 
+def ordinal_map(vocab: DataFrame) -> Column:
+    """The vocabulary as a ``map<condition, ordinal>`` literal.
+
+    Spark folds it into one constant, so looking up a key builds nothing."""
+    rows = bounded_rows(vocab, "vocabulary")
+    if not rows:
+        return F.create_map().cast("map<string,int>")
+    return F.map_from_arrays(F.array(*[F.lit(r["condition"]) for r in rows]), F.array(*[F.lit(r["ordinal"]) for r in rows]))
+
+
 def vocabulary_literal(vocab: DataFrame, limit: int = MAX_INLINE_ROWS) -> Column:
     """The vocabulary as an array literal of ``struct(ordinal, condition, key)``.
 
