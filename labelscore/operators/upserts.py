@@ -76,9 +76,12 @@ def reply_verdict_sets(parsed: DataFrame, vocab: DataFrame) -> DataFrame:
 def merge_verdicts(sets: DataFrame) -> DataFrame:
     """Keep, per ``(run_id, case_id)``, the reply with the greatest
     ``received_at`` (ties: greatest ``reply_id``) and its verdicts.  A newer
-    reply without verdicts still replaces an older one."""
+    reply without verdicts still replaces an older one.
+
+    Replies are placed by case, as whole rows, so that later steps that group
+    their verdicts by case find them in place."""
     latest = F.max_by(F.struct("reply_id", "received_at", "verdicts"), F.struct("received_at", "reply_id"))
-    return sets.groupBy("run_id", "case_id").agg(latest.alias("r")).select(
+    return sets.repartition("case_id").groupBy("run_id", "case_id").agg(latest.alias("r")).select(
         "run_id", "case_id", "r.reply_id", "r.received_at", "r.verdicts"
     )
 
