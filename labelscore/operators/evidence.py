@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labelscore.functions.replies import entry_status, is_rejected
 from labelscore.operators.replies import vocabulary_entries
+from labelscore.storage import by_key
 
 #: White space as Unicode defines it, which the plain ``\\s`` does not.
 SPACE = r"\p{IsWhite_Space}+"
@@ -41,7 +42,7 @@ def check_quotes(quoted: DataFrame, reports: DataFrame, most_words: int = 10) ->
     of a case with thousands of replies can be split over tasks."""
     row = ["reply_id", "run_id", "case_id"]
     texts = reports.filter("case_id is not null and text is not null").select("case_id", plain(F.col("text")).alias("text")).distinct()
-    met = quoted.join(texts, "case_id", "left").select(
+    met = quoted.join(by_key(texts), "case_id", "left").select(
         *row, F.explode(F.transform("quotes", lambda q: F.struct(q.alias("q"), F.coalesce(F.contains("text", q["quote"]), F.lit(False)).alias("found")))).alias("e")
     )
     found = met.groupBy(*row, "e.q").agg(F.max("e.found").alias("in_report"))
