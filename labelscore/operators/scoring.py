@@ -98,8 +98,8 @@ def score_requests(requests: DataFrame, factory: ScorerFactory, partitions: int
     ``requests`` needs ``run_id, case_id, backend, model, temperature,
     json_mode, roles, texts``; other columns reach the scorer as context.
     Only the columns the scorer sees cross into Python.  ``partitions`` is the
-    number of tasks (the session's shuffle partitions by default); how many
-    run at once, and so how many calls, is up to the cluster's cores."""
+    number of tasks.  By default there is one for each core: more would not call
+    the scorer more often at once, but leave many small files behind."""
     ship_package(requests.sparkSession)
     req = with_wire(requests)
     if "attempt" not in req.columns:
@@ -107,7 +107,7 @@ def score_requests(requests: DataFrame, factory: ScorerFactory, partitions: int
     if "clinic_id" not in req.columns:
         req = req.withColumn("clinic_id", F.lit(None).cast("string"))
     context = [c for c in req.columns if c not in ("roles", "texts")]
-    tasks = partitions or int(req.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = partitions or req.sparkSession.sparkContext.defaultParallelism
     sent = req.select(*context, "roles", "texts").repartition(tasks, "run_id", "case_id")
     out_schema = f"run_id string, case_id string, clinic_id {dict(req.dtypes)['clinic_id']}, model string, attempt int, requested_at timestamp_ntz, received_at timestamp_ntz, reply string, error string, latency_ms int"
     scored = sent.mapInPandas(_score_partitions(factory, context), out_schema)

@@ -1,8 +1,8 @@
-"""Work that every reply costs stays small, whatever the settings."""
+"""Work that every reply or request costs stays small, whatever the settings."""
 
 from datetime import datetime
 
-from labelscore.operators import replies, upserts, vocabulary
+from labelscore.operators import replies, scoring, upserts, vocabulary
 from labelscore.streaming.replies import REPLY_SCHEMA
 
 
@@ -32,3 +32,14 @@ def test_only_numbers_contradict_a_classification(spark):
     )
     found = replies.contradicting_verdicts(parsed, _vocab(spark)).collect()
     assert sorted(tuple(r) for r in found) == [(0, "pneumonia", "TP", "FN"), (4, "pneumonia", "TN", "FN")]
+
+
+def test_requests_go_out_in_one_task_for_each_core(spark):
+    row = ("r1", "c1", "messages", "m", 0.0, True, ["user"], ["Is it there?"])
+    requests = spark.createDataFrame([row], "run_id string, case_id string, backend string, model string, temperature double, json_mode boolean, roles array<string>, texts array<string>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        assert scoring.score_requests(requests, lambda: lambda r: "{}").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
