@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelscore.operators import errors
+from labelscore.operators import errors, vocabulary
 from labelscore.plans.current import current_cases
 from labelscore.plans.review import consensus_verdicts
+from labelscore.sources.tables import read_table
 
 
 def _judged(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +16,8 @@ def _judged(spark: SparkSession, folder: str) -> DataFrame:
 
 def mistaken_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Which finding the reports name in place of one they miss."""
-    return errors.mistaken_findings(_judged(spark, folder))
+    vocab = vocabulary.vocabulary_table(read_table(spark, folder, "finding_vocab"))
+    return errors.mistaken_findings(_judged(spark, folder), vocab)
 
 
 def clinic_error_ratios(spark: SparkSession, folder: str) -> DataFrame:
