@@ -57,6 +57,11 @@ def test_no_growing_table_is_broadcast(spark, few_rows, name):
     found.collect()
 
 
+def test_clinics_and_their_mix_are_counted_in_one_pass(spark, few_rows):
+    plan = errors.clinic_error_ratios(spark, few_rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[reply_id#", plan)) == 1
+
+
 def test_complete_cases_are_not_spread_over_pairs_of_conditions(spark):
     vocab = vocabulary.vocabulary_table(spark.createDataFrame([(i, f"finding {i}") for i in range(10)], "ordinal int, condition string"))
 
