@@ -262,3 +262,12 @@ def test_quality_tells_shuffled_words_and_keeps_odd_rows(spark, docs, none):
     twice = docs.union(docs).union(docs.limit(1).selectExpr("null", *[f"`{c}`" for c in docs.columns[1:]]))
     assert quality.judge(twice, docs).count() == 2 * len(TEXTS) + 1
     assert quality.judge(none, docs).count() == 0
+
+
+def test_quality_learns_from_every_trusted_text(spark):
+    # made-up texts of words that no other text has
+    texts = [" ".join(f"t{i}w{j}" for j in range(60)) for i in range(41)]
+    # the last text is not trusted; the others come again with ids that are not
+    frame = spark.createDataFrame(list(enumerate(texts + [f"{t} " for t in texts[:40]])), "doc_id long, text string").selectExpr("*", "'en' lang")
+    found = {r.row.doc_id: r.perplexity for r in quality.judge(frame, frame.filter("doc_id < 40")).collect()}
+    assert 2 * max(found[i] for i in range(41, 81)) < found[40]
