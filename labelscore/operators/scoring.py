@@ -101,14 +101,15 @@ def score_requests(requests: DataFrame, factory: ScorerFactory, partitions: int
     number of tasks.  By default there is one for each core: more would not call
     the scorer more often at once, but leave many small files behind."""
     ship_package(requests.sparkSession)
-    req = with_wire(requests)
+    # dealt out before the bodies are built, as a saved wave is read by a single task
+    tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    req = with_wire(requests.repartition(tasks, "run_id", "case_id"))
     if "attempt" not in req.columns:
         req = req.withColumn("attempt", F.lit(attempt).cast("int"))
     if "clinic_id" not in req.columns:
         req = req.withColumn("clinic_id", F.lit(None).cast("string"))
     context = [c for c in req.columns if c not in ("roles", "texts")]
-    tasks = partitions or req.sparkSession.sparkContext.defaultParallelism
-    sent = req.select(*context, "roles", "texts").repartition(tasks, "run_id", "case_id")
+    sent = req.select(*context, "roles", "texts")
     out_schema = f"run_id string, case_id string, clinic_id {dict(req.dtypes)['clinic_id']}, model string, attempt int, requested_at timestamp_ntz, received_at timestamp_ntz, reply string, error string, latency_ms int"
     scored = sent.mapInPandas(_score_partitions(factory, context), out_schema)
     return scored.select(

@@ -140,3 +140,8 @@ def test_a_run_that_dies_keeps_its_replies(spark, tmp_path):
     sent = {f.name.split("-")[0] for f in set(calls.iterdir()) - before}
     assert sent == {f"c{i}" for i in range(60)} - kept
     assert every.count() == 60 and every.select("case_id").distinct().count() == 60
+
+
+def test_request_bodies_are_built_by_all_tasks(requests):
+    plan = scoring.score_requests(requests, echo_factory, partitions=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("to_json") < plan.index("RepartitionByExpression")
