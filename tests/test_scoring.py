@@ -143,5 +143,5 @@ def test_a_run_that_dies_keeps_its_replies(spark, tmp_path):
 
 
 def test_request_bodies_are_built_by_all_tasks(requests):
-    plan = scoring.score_requests(requests, echo_factory, partitions=2)._jdf.queryExecution().optimizedPlan().toString()
+    plan = scoring.score_requests(requests, echo_factory, partitions=2)._jdf.queryExecution().analyzed().toString()
     assert 0 < plan.index("to_json") < plan.index("RepartitionByExpression")
