@@ -4,10 +4,10 @@ The scorer is a factory: called once per partition on an executor, it
 returns a callable that takes one request (a dict with the wire body and the
 request columns) and returns the reply text, raising on failure.  Requests
 are spread over ``partitions`` tasks, which also caps the number of
-concurrent calls.  Calls are costly and not repeatable, so they go out in waves,
-and each wave's replies are saved before the next one starts.  A run that fails
-loses the replies of one wave at most, and a restart sends only the requests that
-still lack an answer.
+concurrent calls.  Calls are costly and not repeatable, so each task takes few
+requests and saves their replies as soon as it ends.  A run that fails loses only
+the replies of tasks that had not ended, and a restart sends only the requests
+that still lack an answer.
 """
 
 from __future__ import annotations
@@ -130,20 +130,30 @@ def pending_requests(requests: DataFrame, saved_replies: DataFrame | None) -> Da
 
 
 def send_in_waves(requests: DataFrame, factory: ScorerFactory, output: str, partitions: int | None = None, wave: int = 10_000) -> None:
-    """Score ``requests`` and append the replies to ``output``, about ``wave`` at a time.
+    """Score ``requests`` and append the replies to ``output``, so that about ``wave`` requests are unsaved at a time.
 
-    Each wave is a job of its own, as Spark publishes a job's files only when all
-    its tasks are done.  Requests are rendered once, and each wave reads its own."""
+    One job sends them all, and each of its tasks saves its replies as soon as it
+    ends.  When ``partitions`` caps the calls at once, each wave is a job of its own
+    with that many tasks: a single job would keep all cores calling."""
     spark = requests.sparkSession
     waves = -(-requests.count() // wave)
     if not waves:
         return
+    if not partitions:
+        save_by_task(score_requests(requests, factory, waves * spark.sparkContext.defaultParallelism), output)
+        return
     held = scratch_path(spark, "requests")
     number = F.pmod(F.xxhash64("run_id", "case_id"), F.lit(waves)).cast("int")
     requests.withColumn("wave", number).repartition(waves, "wave").write.partitionBy("wave").parquet(held)
     ready = spark.read.schema(StructType([*requests.schema, StructField("wave", IntegerType())])).parquet(held)
     for i in range(waves):
-        score_requests(ready.filter(F.col("wave") == i).drop("wave"), factory, partitions).write.mode("append").parquet(output)
+        save_by_task(score_requests(ready.filter(F.col("wave") == i).drop("wave"), factory, partitions), output)
+
+
+def save_by_task(scored: DataFrame, output: str) -> None:
+    """Append to ``output``, where each task's file appears when the task ends and
+    stays if the job fails later.  By default files appear when all tasks are done."""
+    scored.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(output)
 
 
 def score_and_save(requests: DataFrame, factory: ScorerFactory, output: str, partitions: int | None = None, wave: int = 10_000) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import os
 import sys
+import time
 import uuid
 
 import pytest
@@ -142,6 +143,32 @@ def test_a_run_that_dies_keeps_its_replies(spark, tmp_path):
     assert every.count() == 60 and every.select("case_id").distinct().count() == 60
 
 
+def test_finished_tasks_keep_their_replies(spark, tmp_path):
+    output = tmp_path / "replies"
+    rows = [("r", f"c{i}", "messages", "m", 0.1, True, ["user"], [f"text {i}"]) for i in range(60)]  # made up
+    requests = spark.createDataFrame(
+        rows, "run_id string, case_id string, backend string, model string, temperature double, json_mode boolean, roles array<string>, texts array<string>"
+    )
+
+    def factory():
+        def scorer(request):
+            if request["case_id"] == "c7":
+                end = time.monotonic() + 60
+                while not list(output.glob("*.parquet")) and time.monotonic() < end:
+                    time.sleep(0.1)
+                os._exit(1)  # the worker dies after other tasks have ended
+            return "{}"
+
+        return scorer
+
+    with pytest.raises(Exception, match="crashed|exited|EOF|Job aborted"):
+        scoring.score_and_save(requests, factory, str(output))
+    kept = {r.case_id for r in scoring.saved_replies(spark, str(output)).collect()}
+    assert kept and "c7" not in kept
+    every = scoring.score_and_save(requests, echo_factory, str(output))
+    assert every.count() == 60 and every.select("case_id").distinct().count() == 60
+
+
 def test_request_bodies_are_built_by_all_tasks(requests):
     plan = scoring.score_requests(requests, echo_factory, partitions=2)._jdf.queryExecution().analyzed().toString()
     assert 0 < plan.index("to_json") < plan.index("RepartitionByExpression")
