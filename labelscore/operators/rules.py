@@ -16,7 +16,7 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -221,14 +221,22 @@ def pair_flags(mentions: DataFrame, with_evidence: bool = False) -> DataFrame:
     )
 
 
-def rule_verdicts(pair_keys: DataFrame, flags: DataFrame, vocab: DataFrame, with_evidence: bool = False) -> DataFrame:
+def rule_verdicts(
+    pair_keys: DataFrame, flags: DataFrame, vocab: DataFrame, with_evidence: bool = False, per_pair: bool = False
+) -> DataFrame:
     """One row per pair and vocabulary condition: truth, prediction, outcome
     (and, with ``with_evidence``, the ``pos_ev`` and ``neg_ev`` excerpts).
 
     ``pair_keys`` holds ``pair_id`` and any columns to carry (``case_id``
-    ...); conditions never mentioned are 0/0."""
+    ...); conditions never mentioned are 0/0.
+
+    ``per_pair`` leaves one row per pair, with ``outcomes``, a map of ordinal to
+    outcome to read with :func:`outcome_of`."""
     joined = pair_keys.join(by_key(flags), "pair_id", "left")
     carried = [c for c in pair_keys.columns if c != "pair_id"]
+    if per_pair:
+        outcomes = F.transform_values("flags", lambda _, f: classify(f["truth"], f["prediction"]))
+        return joined.select("pair_id", *carried, outcomes.alias("outcomes"))
     rows = joined.select("pair_id", *carried, "flags", F.explode(vocabulary_literal(bounded(vocab, "vocabulary"))).alias("v"))
     f = F.element_at(F.col("flags"), F.col("v.ordinal"))
     truth = F.coalesce(f["truth"], F.lit(0))
@@ -240,6 +248,11 @@ def rule_verdicts(pair_keys: DataFrame, flags: DataFrame, vocab: DataFrame, with
     )
 
 
+def outcome_of(outcomes: Column, ordinal: Column) -> Column:
+    """A condition's outcome in ``outcomes``, which lacks the true negatives that no report names."""
+    return F.when(ordinal.isNotNull(), F.coalesce(F.element_at(outcomes, ordinal), F.lit("TN")))
+
+
 def extract_evidence(verdicts: DataFrame) -> DataFrame:
     """For FP and FN verdicts (from :func:`rule_verdicts` with evidence), up
     to ten words of the generated report from the deciding mention: the

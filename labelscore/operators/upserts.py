@@ -78,16 +78,16 @@ def merge_verdicts(sets: DataFrame) -> DataFrame:
     ``received_at`` (ties: greatest ``reply_id``) and its verdicts.  A newer
     reply without verdicts still replaces an older one.
 
-    Replies are placed by case, as whole rows, so that later steps that group
-    their verdicts by case find them in place."""
+    Replies are placed and sorted by case, as whole rows, so that later steps that
+    group or join them by case find them in place."""
     latest = F.max_by(F.struct("reply_id", "received_at", "verdicts"), F.struct("received_at", "reply_id"))
-    return sets.repartition("case_id").groupBy("run_id", "case_id").agg(latest.alias("r")).select(
+    return sets.repartition("case_id").groupBy("case_id", "run_id").agg(latest.alias("r")).select(
         "run_id", "case_id", "r.reply_id", "r.received_at", "r.verdicts"
     )
 
 
-def explode_verdicts(sets: DataFrame) -> DataFrame:
-    """The verdict table: one row per run, case and condition."""
+def explode_verdicts(sets: DataFrame, *carry: str) -> DataFrame:
+    """The verdict table: one row per run, case and condition, and the columns to carry."""
     return sets.select(
-        "run_id", "case_id", "reply_id", F.explode("verdicts").alias("v")
-    ).select("run_id", "case_id", "v.condition", "v.ordinal", "v.outcome", "reply_id")
+        "run_id", "case_id", "reply_id", *carry, F.explode("verdicts").alias("v")
+    ).select("run_id", "case_id", "v.condition", "v.ordinal", "v.outcome", "reply_id", *carry)

@@ -59,11 +59,13 @@ def _counts(spark: SparkSession, folder: str, *by: str) -> DataFrame:
     return matrix.confusion_counts(verdicts, vocab, by=by, cases=keys)
 
 
-def _verdicts(spark: SparkSession, folder: str, current_only: bool, *carry: str, with_evidence: bool = False):
+def _verdicts(
+    spark: SparkSession, folder: str, current_only: bool, *carry: str, with_evidence: bool = False, per_pair: bool = False
+):
     vocab, aliases, pairs = _inputs(spark, folder)
     found = rules.analyse(pairs, vocab, aliases)
     keys = _current_keys(spark, folder, pairs, *carry) if current_only else pairs.select("pair_id", "case_id", *carry)
-    return rules.rule_verdicts(keys, rules.pair_flags(found, with_evidence), vocab, with_evidence), found, vocab
+    return rules.rule_verdicts(keys, rules.pair_flags(found, with_evidence), vocab, with_evidence, per_pair), found, vocab
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,10 +114,9 @@ def rule_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def rule_vs_model_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Case-condition pairs where the rule labeller and a run's current
     reply disagree."""
-    verdicts, _, _ = _verdicts(spark, folder, True)
-    rule_side = verdicts.select("case_id", "ordinal", F.col("outcome").alias("rule_outcome"))
-    model = current_verdicts(spark, folder)
-    return model.join(by_key(rule_side), ["case_id", "ordinal"]).filter(
+    by_pair, _, _ = _verdicts(spark, folder, True, per_pair=True)
+    verdicts = current_verdicts(spark, folder, by_pair.select("case_id", "outcomes"))
+    return verdicts.withColumn("rule_outcome", rules.outcome_of(F.col("outcomes"), F.col("ordinal"))).filter(
         F.col("rule_outcome") != F.col("outcome")
     ).select("run_id", "case_id", "condition", "ordinal", "rule_outcome", F.col("outcome").alias("model_outcome"))
 
