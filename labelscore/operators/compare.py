@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from labelscore.functions.metrics import classify
+from labelscore.operators.upserts import explode_verdicts
 from labelscore.storage import by_key
 
 
@@ -25,11 +26,20 @@ def manual_case_outcomes(manual_verdicts: DataFrame) -> DataFrame:
     )
 
 
-def manual_model_pairs(manual_outcomes: DataFrame, model_verdicts: DataFrame) -> DataFrame:
-    """(run, case, condition) present on both sides, with both outcomes."""
-    return model_verdicts.select(
-        "run_id", "case_id", "ordinal", F.col("outcome").alias("model_outcome")
-    ).join(by_key(manual_outcomes), ["case_id", "ordinal"])
+def manual_model_pairs(manual_outcomes: DataFrame, verdict_sets: DataFrame) -> DataFrame:
+    """(run, case, condition) present on both sides, with both outcomes.
+
+    A case's manual outcomes meet whole replies, from
+    :func:`~labelscore.operators.upserts.merge_verdicts`, which lie by case and are
+    fewer than their verdicts."""
+    by_case = manual_outcomes.groupBy("case_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("condition", "manual_outcome"))).alias("manual")
+    )
+    verdicts = explode_verdicts(verdict_sets.join(by_key(by_case), "case_id"), "manual")
+    return verdicts.select(
+        "run_id", "case_id", "ordinal", "condition", F.col("outcome").alias("model_outcome"),
+        F.element_at("manual", F.col("condition")).alias("manual_outcome"),
+    ).filter(F.col("manual_outcome").isNotNull())
 
 
 def disagreements(pairs: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def manual_model_pairs(spark: SparkSession, folder: str) -> DataFrame:
     sheets = manual.dedupe_scoring_sheets(read_table(spark, folder, "scoring_sheets"))
     lists = manual.clean_label_lists(sheets, read_table(spark, folder, "finding_aliases"))
     manual_side = compare.manual_case_outcomes(manual.manual_verdicts(lists, _vocab(spark, folder)))
-    return compare.manual_model_pairs(manual_side, upserts.explode_verdicts(_verdict_sets(spark, folder)))
+    return compare.manual_model_pairs(manual_side, _verdict_sets(spark, folder))
 
 
 def manual_vs_model_disagreements(spark: SparkSession, folder: str) -> DataFrame:
