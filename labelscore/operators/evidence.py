@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labelscore.functions.replies import entry_status, is_rejected
 from labelscore.operators.replies import vocabulary_entries
-from labelscore.storage import by_key
+from labelscore.storage import by_key, evaluate_once
 
 #: White space as Unicode defines it, which the plain ``\\s`` does not.
 SPACE = r"\p{IsWhite_Space}+"
@@ -29,8 +29,11 @@ def quotes(parsed: DataFrame, vocab: DataFrame) -> DataFrame:
             e["key"].alias("condition"), entry_status(e["value"]).alias("outcome"), text.alias("evidence"), F.trim(plain(text)).alias("quote")
         )
 
-    found = F.filter(F.transform(vocabulary_entries(vocab), entry), lambda q: (F.length(q["quote"]) > 0) & ~is_rejected(q["outcome"]))
-    return parsed.filter("used").select("reply_id", "run_id", "case_id", found.alias("quotes")).filter(F.size("quotes") > 0)
+    # most entries have no evidence, which one look tells
+    with_evidence = F.filter(vocabulary_entries(vocab), lambda e: F.try_variant_get(e["value"], "$.evidence", "string").isNotNull())
+    found = F.filter(F.transform(with_evidence, entry), lambda q: (F.length(q["quote"]) > 0) & ~is_rejected(q["outcome"]))
+    quoted = evaluate_once(parsed.filter("used"), "quotes", found)
+    return quoted.select("reply_id", "run_id", "case_id", "quotes").filter(F.size("quotes") > 0)
 
 
 def check_quotes(quoted: DataFrame, reports: DataFrame, most_words: int = 10) -> DataFrame:

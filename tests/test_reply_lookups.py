@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from labelscore.operators import replies, scoring, upserts, vocabulary
+from labelscore.operators import evidence, replies, scoring, upserts, vocabulary
 from labelscore.streaming.replies import REPLY_SCHEMA
 
 
@@ -34,6 +34,24 @@ def test_only_numbers_contradict_a_classification(spark):
     assert sorted(tuple(r) for r in found) == [(0, "pneumonia", "TP", "FN"), (4, "pneumonia", "TN", "FN")]
 
 
+def test_quotes_are_found_once_for_each_reply(spark):
+    plan = evidence.quotes(_parsed(spark, '{"evidence": "a mass"}'), _vocab(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("map_entries(") == 1
+
+
+def test_only_text_is_quoted(spark):
+    parsed = _parsed(
+        spark,
+        '{"classification": "FP", "evidence": " A\\u00a0\\n Mass "}', '{"evidence": "1"}', '{"evidence": 1}', '{"evidence": null}', '{"evidence": ["a mass"]}',
+        '{"evidence": {"text": "a mass"}}', '{"evidence": true}', '{"evidence": " \\u00a0 "}', '{"evidence": ""}', '{}', 'null', '"a mass"',
+        '{"classification": "none", "evidence": "a mass"}', '{"evidence": "first", "evidence": "last"}', '{"evidence": "last", "evidence": 1}',
+    )
+    found = evidence.quotes(parsed, _vocab(spark)).collect()
+    assert sorted((r["reply_id"], *[tuple(q) for q in r["quotes"]]) for r in found) == [
+        (0, ("pneumonia", "FP", " A\u00a0\n Mass ", "a mass")), (1, ("pneumonia", "TN", "1", "1")), (13, ("pneumonia", "TN", "last", "last")),
+    ]
+
+
 def test_requests_go_out_in_one_task_for_each_core(spark):
     row = ("r1", "c1", "messages", "m", 0.0, True, ["user"], ["Is it there?"])
     requests = spark.createDataFrame([row], "run_id string, case_id string, backend string, model string, temperature double, json_mode boolean, roles array<string>, texts array<string>")
